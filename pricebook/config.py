@@ -23,15 +23,16 @@ WHOLESALE = "sell"
 CHANNELS = ("sell", "buy", "release", "private", "lowest", "cpo", "replace",
             "auction", "avg-buy", "avg-sell")
 
-# Offsets added to 0.95 for channels that are a fixed step from "buy",
-# per popularity class A, B, C.
-CHANNEL_OFFSETS = {
-    "private": (-0.027, -0.031, -0.02),
-    "cpo": (0.01, 0.01, 0.01),
-    "replace": (-0.12, -0.14, -0.16),
-    "auction": (-0.08, -0.10, -0.12),
-    "avg-buy": (-0.006, -0.007, -0.003),
-    "avg-sell": (-0.09, -0.10, -0.11),
+# Price factors relative to the dealer retail price ("buy" is 0.95 of the
+# suggested asking price) for channels a fixed step from "buy", per
+# popularity class A, B, C.
+CHANNEL_FACTORS = {
+    "private": (0.923, 0.919, 0.93),
+    "cpo": (0.96, 0.96, 0.96),
+    "replace": (0.83, 0.81, 0.79),
+    "auction": (0.87, 0.85, 0.83),
+    "avg-buy": (0.944, 0.943, 0.947),
+    "avg-sell": (0.86, 0.85, 0.84),
 }
 # Offset subtracted from the margin-based dealer price for "lowest", per class.
 LOWEST_OFFSETS = (0.02, 0.025, 0.03)

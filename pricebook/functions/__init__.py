@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricebook.config import (
     AUTOMATIC,
-    CHANNEL_OFFSETS,
+    CHANNEL_FACTORS,
     CONDITION_WORDS,
     GRADE_AGE_LIMITS,
     GRADE_MULTIPLIERS,
@@ -167,10 +167,10 @@ def channel_factors(margin_col, popularity: str = "A") -> list[tuple[str, Column
     idx = "ABC".index(popularity)
     sell = F.lit(0.95) * (F.lit(1.0) - margin_col)
     out = [("sell", sell), ("buy", F.lit(0.95)), ("release", F.lit(1.0)),
-           ("private", F.lit(0.95 + CHANNEL_OFFSETS["private"][idx])),
+           ("private", F.lit(CHANNEL_FACTORS["private"][idx])),
            ("lowest", sell - F.lit(LOWEST_OFFSETS[idx]))]
     for name in ("cpo", "replace", "auction", "avg-buy", "avg-sell"):
-        out.append((name, F.lit(0.95 + CHANNEL_OFFSETS[name][idx])))
+        out.append((name, F.lit(CHANNEL_FACTORS[name][idx])))
     return out
 
 

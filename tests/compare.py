@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -79,6 +80,8 @@ def assert_same(spark_df, sql: str, data_dir: str, max_report: int = 5) -> None:
 def _py(x):
     if x is None:
         return None
+    if isinstance(x, datetime.date) and not isinstance(x, datetime.datetime):
+        return datetime.datetime(x.year, x.month, x.day)
     if isinstance(x, pd.Timestamp):
         return x.to_pydatetime().replace(tzinfo=None)
     if hasattr(x, "item") and not isinstance(x, (list, tuple)):
