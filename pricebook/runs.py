@@ -17,10 +17,12 @@ from pricebook.operators import book as B
 from pricebook.operators import catalog as C
 from pricebook.operators import clean as CL
 from pricebook.operators import fit as FT
+from pricebook.operators import ml as ML
 from pricebook.operators import reports as R
 from pricebook.operators import valuation as V
 from pricebook import plans as P
-from pricebook.sources import Tables, scratch_path
+from pricebook import streaming as S
+from pricebook.sources import Tables, materialize, scratch_path
 from pricebook.sources.schemas import BOOK_COLUMNS
 
 CFG = DEFAULT_CONFIG
@@ -429,3 +431,114 @@ def sync_public_trims(spark: SparkSession, data_dir: str) -> DataFrame:
     trims = Tables(spark, data_dir).trims
     serving = C.earliest_export(trims)
     return P.sync_public_trims(trims, serving, _out(spark, "sync_public_trims"), CFG)
+
+
+# ---------------------------------------------------------------- price models
+
+def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ML.build_features(_clean(t), t.geo)
+
+
+def build_anchored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ML.build_anchored_features(_clean(t), t.book, CFG).drop("price")
+
+
+def _basic_model(spark: SparkSession, data_dir: str):
+    t = Tables(spark, data_dir)
+    data = ML.with_split(ML.build_features(_clean(t), t.geo), t.listings)
+    model, curve = ML.train_price_model(data, ML.BASIC_FEATURES)
+    return data, model, curve
+
+
+def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model, curve = _basic_model(spark, data_dir)
+    model.write().overwrite().save(_out(spark, "price_model"))
+    return spark.createDataFrame(curve, "round int, train_mae double, validation_mae double")
+
+
+def tune_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    data = ML.with_split(ML.build_features(_clean(t), t.geo), t.listings)
+    rows = ML.tune_price_model(data, ML.BASIC_FEATURES)
+    return spark.createDataFrame(rows, "max_depth int, step_size double, subsample double, mean_mae double, "
+                                       "two_std double, best boolean")
+
+
+def score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    data = ML.with_split(ML.build_anchored_features(_clean(t), t.book, CFG), t.listings)
+    model, _ = ML.train_price_model(data, ML.ANCHORED_FEATURES)
+    base = C.base_trims(C.book_lookup(t.book)).select(
+        "detail_slug", (F.lit(CFG.year) - F.col("online_year")).cast("int").alias("used_years"),
+        F.lit(0).alias("warehouse_years"), "price_bn", F.col("median_price").alias("low_config_price"),
+        F.lit(0.0).alias("div_price_bn"), F.col("median_price").alias("book_price"))
+    scored = model.transform(ML.assemble(base, ML.ANCHORED_FEATURES))
+    return scored.select("detail_slug", "price_bn", "book_price", F.col("prediction").alias("predicted_ratio"),
+                         (F.col("prediction") * F.col("price_bn")).alias("predicted_price"))
+
+
+def audit_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    data, model, _ = _basic_model(spark, data_dir)
+    t = Tables(spark, data_dir)
+    keys = _clean(t).select("id", "create_time", "detail_slug").dropDuplicates(["id", "create_time"])
+    valid = data.filter(F.col("is_validation") & (F.col("label") > 0))
+    pred = model.transform(ML.assemble(valid, ML.BASIC_FEATURES)).join(keys, ["id", "create_time"], "left")
+    loss = (F.col("prediction") - F.col("label")) / F.col("label")
+    scored = pred.select("id", "create_time", "detail_slug", F.col("label").alias("price"), "prediction",
+                         loss.alias("loss"))
+    scored = materialize(scored, "residuals")
+    gross = scored.filter(F.abs("loss") > 2.5).groupBy("detail_slug").agg(F.count(F.lit(1)).alias("n")) \
+        .filter(F.col("n") > 2)
+    gross.write.mode("overwrite").parquet(_out(spark, "gross_miss_trims"))
+    return scored.filter(F.abs("loss") > 0.05)
+
+
+def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    clean = _clean(t)
+    experiments = [
+        ("basic_price", ML.with_split(ML.build_features(clean, t.geo), t.listings), ML.BASIC_FEATURES),
+        ("anchored_ratio", ML.with_split(ML.build_anchored_features(clean, t.book, CFG), t.listings),
+         ML.ANCHORED_FEATURES),
+    ]
+    parts = []
+    for name, data, cols in experiments:
+        model, curve = ML.train_price_model(data, cols)
+        parts.append(spark.createDataFrame([(name, "round", float(r), v) for r, _, v in curve],
+                                           "experiment string, kind string, key double, value double"))
+        valid = ML.assemble(data.filter("is_validation"), cols)
+        hist = ML.error_histogram(model.transform(valid))
+        parts.append(hist.select(F.lit(name).alias("experiment"), F.lit("histogram").alias("kind"),
+                                 F.col("bin").cast("double").alias("key"), F.col("n").cast("double").alias("value")))
+        imp = model.featureImportances.toArray().tolist()
+        parts.append(spark.createDataFrame([(name, "importance:" + c, float(i), float(v))
+                                            for i, (c, v) in enumerate(zip(cols, imp))],
+                                           "experiment string, kind string, key double, value double"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_value_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = _out(spark, "stream_value_requests")
+    return S.stream_value_requests(spark, data_dir, t.book, t.city_factors, f"{out}/data",
+                                   f"{out}/checkpoint", cfg=CFG, glob="requests.parquet")
+
+
+def stream_ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = _out(spark, "stream_ingest_listings")
+    return S.stream_ingest_listings(spark, data_dir, t.geo, f"{out}/data", f"{out}/checkpoint", cfg=CFG,
+                                    glob="listings.parquet")
+
+
+def stream_weekly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, "stream_weekly_accuracy")
+    return S.stream_weekly_accuracy(spark, data_dir, f"{out}/data", f"{out}/checkpoint", before=CFG.as_of,
+                                    glob="predictions.parquet")

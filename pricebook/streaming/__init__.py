@@ -1,0 +1,154 @@
+"""Structured Streaming versions of valuation, ingestion and weekly accuracy.
+
+Each job reads a folder of Parquet files as a stream with the table's declared
+schema and writes through ``foreachBatch``.  Every micro-batch writes its own
+``batch_id=N`` partition with dynamic partition overwrite, so a batch that is
+replayed after a failure replaces its own output instead of adding to it;
+together with the checkpointed source offsets this gives exactly-once
+results across stops and restarts.
+
+Deduplication of repeated rows:
+
+* requests carry no bound on lateness, so a batch keeps only the request ids
+  not already written by earlier batches (an anti-join against the output,
+  which scales as a shuffle join, never a driver-side set);
+* listings and predictions promise a bound (60 and 20 days), so they use
+  Spark's watermarked ``dropDuplicates``, whose state is evicted once the
+  watermark passes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricebook.config import DEFAULT_CONFIG, PricingConfig
+from pricebook.operators import reports as R
+from pricebook.operators import valuation as V
+from pricebook.sources.schemas import LISTINGS, PREDICTIONS, REQUESTS
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    spark = df.sparkSession
+    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .partitionBy("batch_id").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+
+
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    try:
+        return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e) and "UNABLE_TO_INFER" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _source(spark: SparkSession, schema, source: str, files_per_batch: int, glob: str | None) -> DataFrame:
+    """A file stream over a landing folder; ``glob`` picks the file names to read."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(source)
+
+
+def _run(stream: DataFrame, handler, checkpoint: str):
+    """Process everything available now, then stop; a rerun resumes from the checkpoint."""
+    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
+
+
+def stream_value_requests(spark: SparkSession, source: str, book: DataFrame, city_factors: DataFrame,
+                          out: str, checkpoint: str, files_per_batch: int = 1,
+                          cfg: PricingConfig = DEFAULT_CONFIG, glob: str | None = None) -> DataFrame:
+    """Quote requests as they arrive; each request id is quoted or rejected once.
+
+    Returns the quotes written so far.  Rejected requests with their reason
+    are in ``out/rejected``.
+    """
+    stream = _source(spark, REQUESTS, source, files_per_batch, glob)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        seen = _earlier(s, f"{out}/seen", "request_id long, batch_id long", batch_id).select("request_id")
+        fresh = V.distinct_requests(batch).join(seen, "request_id", "left_anti")
+        quotes, rejected = V.value_requests(fresh, book, city_factors, cfg)
+        _write_batch(quotes, f"{out}/quotes", batch_id)
+        _write_batch(rejected, f"{out}/rejected", batch_id)
+        _write_batch(fresh.select("request_id"), f"{out}/seen", batch_id)
+
+    _run(stream, handle, checkpoint)
+    return spark.read.parquet(f"{out}/quotes").drop("batch_id")
+
+
+def stream_ingest_listings(spark: SparkSession, source: str, geo: DataFrame, out: str, checkpoint: str,
+                           files_per_batch: int = 1, late: str = "60 days",
+                           cfg: PricingConfig = DEFAULT_CONFIG, glob: str | None = None) -> DataFrame:
+    """Validate crawled listings as they arrive; accepted rows to ``out/listings``, failures quarantined.
+
+    Exact repeats (same id and crawl time) are dropped with watermarked state
+    that keeps each key for ``late`` of crawl time.
+    """
+    from pricebook.plans import check_listings
+    stream = (_source(spark, LISTINGS, source, files_per_batch, glob)
+              .withColumn("price", F.when(~F.isnan("price"), F.col("price")))
+              .withWatermark("create_time", late)
+              .dropDuplicates(["id", "create_time"]))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        checked = check_listings(batch, geo, cfg)
+        _write_batch(checked.filter(F.col("failed_rule").isNull()).drop("failed_rule"),
+                     f"{out}/listings", batch_id)
+        _write_batch(checked.filter(F.col("failed_rule").isNotNull()).drop("province"),
+                     f"{out}/quarantine", batch_id)
+
+    _run(stream, handle, checkpoint)
+    return spark.read.parquet(f"{out}/listings").drop("batch_id")
+
+
+def daily_counts(scored: DataFrame) -> DataFrame:
+    """Predictions and hits per calendar day."""
+    return scored.groupBy(F.to_date("created_on").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("hit")).alias("hits"))
+
+
+def weekly_from_daily(daily: DataFrame) -> DataFrame:
+    """Weekly bins from the first day with predictions, empty bins included."""
+    d = daily.groupBy("day").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).filter(F.col("n") > 0)
+    start = d.agg(F.min("day").alias("_start"))
+    binned = d.crossJoin(F.broadcast(start)).withColumn("_bin", F.floor(F.datediff("day", "_start") / 7).cast("int"))
+    counts = binned.groupBy("_bin").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    grid = binned.agg(F.min("_start").alias("_start"), F.max("_bin").alias("_last")).select(
+        "_start", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("_bin"))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    hits = F.coalesce(F.col("hits"), F.lit(0)).cast("long")
+    return grid.join(counts, "_bin", "left").select(
+        F.date_add("_start", (F.col("_bin") + 1) * 7).alias("week_end"), n.alias("n"), hits.alias("hits"),
+        F.when(n > 0, hits / n).alias("hit_rate")).orderBy("week_end")
+
+
+def stream_weekly_accuracy(spark: SparkSession, source: str, out: str, checkpoint: str,
+                           files_per_batch: int = 1, late: str = "20 days", before="2019-07-01",
+                           glob: str | None = None) -> DataFrame:
+    """Weekly hit rate maintained as predictions arrive; repeats counted once.
+
+    Each micro-batch adds per-day partial counts; the weekly table is derived
+    from those day totals, so late rows land in their own week.
+    """
+    stream = (_source(spark, PREDICTIONS, source, files_per_batch, glob)
+              .filter(F.col("created_on") < F.lit(before).cast("timestamp"))
+              .withWatermark("created_on", late)
+              .dropDuplicates(["id", "created_on"]))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        scored = R.score_accuracy(batch).select("created_on", "hit")
+        _write_batch(daily_counts(scored), f"{out}/daily", batch_id)
+
+    _run(stream, handle, checkpoint)
+    return weekly_from_daily(spark.read.parquet(f"{out}/daily").drop("batch_id"))
