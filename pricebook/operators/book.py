@@ -143,7 +143,7 @@ def onboard_new_trims(book: DataFrame, catalog: DataFrame, appraisals: DataFrame
 
 
 def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
-                 cfg: PricingConfig = DEFAULT_CONFIG, gearboxes=None) -> DataFrame:
+                 cfg: PricingConfig = DEFAULT_CONFIG, gearboxes=None, slopes: dict | None = None) -> DataFrame:
     """Refresh step 1, per gearbox.
 
     A family with new retail evidence is anchored on its trim with the lowest
@@ -151,22 +151,24 @@ def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
     result.  The prior book's base trim of that family takes the new price
     and today's date when it is that same trim.  Every prior base trim still
     in the catalog then re-prices its family, carrying its date.  Families
-    absent from the prior book stay absent.
+    absent from the prior book stay absent.  ``slopes`` may give the slope
+    table per gearbox when it is already fitted.
     """
     from pricebook.config import GEARBOXES
     parts = []
     for g in (gearboxes or GEARBOXES):
-        parts.append(_refresh_one(prior.filter(F.col("control") == g),
-                                  clean.filter((F.col("control") == g) & (F.col("type") == RETAIL)),
-                                  catalog.filter(F.col("control") == g), cfg))
+        evidence = clean.filter((F.col("control") == g) & (F.col("type") == RETAIL))
+        k = slopes[g] if slopes and g in slopes else slopes_from(evidence, cfg)
+        parts.append(_refresh_one(prior.filter(F.col("control") == g), evidence,
+                                  catalog.filter(F.col("control") == g), k, cfg))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _refresh_one(prior: DataFrame, evidence: DataFrame, catalog: DataFrame, cfg: PricingConfig) -> DataFrame:
-    slopes = slopes_from(evidence, cfg)
+def _refresh_one(prior: DataFrame, evidence: DataFrame, catalog: DataFrame, slopes: DataFrame,
+                 cfg: PricingConfig) -> DataFrame:
     prior_base = base_trims(book_lookup(prior))
     capped = capped_medians(evidence).select("detail_slug", "capped")
     cand = catalog.filter(F.col("price_bn").isNotNull()).join(capped, "detail_slug") \

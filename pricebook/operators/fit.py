@@ -77,20 +77,21 @@ def capped_medians(clean: DataFrame) -> DataFrame:
 def trim_deltas(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Gaps of each trim to the cheapest-listed trim of its model and age.
 
-    Works on one row per trim (the same-year median), so the window-free
-    ``lowest_row`` and the self-join are catalog-sized, not listing-sized.
+    Works on one row per trim (the same-year median): the window runs over
+    that catalog-sized table, one small partition per model and age, so the
+    listings are aggregated once and never windowed.
     """
     med = (trim_median(same_year(clean).filter(F.col("price_bn").isNotNull()))
            .withColumn("used_years", used_years("online_year", cfg)))
-    cols = med.select("model_slug", "used_years", "price_bn", "detail_slug", "median_price")
-    first = lowest_row(cols, ["model_slug", "used_years"], ["price_bn", "detail_slug"]) \
-        .select("model_slug", "used_years", F.col("price_bn").alias("_bn0"),
-                F.col("detail_slug").alias("_d0"), F.col("median_price").alias("_m0"))
-    out = (cols.join(first, ["model_slug", "used_years"])
-           .filter(F.col("detail_slug") != F.col("_d0"))
-           .select("model_slug", "used_years", "detail_slug",
-                   (F.col("price_bn") - F.col("_bn0")).alias("price_bn_div"),
-                   (F.col("median_price") - F.col("_m0")).alias("price_div")))
+    w = Window.partitionBy("model_slug", "used_years").orderBy("price_bn", "detail_slug")
+    ranked = med.select("model_slug", "used_years", "detail_slug", "price_bn", "median_price",
+                        F.row_number().over(w).alias("_rn"),
+                        F.first("price_bn").over(w).alias("_bn0"),
+                        F.first("median_price").over(w).alias("_m0"))
+    out = ranked.filter(F.col("_rn") > 1).select(
+        "model_slug", "used_years", "detail_slug",
+        (F.col("price_bn") - F.col("_bn0")).alias("price_bn_div"),
+        (F.col("median_price") - F.col("_m0")).alias("price_div"))
     return out.filter((F.col("price_bn_div") <= cfg.max_price_bn_div) & (F.col("price_div") > 0))
 
 

@@ -147,7 +147,11 @@ def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo
     evidence re-price whole families.  Both gearboxes run in one plan.
     """
     clean = materialize(CL.clean_listings(listings, geo, cfg), "clean_listings")
-    step1 = B.refresh_book(prior, clean, catalog, cfg, GEARBOXES)
+    fitted = B.combine_books(*[B.slopes_from(clean.filter((F.col("control") == g) & (F.col("type") == RETAIL)), cfg)
+                               .withColumn("control", F.lit(g)) for g in GEARBOXES])
+    fitted = materialize(fitted, "refresh_slopes")
+    slopes = {g: fitted.filter(F.col("control") == g).drop("control") for g in GEARBOXES}
+    step1 = B.refresh_book(prior, clean, catalog, cfg, GEARBOXES, slopes)
     attrs = [c for c in BOOK_COLUMNS if c in catalog.columns and c not in B.KEYED_BOOK_COLUMNS]
     step1 = step1.join(catalog.select("detail_slug", *attrs), "detail_slug", "left")
     step1 = C.attach_public_key(step1, trims, require_match=False)
@@ -156,10 +160,9 @@ def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo
     parts = []
     for g in GEARBOXES:
         ev = clean.filter(F.col("control") == g)
-        slopes = B.slopes_from(ev.filter(F.col("type") == RETAIL), cfg)
         screened = B.screen_wholesale(ev, prior, cfg)
         parts.append(B.reconcile_wholesale(step2.filter(F.col("control") == g), screened,
-                                           catalog.filter(F.col("control") == g), slopes, prior, cfg))
+                                           catalog.filter(F.col("control") == g), slopes[g], prior, cfg))
     book = B.combine_books(*parts)
     book = materialize(book, "refresh_staged")
     return publish_snapshot(book, f"{out}/book", cfg.as_of)
