@@ -85,7 +85,7 @@ def accuracy_report(scored: DataFrame, before="2019-07-01") -> DataFrame:
 def error_summary(backtest: DataFrame) -> DataFrame:
     """Share of deals within 5% and over 30%, and log errors of both estimates."""
     both = F.col("new_sell_price").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0)
-    rate = F.abs(F.col("new_sell_price") - F.col("price")) / F.col("price")
+    rate = F.try_divide(F.abs(F.col("new_sell_price") - F.col("price")), F.col("price"))
     pos_new = (F.col("new_sell_price") > 0) & (F.col("price") > 0)
     pos_old = (F.col("eval_price") > 0) & (F.col("price") > 0)
     sq_new = F.pow(F.log(F.col("new_sell_price")) - F.log(F.col("price")), 2)
