@@ -82,11 +82,10 @@ def validate_requests(requests: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG)
     return typed.withColumn("error_field", field).withColumn("error_code", code)
 
 
-def book_by_key(book: DataFrame) -> DataFrame:
-    """One book row per public key: the lowest trim id."""
-    rows = book.filter(F.col("detail_model_slug").isNotNull()).select(
-        "detail_model_slug", "detail_slug", "median_price", "online_year", "control",
-        "brand_slug", "model_slug", "price_bn")
+def book_by_key(book: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One book row per public key: the lowest trim id, with the requested columns."""
+    columns = columns or ["median_price", "online_year", "control", "brand_slug", "model_slug", "price_bn"]
+    rows = book.filter(F.col("detail_model_slug").isNotNull()).select("detail_model_slug", "detail_slug", *columns)
     return lowest_row(rows, ["detail_model_slug"], ["detail_slug"])
 
 
@@ -119,8 +118,8 @@ def price_requests(typed: DataFrame, book: DataFrame, city_factors: DataFrame,
     (null when it can).  ``typed`` needs the parsed fields and
     ``error_field``/``error_code``.
     """
-    bk = book_by_key(book).select("detail_model_slug", F.col("detail_slug").alias("_book_trim"),
-                                  "median_price", "online_year", "control")
+    bk = book_by_key(book, ["median_price", "online_year", "control"]).select(
+        "detail_model_slug", F.col("detail_slug").alias("_book_trim"), "median_price", "online_year", "control")
     cf = F.broadcast(city_factor_lookup(city_factors).withColumnRenamed("city", "_city"))
     j = (typed.join(bk, typed["model_detail_slug"] == bk["detail_model_slug"], "left")
          .drop(bk["detail_model_slug"])
