@@ -146,12 +146,11 @@ def _line(x: str, y: str):
     return k, b
 
 
-def fit_region_params(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per-province price adjustment lines, published one row per geo city.
+def region_points(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Same-year listings of each family's base trim, with ``_y`` = price minus that trim's median.
 
-    Evidence is the same-year listings of each family's base trim (cheapest
-    observed trim).  Each listing's gap to that trim's median is regressed on
-    its price, per province.  Provinces without usable rows get (0, 0).
+    The base trim is the family's cheapest observed trim; only rows priced
+    under the cap are kept.
     """
     sy = same_year(clean)
     trims = (sy.filter(F.col("price_bn").isNotNull())
@@ -159,8 +158,18 @@ def fit_region_params(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEF
     base = lowest_row(trims, FAMILY, ["price_bn", "detail_slug"]).select("detail_slug")
     rows = sy.join(base, "detail_slug", "left_semi")
     med = rows.groupBy("detail_slug").agg(F.median("price").alias("_m"))
-    pts = (rows.join(med, "detail_slug").filter(F.col("price") < cfg.region_price_cap)
-           .withColumn("_y", F.col("price") - F.col("_m")))
+    return (rows.join(med, "detail_slug").filter(F.col("price") < cfg.region_price_cap)
+            .withColumn("_y", F.col("price") - F.col("_m")))
+
+
+def fit_region_params(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per-province price adjustment lines, published one row per geo city.
+
+    Evidence is the same-year listings of each family's base trim (cheapest
+    observed trim).  Each listing's gap to that trim's median is regressed on
+    its price, per province.  Provinces without usable rows get (0, 0).
+    """
+    pts = region_points(clean, cfg)
     k, b = _line("price", "_y")
     fits = pts.groupBy("province").agg(k.alias("k"), b.alias("b"), F.count(F.lit(1)).alias("_n"))
     ok = (F.col("_n") >= 2) & F.col("k").isNotNull() & F.col("b").isNotNull()

@@ -335,19 +335,19 @@ def fit_diagnostics(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAU
     mileage = mpts.select(F.lit("mileage").alias("fit"), F.lit("all").alias("segment"),
                           F.col("mile_per_month").alias("x"), F.col("rate").alias("observed"),
                           (F.col("k") * F.col("mile_per_month") + F.col("b")).alias("fitted"))
-    rp = FT.fit_region_params(clean, geo, cfg).select("province", "k", "b").dropDuplicates(["province"])
-    region = same_year(clean).join(F.broadcast(rp), "province").select(
+    rp = F.broadcast(FT.fit_region_params(clean, geo, cfg).select("province", "k", "b").dropDuplicates(["province"]))
+    rpts = FT.region_points(clean)
+    region = rpts.join(rp, "province").select(
         F.lit("region").alias("fit"), F.col("province").alias("segment"), F.col("price").alias("x"),
-        F.lit(None).cast("double").alias("observed"),
-        (F.col("k") * F.col("price") + F.col("b")).alias("fitted"))
+        F.col("_y").alias("observed"), (F.col("k") * F.col("price") + F.col("b")).alias("fitted"))
     return trim.unionByName(lag).unionByName(mileage).unionByName(region)
 
 
 def price_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricebook.operators.book import build_book, price_drift, slopes_from
     from pricebook.operators.clean import clean_listings
-    from pricebook.sources import Tables
+    from pricebook.sources import Tables, materialize
     t = Tables(spark, data_dir)
-    clean = clean_listings(t.listings, t.geo)
+    clean = materialize(clean_listings(t.listings, t.geo), "clean_listings")
     new = build_book(clean, t.catalog, slopes_from(clean))
     return price_drift(new, t.book)

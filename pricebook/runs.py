@@ -28,8 +28,10 @@ from pricebook.sources.schemas import BOOK_COLUMNS
 CFG = DEFAULT_CONFIG
 
 
-def _clean(t: Tables) -> DataFrame:
-    return CL.clean_listings(t.listings, t.geo, CFG)
+def _clean(t: Tables, reuse: bool = False) -> DataFrame:
+    """Cleaned listings; written once and read back when several stages reuse them."""
+    clean = CL.clean_listings(t.listings, t.geo, CFG)
+    return materialize(clean, "clean_listings") if reuse else clean
 
 
 # ---------------------------------------------------------------- cleaning
@@ -175,7 +177,7 @@ def propagate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_book(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    clean = _clean(t)
+    clean = _clean(t, reuse=True)
     return B.build_book(clean, t.catalog, B.slopes_from(clean, CFG), CFG)
 
 
@@ -197,7 +199,7 @@ def onboard_new_trims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_book(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return B.refresh_book(t.book, _clean(t), t.catalog, CFG)
+    return B.refresh_book(t.book, _clean(t, reuse=True), t.catalog, CFG)
 
 
 def retain_observed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +335,7 @@ def retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return R.fit_diagnostics(_clean(t), t.geo, CFG)
+    return R.fit_diagnostics(_clean(t, reuse=True), t.geo, CFG)
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,7 +413,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_wholesale(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    clean = _clean(t)
+    clean = _clean(t, reuse=True)
     step2 = B.retain_observed_prices(t.book, clean)
     parts = []
     from pricebook.config import GEARBOXES
@@ -497,7 +499,7 @@ def audit_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    clean = _clean(t)
+    clean = _clean(t, reuse=True)
     experiments = [
         ("basic_price", ML.with_split(ML.build_features(clean, t.geo), t.listings), ML.BASIC_FEATURES),
         ("anchored_ratio", ML.with_split(ML.build_anchored_features(clean, t.book, CFG), t.listings),
