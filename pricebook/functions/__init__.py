@@ -73,37 +73,34 @@ def margin(price_wan, cfg: PricingConfig) -> Column:
                       F.lit(cfg.margin_c) * F.pow(_c(price_wan), F.lit(cfg.margin_k)))
 
 
-def wholesale_to_retail(s, cfg: PricingConfig) -> Column:
-    """Smallest retail price ``s + step * i`` whose dealer net covers ``s``.
+def with_wholesale_to_retail(df: DataFrame, s: str, out: str, cfg: PricingConfig) -> DataFrame:
+    """Add ``out``: the smallest retail price ``s + step * i`` whose dealer net covers ``s``.
 
     The test ``buy * (1 - margin(buy)) >= s`` turns true once and stays true
     as ``i`` grows when ``s > 0``, so a bisection over ``i`` finds the same
-    step as a linear scan, in 14 iterations instead of up to 10,000.  Null
-    when no step up to the limit works or when ``s <= 0``.
+    step as a linear scan of up to 10,000 steps, in 14 iterations.  Each
+    iteration is one projection of plain columns, so the whole search is
+    compiled by whole-stage code generation.  Null when no step up to the
+    limit works or when ``s <= 0``.
+
+    Aggregate or write the result before filtering on it: a filter on
+    ``out`` pushed below the projections would substitute them into itself.
     """
-    s = _c(s)
+    sc = F.col(s)
     step = F.lit(cfg.retail_step)
     n = cfg.retail_steps
-    iterations = max(1, (n).bit_length())
-
-    def ok(i):
-        buy = s + step * i
-        return buy * (F.lit(1.0) - margin(buy, cfg)) >= s
-
-    init = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
-
-    def merge(acc, _):
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        done = acc["lo"] >= acc["hi"]
-        found = ok(mid)
-        return F.struct(
-            F.when(done | found, acc["lo"]).otherwise(mid + 1).alias("lo"),
-            F.when(done, acc["hi"]).when(found, mid).otherwise(acc["hi"]).alias("hi"),
-        )
-
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, merge)
-    i = found["lo"]
-    return F.when((s > 0) & (i < n), s + step * i)
+    lo, hi = F.col("_lo"), F.col("_hi")
+    df = df.withColumns({"_lo": F.lit(0), "_hi": F.lit(n)})
+    for _ in range(max(1, n.bit_length())):
+        mid = F.floor((lo + hi) / 2).cast("int")
+        buy = sc + step * mid
+        found = buy * (F.lit(1.0) - margin(buy, cfg)) >= sc
+        done = lo >= hi
+        df = df.withColumns({
+            "_lo": F.when(done | found, lo).otherwise(mid + 1),
+            "_hi": F.when(done, hi).when(found, mid).otherwise(hi),
+        })
+    return df.withColumn(out, F.when((sc > 0) & (lo < n), sc + step * lo)).drop("_lo", "_hi")
 
 
 def tolerance(price_yuan) -> Column:

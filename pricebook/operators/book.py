@@ -19,35 +19,37 @@ from pyspark.sql import functions as F
 
 from pricebook.config import DEFAULT_CONFIG, RETAIL, WHOLESALE, PricingConfig
 from pricebook.functions import lag_k, lowest_row, round2, round3, used_years
-from pricebook.functions import wholesale_to_retail as retail_expr
+from pricebook.functions import with_wholesale_to_retail
 from pricebook.operators.catalog import FAMILY, attach_public_key, book_lookup, base_trims
 from pricebook.operators.fit import capped_medians, fit_trim_slopes, same_year, trim_deltas, trim_median
 from pricebook.sources.schemas import BOOK_COLUMNS, BUILT_BOOK_COLUMNS
 
 
 def propagate_prices(catalog: DataFrame, anchors: DataFrame, slopes: DataFrame,
-                     cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+                     cfg: PricingConfig = DEFAULT_CONFIG, seg: list[str] | tuple = ()) -> DataFrame:
     """Price every catalog trim of an anchored family.
 
-    ``anchors`` has the family keys plus ``anchor_bn``, ``anchor_price`` and
-    ``update_time``.  Each catalog trim with a list price gets
-    ``round2((price_bn - anchor_bn) * k[used_years] + anchor_price)``; the
-    price is null when the age has no slope.  There is no lower bound.
+    ``anchors`` has the family keys (plus any segment keys ``seg``) and
+    ``anchor_bn``, ``anchor_price`` and ``update_time``.  Each catalog trim
+    with a list price gets ``round2((price_bn - anchor_bn) * k[used_years] +
+    anchor_price)``; the price is null when the age has no slope.  There is
+    no lower bound.  The slope table has one row per age and segment, so it
+    is broadcast.
     """
     trims = catalog.filter(F.col("price_bn").isNotNull()).select(
         "detail_slug", "model_slug", "brand_slug", "online_year", "price_bn", "control")
-    k = F.broadcast(slopes.select("used_years", F.col("k").alias("_k")))
-    priced = (trims.join(anchors, FAMILY)
+    k = F.broadcast(slopes.select(*seg, "used_years", F.col("k").alias("_k")))
+    priced = (trims.join(anchors, [*FAMILY, *seg])
               .withColumn("used_years", used_years("online_year", cfg))
-              .join(k, "used_years", "left"))
+              .join(k, [*seg, "used_years"], "left"))
     price = round2((F.col("price_bn") - F.col("anchor_bn")) * F.col("_k") + F.col("anchor_price"))
     return priced.select("detail_slug", "model_slug", "brand_slug", "online_year", "price_bn",
                          "control", "used_years", price.alias("median_price"), "update_time")
 
 
-def slopes_from(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Trim slopes fitted on cleaned listings."""
-    return fit_trim_slopes(trim_deltas(clean, cfg))
+def slopes_from(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG, seg: list[str] | tuple = ()) -> DataFrame:
+    """Trim slopes fitted on cleaned listings, per segment when ``seg`` is given."""
+    return fit_trim_slopes(trim_deltas(clean, cfg, seg), seg)
 
 
 def anchors_from_book(book: DataFrame) -> DataFrame:
@@ -143,8 +145,8 @@ def onboard_new_trims(book: DataFrame, catalog: DataFrame, appraisals: DataFrame
 
 
 def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
-                 cfg: PricingConfig = DEFAULT_CONFIG, gearboxes=None, slopes: dict | None = None) -> DataFrame:
-    """Refresh step 1, per gearbox.
+                 cfg: PricingConfig = DEFAULT_CONFIG, gearboxes=None, slopes: DataFrame | None = None) -> DataFrame:
+    """Refresh step 1, per gearbox, with all gearboxes in one plan keyed by ``control``.
 
     A family with new retail evidence is anchored on its trim with the lowest
     capped median and propagated; the family's catalog base trim gets the
@@ -152,43 +154,37 @@ def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
     and today's date when it is that same trim.  Every prior base trim still
     in the catalog then re-prices its family, carrying its date.  Families
     absent from the prior book stay absent.  ``slopes`` may give the slope
-    table per gearbox when it is already fitted.
+    table (with a ``control`` column) when it is already fitted.
     """
     from pricebook.config import GEARBOXES
-    parts = []
-    for g in (gearboxes or GEARBOXES):
-        evidence = clean.filter((F.col("control") == g) & (F.col("type") == RETAIL))
-        k = slopes[g] if slopes and g in slopes else slopes_from(evidence, cfg)
-        parts.append(_refresh_one(prior.filter(F.col("control") == g), evidence,
-                                  catalog.filter(F.col("control") == g), k, cfg))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _refresh_one(prior: DataFrame, evidence: DataFrame, catalog: DataFrame, slopes: DataFrame,
-                 cfg: PricingConfig) -> DataFrame:
-    prior_base = base_trims(book_lookup(prior))
-    capped = capped_medians(evidence).select("detail_slug", "capped")
-    cand = catalog.filter(F.col("price_bn").isNotNull()).join(capped, "detail_slug") \
-        .select(*FAMILY, "capped", "detail_slug", "price_bn")
-    anchors = lowest_row(cand, FAMILY, ["capped", "detail_slug"]).select(
-        *FAMILY, F.col("price_bn").alias("anchor_bn"), F.col("capped").alias("anchor_price"),
+    seg = ["control"]
+    boxes = list(gearboxes or GEARBOXES)
+    prior = prior.filter(F.col("control").isin(boxes))
+    catalog = catalog.filter(F.col("control").isin(boxes))
+    evidence = clean.filter(F.col("control").isin(boxes) & (F.col("type") == RETAIL))
+    if slopes is None:
+        slopes = slopes_from(evidence, cfg, seg)
+    family = [*FAMILY, *seg]
+    prior_base = base_trims(book_lookup(prior, seg), family=family)
+    capped = capped_medians(evidence, seg).select("detail_slug", *seg, "capped")
+    cand = catalog.filter(F.col("price_bn").isNotNull()).join(capped, ["detail_slug", *seg]) \
+        .select(*family, "capped", "detail_slug", "price_bn")
+    anchors = lowest_row(cand, family, ["capped", "detail_slug"]).select(
+        *family, F.col("price_bn").alias("anchor_bn"), F.col("capped").alias("anchor_price"),
         F.lit(cfg.as_of).alias("update_time"))
-    cat_base = base_trims(catalog).select("detail_slug")
-    fresh = (propagate_prices(catalog, anchors, slopes, cfg)
-             .join(cat_base, "detail_slug", "left_semi")
+    cat_base = base_trims(catalog, family=family).select("detail_slug", *seg)
+    fresh = (propagate_prices(catalog, anchors, slopes, cfg, seg)
+             .join(cat_base, ["detail_slug", *seg], "left_semi")
              .filter(F.col("median_price").isNotNull())
-             .select("detail_slug", F.col("median_price").alias("_new")))
-    updated = (prior_base.join(fresh, "detail_slug", "left")
+             .select("detail_slug", *seg, F.col("median_price").alias("_new")))
+    updated = (prior_base.join(fresh, ["detail_slug", *seg], "left")
                .withColumn("update_time", F.when(F.col("_new").isNotNull(), F.lit(cfg.as_of))
                            .otherwise(F.col("update_time")))
                .withColumn("median_price", F.coalesce("_new", "median_price"))
-               .join(catalog.select("detail_slug"), "detail_slug", "left_semi"))
-    anchors2 = updated.select(*FAMILY, F.col("price_bn").alias("anchor_bn"),
+               .join(catalog.select("detail_slug", *seg), ["detail_slug", *seg], "left_semi"))
+    anchors2 = updated.select(*family, F.col("price_bn").alias("anchor_bn"),
                               F.col("median_price").alias("anchor_price"), "update_time")
-    out = propagate_prices(catalog, anchors2, slopes, cfg)
+    out = propagate_prices(catalog, anchors2, slopes, cfg, seg)
     return out.withColumn("step1_price", F.col("median_price"))
 
 
@@ -204,39 +200,45 @@ def wholesale_evidence(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) ->
     """Wholesale rows restated as retail prices, one per listing row."""
     rows = clean.filter(F.col("type") == WHOLESALE)
     s = F.col("price") / (F.lit(1.0) + lag_k("control", cfg) * (F.col("year") - F.col("online_year")))
-    return rows.withColumn("s", s).withColumn("retail", retail_expr(F.col("s"), cfg))
-
-
-def screen_wholesale(clean: DataFrame, book: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each trim's wholesale-derived retail median against its book price."""
-    ev = (wholesale_evidence(clean, cfg).filter(F.col("retail").isNotNull())
-          .groupBy("detail_slug").agg(F.median("retail").alias("evidence_price")))
-    bk = book_lookup(book).select("detail_slug", F.col("median_price").alias("book_price"))
+    return with_wholesale_to_retail(rows.withColumn("s", s), "s", "retail", cfg)
+
+
+def screen_wholesale(clean: DataFrame, book: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG,
+                     seg: list[str] | tuple = ()) -> DataFrame:
+    """Each trim's wholesale-derived retail median against its book price (per segment)."""
+    # median skips rows without a retail price; filtering them first would push the filter
+    # down through the bisection projections and copy them
+    ev = (wholesale_evidence(clean, cfg)
+          .groupBy("detail_slug", *seg).agg(F.median("retail").alias("evidence_price"))
+          .filter(F.col("evidence_price").isNotNull()))
+    bk = book_lookup(book, seg).select("detail_slug", *seg, F.col("median_price").alias("book_price"))
     gap = F.abs(F.col("evidence_price") - F.col("book_price"))
     ok = F.col("book_price").isNotNull() & ((gap <= cfg.screen_abs) | (gap <= cfg.screen_rel * F.col("book_price")))
-    return ev.join(bk, "detail_slug", "left").select(
-        "detail_slug", "evidence_price", "book_price", F.coalesce(ok, F.lit(False)).alias("accepted"))
+    return ev.join(bk, ["detail_slug", *seg], "left").select(
+        "detail_slug", *seg, "evidence_price", "book_price", F.coalesce(ok, F.lit(False)).alias("accepted"))
 
 
 def reconcile_wholesale(book: DataFrame, screened: DataFrame, catalog: DataFrame, slopes: DataFrame,
-                        prior: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+                        prior: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG,
+                        seg: list[str] | tuple = ()) -> DataFrame:
     """Refresh step 3: accepted wholesale evidence re-prices whole families.
 
-    Per family the cheapest trim (by list price) with accepted evidence is
-    the anchor; all of the family's catalog trims take the propagated price,
-    overriding step 2, with today's date.  ``step3_price`` records the result
-    and ``prior_price`` the price before the refresh.
+    Per family (and segment) the cheapest trim by list price with accepted
+    evidence is the anchor; all of the family's catalog trims take the
+    propagated price, overriding step 2, with today's date.  ``step3_price``
+    records the result and ``prior_price`` the price before the refresh.
     """
-    acc = screened.filter("accepted").select("detail_slug", "evidence_price")
-    cand = catalog.filter(F.col("price_bn").isNotNull()).join(acc, "detail_slug") \
-        .select(*FAMILY, "price_bn", "detail_slug", "evidence_price")
-    anchors = lowest_row(cand, FAMILY, ["price_bn", "detail_slug"]).select(
-        *FAMILY, F.col("price_bn").alias("anchor_bn"), F.col("evidence_price").alias("anchor_price"),
+    family = [*FAMILY, *seg]
+    acc = screened.filter("accepted").select("detail_slug", *seg, "evidence_price")
+    cand = catalog.filter(F.col("price_bn").isNotNull()).join(acc, ["detail_slug", *seg]) \
+        .select(*family, "price_bn", "detail_slug", "evidence_price")
+    anchors = lowest_row(cand, family, ["price_bn", "detail_slug"]).select(
+        *family, F.col("price_bn").alias("anchor_bn"), F.col("evidence_price").alias("anchor_price"),
         F.lit(cfg.as_of).alias("update_time"))
-    repriced = propagate_prices(catalog, anchors, slopes, cfg).select(
-        "detail_slug", F.col("median_price").alias("_p3"), F.col("update_time").alias("_t3"))
-    old = book_lookup(prior).select("detail_slug", F.col("median_price").alias("prior_price"))
-    out = book.join(repriced, "detail_slug", "left").join(old, "detail_slug", "left")
+    repriced = propagate_prices(catalog, anchors, slopes, cfg, seg).select(
+        "detail_slug", *seg, F.col("median_price").alias("_p3"), F.col("update_time").alias("_t3"))
+    old = book_lookup(prior, seg).select("detail_slug", *seg, F.col("median_price").alias("prior_price"))
+    out = book.join(repriced, ["detail_slug", *seg], "left").join(old, ["detail_slug", *seg], "left")
     hit = F.col("_p3").isNotNull()
     return (out.withColumn("median_price", F.when(hit, F.col("_p3")).otherwise(F.col("median_price")))
             .withColumn("update_time", F.when(hit, F.col("_t3")).otherwise(F.col("update_time")))

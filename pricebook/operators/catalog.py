@@ -55,13 +55,14 @@ def attach_public_key(df: DataFrame, trims: DataFrame, require_match: bool = Fal
     return df.join(keys, "detail_slug", "inner" if require_match else "left")
 
 
-def book_lookup(book: DataFrame) -> DataFrame:
-    """One priced book row per trim: the one with the lowest public key.
+def book_lookup(book: DataFrame, seg: list[str] | tuple = ()) -> DataFrame:
+    """One priced book row per trim (and segment): the one with the lowest public key.
 
     Rows without a list price or book price are ignored; null keys sort last.
+    A trim has at most a few book rows, so the window partitions are tiny.
     """
     priced = book.filter(F.col("price_bn").isNotNull() & F.col("median_price").isNotNull())
-    w = Window.partitionBy("detail_slug").orderBy(F.col("detail_model_slug").asc_nulls_last())
+    w = Window.partitionBy(*seg, "detail_slug").orderBy(F.col("detail_model_slug").asc_nulls_last())
     return priced.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 

@@ -32,14 +32,10 @@ def trim_median(listings: DataFrame, extra_keys: list[str] | None = None) -> Dat
     ``max``.
     """
     keys = ["detail_slug"] + list(extra_keys or [])
-    return listings.groupBy(*keys).agg(
-        F.max("brand_slug").alias("brand_slug"),
-        F.max("model_slug").alias("model_slug"),
-        F.max("online_year").alias("online_year"),
-        F.max("price_bn").alias("price_bn"),
-        F.max("control").alias("control"),
-        F.count(F.lit(1)).alias("n"),
-        F.median("price").alias("median_price"))
+    carried = [F.max(c).alias(c) for c in ("brand_slug", "model_slug", "online_year", "price_bn", "control")
+               if c not in keys]
+    return listings.groupBy(*keys).agg(*carried, F.count(F.lit(1)).alias("n"),
+                                       F.median("price").alias("median_price"))
 
 
 def trim_medians(clean: DataFrame) -> DataFrame:
@@ -60,36 +56,38 @@ def trim_medians(clean: DataFrame) -> DataFrame:
                       "province", "n", "median_price")
 
 
-def capped_medians(clean: DataFrame) -> DataFrame:
+def capped_medians(clean: DataFrame, seg: list[str] | tuple = ()) -> DataFrame:
     """The lower of each trim's same-year median and all-years median.
 
     One aggregation computes both medians; trims without same-year rows are
-    dropped before taking the minimum.
+    dropped before taking the minimum.  ``seg`` adds segment keys (such as
+    the gearbox) so several segments are computed in one plan.
     """
     sy = F.col("year") == F.col("online_year")
-    agg = clean.groupBy("detail_slug").agg(
+    agg = clean.groupBy("detail_slug", *seg).agg(
         F.median(F.when(sy, F.col("price"))).alias("median_same_year"),
         F.median("price").alias("median_all"))
     return (agg.filter(F.col("median_same_year").isNotNull())
             .withColumn("capped", F.least("median_same_year", "median_all")))
 
 
-def trim_deltas(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+def trim_deltas(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG, seg: list[str] | tuple = ()) -> DataFrame:
     """Gaps of each trim to the cheapest-listed trim of its model and age.
 
     Works on one row per trim (the same-year median): the window runs over
     that catalog-sized table, one small partition per model and age, so the
-    listings are aggregated once and never windowed.
+    listings are aggregated once and never windowed.  ``seg`` adds segment
+    keys (such as the gearbox) to every group.
     """
-    med = (trim_median(same_year(clean).filter(F.col("price_bn").isNotNull()))
+    med = (trim_median(same_year(clean).filter(F.col("price_bn").isNotNull()), list(seg))
            .withColumn("used_years", used_years("online_year", cfg)))
-    w = Window.partitionBy("model_slug", "used_years").orderBy("price_bn", "detail_slug")
-    ranked = med.select("model_slug", "used_years", "detail_slug", "price_bn", "median_price",
+    w = Window.partitionBy(*seg, "model_slug", "used_years").orderBy("price_bn", "detail_slug")
+    ranked = med.select(*seg, "model_slug", "used_years", "detail_slug", "price_bn", "median_price",
                         F.row_number().over(w).alias("_rn"),
                         F.first("price_bn").over(w).alias("_bn0"),
                         F.first("median_price").over(w).alias("_m0"))
     out = ranked.filter(F.col("_rn") > 1).select(
-        "model_slug", "used_years", "detail_slug",
+        *seg, "model_slug", "used_years", "detail_slug",
         (F.col("price_bn") - F.col("_bn0")).alias("price_bn_div"),
         (F.col("median_price") - F.col("_m0")).alias("price_div"))
     return out.filter((F.col("price_bn_div") <= cfg.max_price_bn_div) & (F.col("price_div") > 0))
@@ -102,13 +100,13 @@ def through_origin_slope(points: DataFrame, keys: list[str], x: str, y: str) ->
         F.count(F.lit(1)).alias("n"))
 
 
-def fit_trim_slopes(deltas: DataFrame) -> DataFrame:
-    """Per age, how much of a list-price gap survives in used prices.
+def fit_trim_slopes(deltas: DataFrame, seg: list[str] | tuple = ()) -> DataFrame:
+    """Per age (and segment), how much of a list-price gap survives in used prices.
 
     Ages with fewer than two points are not fitted.
     """
-    return (through_origin_slope(deltas, ["used_years"], "price_bn_div", "price_div")
-            .filter(F.col("n") >= 2).select("used_years", "k", "n"))
+    return (through_origin_slope(deltas, [*seg, "used_years"], "price_bn_div", "price_div")
+            .filter(F.col("n") >= 2).select(*seg, "used_years", "k", "n"))
 
 
 def registration_deltas(clean: DataFrame) -> DataFrame:

@@ -146,24 +146,21 @@ def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo
     with its own capped median keep it, step 3 lets accepted wholesale
     evidence re-price whole families.  Both gearboxes run in one plan.
     """
+    seg = ["control"]
     clean = materialize(CL.clean_listings(listings, geo, cfg), "clean_listings")
-    fitted = B.combine_books(*[B.slopes_from(clean.filter((F.col("control") == g) & (F.col("type") == RETAIL)), cfg)
-                               .withColumn("control", F.lit(g)) for g in GEARBOXES])
-    fitted = materialize(fitted, "refresh_slopes")
-    slopes = {g: fitted.filter(F.col("control") == g).drop("control") for g in GEARBOXES}
-    step1 = B.refresh_book(prior, clean, catalog, cfg, GEARBOXES, slopes)
+    boxes = F.col("control").isin(list(GEARBOXES))
+    evidence = clean.filter(boxes)
+    prior = prior.filter(boxes)
+    catalog_g = catalog.filter(boxes)
+    slopes = materialize(B.slopes_from(evidence.filter(F.col("type") == RETAIL), cfg, seg), "refresh_slopes")
+    step1 = B.refresh_book(prior, evidence, catalog_g, cfg, GEARBOXES, slopes)
     attrs = [c for c in BOOK_COLUMNS if c in catalog.columns and c not in B.KEYED_BOOK_COLUMNS]
     step1 = step1.join(catalog.select("detail_slug", *attrs), "detail_slug", "left")
     step1 = C.attach_public_key(step1, trims, require_match=False)
     step1 = materialize(step1.select(*BOOK_COLUMNS, "step1_price"), "refresh_step1")
-    step2 = B.retain_observed_prices(step1, clean)
-    parts = []
-    for g in GEARBOXES:
-        ev = clean.filter(F.col("control") == g)
-        screened = B.screen_wholesale(ev, prior, cfg)
-        parts.append(B.reconcile_wholesale(step2.filter(F.col("control") == g), screened,
-                                           catalog.filter(F.col("control") == g), slopes[g], prior, cfg))
-    book = B.combine_books(*parts)
+    step2 = B.retain_observed_prices(step1, evidence)
+    screened = B.screen_wholesale(evidence, prior, cfg, seg)
+    book = B.reconcile_wholesale(step2, screened, catalog_g, slopes, prior, cfg, seg)
     book = materialize(book, "refresh_staged")
     return publish_snapshot(book, f"{out}/book", cfg.as_of)
 

@@ -412,17 +412,16 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_wholesale(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    clean = _clean(t, reuse=True)
-    step2 = B.retain_observed_prices(t.book, clean)
-    parts = []
     from pricebook.config import GEARBOXES
-    for g in GEARBOXES:
-        ev = clean.filter(F.col("control") == g)
-        slopes = B.slopes_from(ev.filter(F.col("type") == RETAIL), CFG)
-        parts.append(B.reconcile_wholesale(step2.filter(F.col("control") == g), B.screen_wholesale(ev, t.book, CFG),
-                                           t.catalog.filter(F.col("control") == g), slopes, t.book, CFG))
-    return B.combine_books(*parts)
+    t = Tables(spark, data_dir)
+    seg = ["control"]
+    boxes = F.col("control").isin(list(GEARBOXES))
+    clean = _clean(t, reuse=True).filter(boxes)
+    prior = t.book.filter(boxes)
+    slopes = B.slopes_from(clean.filter(F.col("type") == RETAIL), CFG, seg)
+    step2 = B.retain_observed_prices(prior, clean)
+    return B.reconcile_wholesale(step2, B.screen_wholesale(clean, prior, CFG, seg), t.catalog.filter(boxes),
+                                 slopes, prior, CFG, seg)
 
 
 def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:

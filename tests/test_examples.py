@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebook.config import DEFAULT_CONFIG
-from pricebook.functions import emission_standard, round2, tolerance, wholesale_to_retail
+from pricebook.functions import emission_standard, round2, tolerance, with_wholesale_to_retail
 from pricebook.operators import book as B
 from pricebook.operators import clean as CL
 from pricebook.operators import fit as FT
@@ -81,7 +81,8 @@ def test_repair_trim_order_uses_repaired_predecessor(spark):
 def test_wholesale_to_retail_examples(spark):
     s = [0.1, 1.0, 5.0, 10.0, 100.0, 2670.0, 2671.0, 0.0, -1.0]
     df = spark.createDataFrame([(x,) for x in s], "s double")
-    got = [r.r for r in df.select(round2(wholesale_to_retail(F.col("s"), DEFAULT_CONFIG)).alias("r")).collect()]
+    conv = with_wholesale_to_retail(df, "s", "retail", DEFAULT_CONFIG)
+    got = [r.r for r in conv.select(round2(F.col("retail")).alias("r")).collect()]
     assert got == [0.34, 1.39, 5.69, 11.14, 111.25, 2969.97, None, None, None]
 
 
