@@ -188,9 +188,14 @@ def quotes_nested(valued: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> Dat
 
 
 def value_requests(requests: DataFrame, book: DataFrame, city_factors: DataFrame,
-                   cfg: PricingConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
-    """Whole valuation job: (quotes, rejected requests with their reason)."""
-    priced = price_requests(validate_requests(requests, cfg), book, city_factors, cfg)
+                   cfg: PricingConfig = DEFAULT_CONFIG, priced: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Whole valuation job: (quotes, rejected requests with their reason).
+
+    ``priced`` may pass already priced requests (``price_requests`` output),
+    for example written once so that quotes and rejections share one pass.
+    """
+    if priced is None:
+        priced = price_requests(validate_requests(requests, cfg), book, city_factors, cfg)
     good = priced.filter(F.col("reject").isNull())
     quotes = quote_matrix(channel_prices(good, cfg))
     rejected = priced.filter(F.col("reject").isNotNull()).select(

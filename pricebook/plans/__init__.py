@@ -33,7 +33,8 @@ def publish_snapshot(book: DataFrame, path: str, as_of: _dt.date) -> DataFrame:
     The dated copy lives in ``path/history`` partitioned by
     ``snapshot_date``; rewriting a date replaces only that partition.  The
     current copy in ``path/current`` is replaced whole.  Returns the
-    published rows read back from the current copy.
+    published rows read back from the dated copy, which later publications
+    of other dates leave in place (the current copy is rewritten by each).
     """
     spark = book.sparkSession
     out = book.drop(*[c for c in STAGING_COLUMNS if c in book.columns]) \
@@ -46,7 +47,8 @@ def publish_snapshot(book: DataFrame, path: str, as_of: _dt.date) -> DataFrame:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
     current = spark.read.parquet(f"{path}/history").filter(F.col("snapshot_date") == F.lit(as_of))
     current.select(*out.columns).write.mode("overwrite").parquet(f"{path}/current")
-    return spark.read.parquet(f"{path}/current").select(*out.columns)
+    return spark.read.parquet(f"{path}/history").filter(F.col("snapshot_date") == F.lit(as_of)) \
+        .select(*out.columns)
 
 
 def full_build(listings: DataFrame, catalog: DataFrame, geo: DataFrame, trims: DataFrame,
@@ -83,8 +85,14 @@ def region_factors(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAUL
 
 def value_requests(requests: DataFrame, book: DataFrame, city_factors: DataFrame, out: str,
                    cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Quote every valid request; write quotes and rejected requests with reasons."""
-    quotes, rejected = V.value_requests(requests, book, city_factors, cfg)
+    """Quote every valid request; write quotes and rejected requests with reasons.
+
+    The requests are validated, joined and valued once; that table is written
+    and both outputs are read from it.
+    """
+    priced = materialize(V.price_requests(V.validate_requests(requests, cfg), book, city_factors, cfg),
+                         "priced_requests")
+    quotes, rejected = V.value_requests(requests, book, city_factors, cfg, priced=priced)
     quotes.write.mode("overwrite").parquet(f"{out}/quotes")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     return requests.sparkSession.read.parquet(f"{out}/quotes")
@@ -96,8 +104,12 @@ def value_from_listings(listings: DataFrame, catalog: DataFrame, geo: DataFrame,
     clean = materialize(CL.clean_listings(listings, geo, cfg), "clean_listings")
     slopes = B.slopes_from(clean, cfg)
     book = C.attach_public_key(B.build_book(clean, catalog, slopes, cfg), trims, require_match=True)
+    book.write.mode("overwrite").parquet(f"{out}/book")
     factors = region_factors(clean, geo, cfg)
-    return value_requests(requests, book, factors, out, cfg)
+    factors.write.mode("overwrite").parquet(f"{out}/city_factors")
+    spark = listings.sparkSession
+    return value_requests(requests, spark.read.parquet(f"{out}/book"), spark.read.parquet(f"{out}/city_factors"),
+                          out, cfg)
 
 
 def ingest_listings(raw: DataFrame, geo: DataFrame, store: str, quarantine: str,
