@@ -59,18 +59,20 @@ def full_build(listings: DataFrame, catalog: DataFrame, geo: DataFrame, trims: D
     ``appraisal_worklist`` under ``out`` and publishes the keyed book to
     ``out/book``.  Any failing stage raises before anything is published.
     """
-    clean = materialize(CL.clean_listings(listings, geo, cfg), "clean_listings")
-    clean.write.mode("overwrite").parquet(f"{out}/clean_listings")
+    spark = listings.sparkSession
+    cleaned = CL.clean_listings(listings, geo, cfg)
+    cleaned.write.mode("overwrite").parquet(f"{out}/clean_listings")
+    clean = spark.read.schema(cleaned.schema).parquet(f"{out}/clean_listings")
     deltas = FT.trim_deltas(clean, cfg)
     deltas.write.mode("overwrite").parquet(f"{out}/trim_deltas")
-    deltas = clean.sparkSession.read.parquet(f"{out}/trim_deltas")
+    deltas = spark.read.parquet(f"{out}/trim_deltas")
     slopes = FT.fit_trim_slopes(deltas)
     slopes.write.mode("overwrite").parquet(f"{out}/trim_slopes")
-    slopes = clean.sparkSession.read.parquet(f"{out}/trim_slopes")
+    slopes = spark.read.parquet(f"{out}/trim_slopes")
     book = B.build_book(clean, catalog, slopes, cfg)
     keyed = C.attach_public_key(book, trims, require_match=True).select(*KEYED_COLUMNS)
     keyed.write.mode("overwrite").parquet(f"{out}/staged_book")
-    staged = clean.sparkSession.read.parquet(f"{out}/staged_book")
+    staged = spark.read.parquet(f"{out}/staged_book")
     B.appraisal_worklist(catalog, prior_book, cfg).write.mode("overwrite").parquet(f"{out}/appraisal_worklist")
     publish_snapshot(staged, f"{out}/book", cfg.as_of)
     return staged

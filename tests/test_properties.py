@@ -52,3 +52,14 @@ def test_catalog_scores_are_close_to_book(spark, sf001):
     rows = runs.score_catalog(spark, sf001).collect()
     assert rows and all(r.predicted_price > 0 for r in rows)
     assert statistics.median(abs(r.predicted_price - r.book_price) / r.book_price for r in rows) < 0.25
+
+
+def test_grid_search_reports_every_setting_and_one_best(spark, tiny):
+    from pricebook.operators import ml as ML
+    t = Tables(spark, tiny)
+    data = ML.with_split(ML.build_features(runs._clean(t), t.geo), t.listings)
+    rows = ML.tune_price_model(data, ML.BASIC_FEATURES, folds=3, trees=3, depths=(2, 3), steps=(0.3, 1.0),
+                               subsamples=(1.0,), parallelism=4)
+    assert len(rows) == 4 and sum(r[5] for r in rows) == 1
+    best = min(rows, key=lambda r: r[3])
+    assert best[5] and all(r[4] >= 0 for r in rows)
