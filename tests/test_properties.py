@@ -63,3 +63,43 @@ def test_grid_search_reports_every_setting_and_one_best(spark, tiny):
     assert len(rows) == 4 and sum(r[5] for r in rows) == 1
     best = min(rows, key=lambda r: r[3])
     assert best[5] and all(r[4] >= 0 for r in rows)
+
+
+def test_repair_trim_order_matches_sequential_walk(spark, sf001):
+    from pricebook.operators import book as B
+    from pricebook.operators.catalog import book_lookup
+    t = Tables(spark, sf001)
+    slopes = {r.used_years: r.k for r in B.slopes_from(runs._clean(t)).collect()}
+    got = {r.detail_slug: r.median_price for r in runs.repair_trim_order(spark, sf001).collect()}
+    rows = book_lookup(t.book).select("brand_slug", "model_slug", "online_year", "price_bn", "detail_slug",
+                                      "median_price", "used_years").collect()
+    families = {}
+    for r in rows:
+        families.setdefault((r.brand_slug, r.model_slug, r.online_year), []).append(r)
+    want = {}
+    for fam in families.values():
+        fam.sort(key=lambda r: (r.price_bn, r.detail_slug))
+        k = slopes.get(fam[0].used_years)
+        prev_p = prev_bn = None
+        for r in fam:
+            p = r.median_price
+            if prev_p is not None and k is not None and prev_p > p:
+                p = math.floor((prev_p + k * (r.price_bn - prev_bn)) * 1000 + 0.5 + 1e-6) / 1000
+            want[r.detail_slug] = p
+            prev_p, prev_bn = p, r.price_bn
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[s], want[s], rel_tol=1e-9, abs_tol=1e-9) for s in want)
+    assert any(got[s] != r.median_price for fam in families.values() for r in fam for s in [r.detail_slug])
+
+
+def test_nested_quotes_equal_flat_quotes(spark, sf001):
+    from pricebook.config import CHANNELS
+    flat = {}
+    for r in runs.quote_matrix(spark, sf001).collect():
+        flat.setdefault(r.request_id, {})[r.intent] = (r.excellent, r.good, r.fair, r.bad, r.condition)
+    nested = runs.quotes_nested(spark, sf001).collect()
+    assert len(nested) == len(flat)
+    for rec in nested:
+        assert [q.intent for q in rec.quotes] == list(CHANNELS)
+        for q in rec.quotes:
+            assert flat[rec.request_id][q.intent] == (q.excellent, q.good, q.fair, q.bad, rec.condition)
