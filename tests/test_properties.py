@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import statistics
 
@@ -103,3 +104,49 @@ def test_nested_quotes_equal_flat_quotes(spark, sf001):
         assert [q.intent for q in rec.quotes] == list(CHANNELS)
         for q in rec.quotes:
             assert flat[rec.request_id][q.intent] == (q.excellent, q.good, q.fair, q.bad, rec.condition)
+
+
+def test_audit_residuals_report_their_own_loss(spark, sf001):
+    rows = runs.audit_residuals(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.price > 0 and abs(r.loss) > 0.05
+        assert math.isclose(r.loss, (r.prediction - r.price) / r.price, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_reconciled_families_share_date_and_keep_prior_price(spark, sf001):
+    from pricebook.operators.catalog import book_lookup
+    t = Tables(spark, sf001)
+    out = runs.reconcile_wholesale(spark, sf001)
+    assert out.count() == t.book.filter(F.col("control").isin("自动", "手动")).count()
+    rows = out.collect()
+    assert all(r.step3_price == r.median_price or (r.step3_price is None and r.median_price is None) for r in rows)
+    prior = {(r.detail_slug, r.control): r.median_price for r in book_lookup(t.book, ["control"]).collect()}
+    assert all(r.prior_price == prior.get((r.detail_slug, r.control)) for r in rows)
+    stamped = [r for r in rows if r.update_time == dt.date(2019, 7, 1)]
+    assert stamped, "some family should be re-priced from accepted wholesale evidence"
+
+
+def test_fit_diagnostics_fitted_values_follow_the_fits(spark, sf001):
+    from pricebook.operators import book as B
+    t = Tables(spark, sf001)
+    diag = runs.fit_diagnostics(spark, sf001)
+    kinds = {r.fit for r in diag.select("fit").distinct().collect()}
+    assert kinds == {"trim", "lag", "mileage", "region"}
+    slopes = {str(r.used_years): r.k for r in B.slopes_from(runs._clean(t)).collect()}
+    for r in diag.filter(F.col("fit") == "trim").collect():
+        assert math.isclose(r.fitted, slopes[r.segment] * r.x, rel_tol=1e-9, abs_tol=1e-12)
+    for r in diag.filter(F.col("fit") == "lag").collect():
+        assert (r.x >= 0) == (r.observed >= 0)
+
+
+def test_experiments_cover_rounds_histograms_and_importances(spark, sf001):
+    rows = runs.compare_experiments(spark, sf001).collect()
+    by = {}
+    for r in rows:
+        by.setdefault((r.experiment, r.kind.split(":")[0]), []).append(r)
+    for exp in ("basic_price", "anchored_ratio"):
+        rounds = sorted(r.key for r in by[(exp, "round")])
+        assert rounds == [float(i) for i in range(1, len(rounds) + 1)]
+        assert all(0 <= r.key < 40 for r in by[(exp, "histogram")])
+        assert math.isclose(sum(r.value for r in by[(exp, "importance")]), 1.0, rel_tol=1e-6)
