@@ -1,6 +1,8 @@
 """Run one job over a folder of input tables and write its result.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m pricebook JOB DATA_DIR OUT [--format parquet]
+    python -m pricebook JOB DATA_DIR OUT [--format parquet]
+    spark-submit --py-files pricebook.zip --conf spark.checkpoint.dir=<shared folder> \
+        pricebook/__main__.py JOB DATA_DIR OUT
 
 ``python -m pricebook --list`` prints the available jobs.
 """
