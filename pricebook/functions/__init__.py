@@ -7,8 +7,6 @@ Python per row.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +49,6 @@ def is_number(x) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def nan_to_null(x) -> Column:
-    c = _c(x)
-    return F.when(~F.isnan(c), c)
-
-
 def used_years(online_year, cfg: PricingConfig) -> Column:
     """Age of a model year at the as-of date, never negative."""
     return F.greatest(F.lit(cfg.year) - _c(online_year), F.lit(0)).cast("int")
@@ -213,7 +206,3 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     fixed by the order columns; the remaining ties must be exact copies.
     """
     return lowest_row(df, keys, order)
-
-
-def sum_cols(cols) -> Column:
-    return reduce(lambda a, b: a + b, cols)

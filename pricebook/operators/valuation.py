@@ -32,9 +32,6 @@ from pricebook.functions import (
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
-REQUEST_FIELDS = ["mile", "reg_month", "deal_month", "reg_year", "deal_year"]
-
-
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Typed request fields (trimmed text parsed as numbers), null when malformed."""
     def txt(c):

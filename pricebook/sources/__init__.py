@@ -75,14 +75,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read UTF-8 CSV with a header.  NaN in double columns becomes null.
 

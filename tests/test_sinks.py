@@ -47,3 +47,24 @@ def test_replace_where_keeps_null_predicate_rows_and_writes_a_new_version(spark,
                         str(tmp_path / "v2"))
     assert sorted(r.id for r in out.collect()) == [1, 2, 4]
     assert spark.read.parquet(src).count() == 3
+
+
+def test_csv_round_trip_keeps_chinese_text_nulls_and_types(spark, tiny, tmp_path):
+    from pricebook.sources import read_csv_table, write_csv_table
+    from pricebook.sources.schemas import BOOK
+    book = Tables(spark, tiny).book
+    path = str(tmp_path / "book_csv")
+    write_csv_table(book, path)
+    back = read_csv_table(spark, path, BOOK)
+    assert back.schema == BOOK
+    assert back.exceptAll(book).count() == 0 and book.exceptAll(back).count() == 0
+    assert back.filter(F.col("control") == "自动").count() > 0
+    assert back.filter(F.col("detail_model_slug").isNull()).count() == book.filter(F.col("detail_model_slug").isNull()).count()
+
+
+def test_csv_read_turns_nan_into_null(spark, tmp_path):
+    from pricebook.sources import read_csv_table
+    path = tmp_path / "nan.csv"
+    path.write_text("id,price\n1,NaN\n2,3.5\n", encoding="utf-8")
+    rows = read_csv_table(spark, str(path), "id long, price double").orderBy("id").collect()
+    assert rows[0].price is None and rows[1].price == 3.5
