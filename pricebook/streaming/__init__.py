@@ -7,14 +7,14 @@ replayed after a failure replaces its own output instead of adding to it;
 together with the checkpointed source offsets this gives exactly-once
 results across stops and restarts.
 
-Deduplication of repeated rows:
-
-* requests carry no bound on lateness, so a batch keeps only the request ids
-  not already written by earlier batches (an anti-join against the output,
-  which scales as a shuffle join, never a driver-side set);
-* listings and predictions promise a bound (60 and 20 days), so they use
-  Spark's watermarked ``dropDuplicates``, whose state is evicted once the
-  watermark passes.
+Deduplication of repeated rows uses Spark's stateful ``dropDuplicates``,
+whose keys live in the partitioned, checkpointed state store (set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider when
+the key set outgrows memory):
+
+* requests carry no bound on lateness, so every request id is kept in state;
+* listings and predictions promise a bound (60 and 20 days), so their state
+  is evicted once the watermark passes.
 """
 
 from __future__ import annotations
@@ -39,15 +39,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
 
 
-def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    try:
-        return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e) and "UNABLE_TO_INFER" not in str(e):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _source(spark: SparkSession, schema, source: str, files_per_batch: int, glob: str | None) -> DataFrame:
     """A file stream over a landing folder; ``glob`` picks the file names to read."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -72,16 +63,12 @@ def stream_value_requests(spark: SparkSession, source: str, book: DataFrame, cit
     Returns the quotes written so far.  Rejected requests with their reason
     are in ``out/rejected``.
     """
-    stream = _source(spark, REQUESTS, source, files_per_batch, glob)
+    stream = _source(spark, REQUESTS, source, files_per_batch, glob).dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        seen = _earlier(s, f"{out}/seen", "request_id long, batch_id long", batch_id).select("request_id")
-        fresh = V.distinct_requests(batch).join(seen, "request_id", "left_anti")
-        quotes, rejected = V.value_requests(fresh, book, city_factors, cfg)
+        quotes, rejected = V.value_requests(batch, book, city_factors, cfg)
         _write_batch(quotes, f"{out}/quotes", batch_id)
         _write_batch(rejected, f"{out}/rejected", batch_id)
-        _write_batch(fresh.select("request_id"), f"{out}/seen", batch_id)
 
     _run(stream, handle, checkpoint)
     return spark.read.parquet(f"{out}/quotes").drop("batch_id")
