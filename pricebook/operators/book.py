@@ -21,7 +21,7 @@ from pricebook.config import DEFAULT_CONFIG, RETAIL, WHOLESALE, PricingConfig
 from pricebook.functions import lag_k, lowest_row, round2, round3, used_years
 from pricebook.functions import with_wholesale_to_retail
 from pricebook.operators.catalog import FAMILY, attach_public_key, book_lookup, base_trims
-from pricebook.operators.fit import capped_medians, fit_trim_slopes, same_year, trim_deltas, trim_median
+from pricebook.operators.fit import capped_medians, fit_trim_slopes, same_year_medians, trim_deltas
 from pricebook.sources.schemas import BOOK_COLUMNS, BUILT_BOOK_COLUMNS
 
 
@@ -47,9 +47,10 @@ def propagate_prices(catalog: DataFrame, anchors: DataFrame, slopes: DataFrame,
                          "control", "used_years", price.alias("median_price"), "update_time")
 
 
-def slopes_from(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG, seg: list[str] | tuple = ()) -> DataFrame:
+def slopes_from(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG, seg: list[str] | tuple = (),
+                medians: DataFrame | None = None) -> DataFrame:
     """Trim slopes fitted on cleaned listings, per segment when ``seg`` is given."""
-    return fit_trim_slopes(trim_deltas(clean, cfg, seg), seg)
+    return fit_trim_slopes(trim_deltas(clean, cfg, seg, medians), seg)
 
 
 def anchors_from_book(book: DataFrame) -> DataFrame:
@@ -59,15 +60,14 @@ def anchors_from_book(book: DataFrame) -> DataFrame:
                        F.col("median_price").alias("anchor_price"), "update_time")
 
 
-def observed_medians(clean: DataFrame) -> DataFrame:
-    """Exact same-year median price per trim."""
-    return trim_median(same_year(clean)).select("detail_slug", "median_price")
-
-
 def build_book(clean: DataFrame, catalog: DataFrame, slopes: DataFrame,
-               cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Observed book: each family anchored on its cheapest trim with evidence."""
-    med = observed_medians(clean)
+               cfg: PricingConfig = DEFAULT_CONFIG, medians: DataFrame | None = None) -> DataFrame:
+    """Observed book: each family anchored on its cheapest trim with evidence.
+
+    ``medians`` may pass the ``same_year_medians`` table, so that the slopes
+    and the anchors read one small written table instead of the listings twice.
+    """
+    med = (medians if medians is not None else same_year_medians(clean)).select("detail_slug", "median_price")
     cand = catalog.filter(F.col("price_bn").isNotNull()).join(med, "detail_slug") \
         .select(*FAMILY, "price_bn", "detail_slug", "median_price")
     anchors = lowest_row(cand, FAMILY, ["price_bn", "detail_slug"]).select(

@@ -71,16 +71,23 @@ def capped_medians(clean: DataFrame, seg: list[str] | tuple = ()) -> DataFrame:
             .withColumn("capped", F.least("median_same_year", "median_all")))
 
 
-def trim_deltas(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG, seg: list[str] | tuple = ()) -> DataFrame:
+def same_year_medians(clean: DataFrame, seg: list[str] | tuple = ()) -> DataFrame:
+    """Exact same-year median per trim with a list price (one row per trim and segment)."""
+    return trim_median(same_year(clean).filter(F.col("price_bn").isNotNull()), list(seg))
+
+
+def trim_deltas(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG, seg: list[str] | tuple = (),
+                medians: DataFrame | None = None) -> DataFrame:
     """Gaps of each trim to the cheapest-listed trim of its model and age.
 
     Works on one row per trim (the same-year median): the window runs over
     that catalog-sized table, one small partition per model and age, so the
     listings are aggregated once and never windowed.  ``seg`` adds segment
-    keys (such as the gearbox) to every group.
+    keys (such as the gearbox) to every group.  ``medians`` may pass the
+    ``same_year_medians`` table when it is already computed.
     """
-    med = (trim_median(same_year(clean).filter(F.col("price_bn").isNotNull()), list(seg))
-           .withColumn("used_years", used_years("online_year", cfg)))
+    med = (medians if medians is not None else same_year_medians(clean, seg)) \
+        .withColumn("used_years", used_years("online_year", cfg))
     w = Window.partitionBy(*seg, "model_slug", "used_years").orderBy("price_bn", "detail_slug")
     ranked = med.select(*seg, "model_slug", "used_years", "detail_slug", "price_bn", "median_price",
                         F.row_number().over(w).alias("_rn"),

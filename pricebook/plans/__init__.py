@@ -63,13 +63,14 @@ def full_build(listings: DataFrame, catalog: DataFrame, geo: DataFrame, trims: D
     cleaned = CL.clean_listings(listings, geo, cfg)
     cleaned.write.mode("overwrite").parquet(f"{out}/clean_listings")
     clean = spark.read.schema(cleaned.schema).parquet(f"{out}/clean_listings")
-    deltas = FT.trim_deltas(clean, cfg)
+    medians = materialize(FT.same_year_medians(clean), "trim_medians")
+    deltas = FT.trim_deltas(clean, cfg, medians=medians)
     deltas.write.mode("overwrite").parquet(f"{out}/trim_deltas")
     deltas = spark.read.parquet(f"{out}/trim_deltas")
     slopes = FT.fit_trim_slopes(deltas)
     slopes.write.mode("overwrite").parquet(f"{out}/trim_slopes")
     slopes = spark.read.parquet(f"{out}/trim_slopes")
-    book = B.build_book(clean, catalog, slopes, cfg)
+    book = B.build_book(clean, catalog, slopes, cfg, medians)
     keyed = C.attach_public_key(book, trims, require_match=True).select(*KEYED_COLUMNS)
     keyed.write.mode("overwrite").parquet(f"{out}/staged_book")
     staged = spark.read.parquet(f"{out}/staged_book")
@@ -104,8 +105,9 @@ def value_from_listings(listings: DataFrame, catalog: DataFrame, geo: DataFrame,
                         requests: DataFrame, out: str, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """From raw listings to quotes: book and region factors from one cleaned table."""
     clean = materialize(CL.clean_listings(listings, geo, cfg), "clean_listings")
-    slopes = B.slopes_from(clean, cfg)
-    book = C.attach_public_key(B.build_book(clean, catalog, slopes, cfg), trims, require_match=True)
+    medians = materialize(FT.same_year_medians(clean), "trim_medians")
+    slopes = B.slopes_from(clean, cfg, medians=medians)
+    book = C.attach_public_key(B.build_book(clean, catalog, slopes, cfg, medians), trims, require_match=True)
     book.write.mode("overwrite").parquet(f"{out}/book")
     factors = region_factors(clean, geo, cfg)
     factors.write.mode("overwrite").parquet(f"{out}/city_factors")

@@ -177,8 +177,9 @@ def propagate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_book(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    clean = _clean(t, reuse=True)
-    return B.build_book(clean, t.catalog, B.slopes_from(clean, CFG), CFG)
+    clean = _clean(t)
+    medians = materialize(FT.same_year_medians(clean), "trim_medians")
+    return B.build_book(clean, t.catalog, B.slopes_from(clean, CFG, medians=medians), CFG, medians)
 
 
 def appraisal_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
