@@ -68,3 +68,21 @@ def test_csv_read_turns_nan_into_null(spark, tmp_path):
     path.write_text("id,price\n1,NaN\n2,3.5\n", encoding="utf-8")
     rows = read_csv_table(spark, str(path), "id long, price double").orderBy("id").collect()
     assert rows[0].price is None and rows[1].price == 3.5
+
+
+def test_full_build_publishes_nothing_when_a_stage_fails(spark, tiny, tmp_path):
+    import os
+
+    import pytest
+
+    from pricebook.plans import full_build
+    t = Tables(spark, tiny)
+    broken = t.catalog.drop("price_bn")  # a catalog without list prices cannot be priced
+    out = str(tmp_path / "build")
+    with pytest.raises(Exception):
+        full_build(t.listings, broken, t.geo, t.trims, t.book, out)
+    assert not os.path.exists(os.path.join(out, "book"))
+    good = full_build(t.listings, t.catalog, t.geo, t.trims, t.book, str(tmp_path / "ok"))
+    assert good.count() > 0
+    for side in ("clean_listings", "trim_deltas", "trim_slopes", "appraisal_worklist", "book/current", "book/history"):
+        assert os.path.exists(os.path.join(str(tmp_path / "ok"), side))
