@@ -19,6 +19,7 @@ stays the same.
 from __future__ import annotations
 
 import hashlib
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.llm.bitmap import in_bitmap, name_bitmap
-from pricebook.llm.text_slices import TextSlice, Words, find_words, map_slices, name_pair, name_words, scramble
+from pricebook.llm.text_slices import TextSlice, Words, cut, find_words, map_slices, name_pair, name_words, scramble
+from pricebook.sources import materialize
 
 #: Pairing rounds; runs are named before the rounds in RUN_ROUNDS.
 ROUNDS = 6
@@ -156,7 +158,8 @@ def repeated_windows(docs: DataFrame, width: int = 35) -> DataFrame:
 
 def _strip_rows(part: TextSlice, width: int, keep_text: bool) -> pa.RecordBatch:
     kept, n_words, n_removed = [], [], []
-    for text, starts in zip(part.texts(), part.rows.column("windows").to_pylist()):
+    windows = part.rows.column("windows").to_pylist() if "windows" in part.rows.schema.names else repeat(None)
+    for text, starts in zip(part.texts(), windows):
         words = text.split()
         n_words.append(len(words))
         if starts:
@@ -184,12 +187,22 @@ def remove_repeats(docs: DataFrame, width: int = 35, keep_text: bool = True) ->
     compared as they are.  A null or empty text has no words; a text shorter
     than ``width`` words loses none; of exact copies, all lose all windows.
     """
-    windows = repeated_windows(docs, width)
+    windows = materialize(repeated_windows(docs, width), "repeated_windows")
+    keys = docs.sparkSession.sparkContext.broadcast(name_bitmap(windows.select(F.col("text_key").alias("name")), BITMAP_BITS))
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("n_bytes"))
-    joined = keyed.join(windows, ["text_key", "n_bytes"], "left").select("doc_id", "text", "windows")
     fields = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * keep_text
 
-    def work(part: TextSlice) -> pa.RecordBatch:
+    def rows(part: TextSlice, listed: bool) -> pa.RecordBatch:
+        found = in_bitmap(keys.value, part.rows.column("text_key").to_numpy().view(np.uint64))
+        return part.rows.filter(pa.array(found == listed))
+
+    def strip(part: TextSlice) -> pa.RecordBatch:
         return _strip_rows(part, width, keep_text)
 
-    return map_slices(joined, work, fields)
+    def strip_whole(part: TextSlice) -> pa.RecordBatch | None:
+        return next((strip(kept) for kept in cut(rows(part, listed=False), limit=len(part.data) + 1)), None)
+
+    # Only texts that may have repeats are shuffled to meet their windows.
+    listed = map_slices(keyed, lambda part: rows(part, listed=True), keyed.schema)
+    joined = listed.join(windows, ["text_key", "n_bytes"], "left").select("doc_id", "text", "windows")
+    return map_slices(keyed, strip_whole, fields).unionByName(map_slices(joined, strip, fields))
