@@ -123,7 +123,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     total = sum(r["count"] for r in shares)
     texts = docs.select("doc_id", "text")
     chosen = spread_sample(marks.filter("good"), LEARN_FROM, "good", "doc_id").select("doc_id")
-    good = _feature_rows(texts.join(chosen, "doc_id", "left_semi"))
+    good = _feature_rows(texts.join(F.broadcast(chosen), "doc_id", "left_semi"))
     if not len(good):
         return None
     every = spread_sample(texts.withColumn("all", F.lit(1)), LEARN_FROM, "all", "doc_id")

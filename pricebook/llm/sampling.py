@@ -12,8 +12,13 @@ def remainder(doc_id: str, parts: int) -> Column:
 
 
 def spread_sample(rows: DataFrame, per_group: int, group: str, key: str) -> DataFrame:
-    """About ``per_group`` rows of every group, or all of a smaller one, chosen by a hash of ``key``."""
-    sizes = rows.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_size"))
+    """About ``per_group`` rows of every group, or all of a smaller one, chosen by a hash of ``key``.
+
+    The sizes of the larger groups are broadcast; there is at most one for
+    every ``per_group`` rows.
+    """
+    large = rows.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_size")) \
+        .filter(F.col("_size") > per_group)
     chance = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(sizes, F.col(group) == F.col("_group")).filter(chance * F.col("_size") < per_group) \
-        .drop("_group", "_size")
+    return rows.join(F.broadcast(large), F.col(group) == F.col("_group"), "left") \
+        .filter(F.col("_size").isNull() | (chance * F.col("_size") < per_group)).drop("_group", "_size")
