@@ -28,7 +28,7 @@ WITH r AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY detail_model_slug ORDER BY detail_slug) AS rn
                  FROM book WHERE detail_model_slug IS NOT NULL) WHERE rn = 1
 ), cf AS (
-  SELECT city, k, b FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY update_time DESC, id) AS rn FROM city_factors) WHERE rn = 1
+  SELECT city, k, b FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY update_time DESC, id) AS rn FROM city_factors) WHERE rn = 1 AND k IS NOT NULL AND b IS NOT NULL
 ), j AS (
   SELECT v.*, bkk.median_price, bkk.online_year, bkk.control, cf.k, cf.b,
          CAST(trunc(bkk.median_price * 10000.0::DOUBLE) AS BIGINT) AS m

@@ -57,8 +57,8 @@ def request_error(cfg: PricingConfig = DEFAULT_CONFIG):
         (dm.isNull() | ~dm.between(1, 12), "deal_month", "type"),
         (ry.isNull(), "reg_year", "type"),
         (dy.isNull(), "deal_year", "type"),
-        (dy - ry > cfg.max_age_years, "deal_year - reg_year", "value"),
-        (dy * 12 + dm < ry * 12 + rm, "deal_date", "type"),
+        (dy.cast("decimal(20,0)") - ry.cast("decimal(20,0)") > cfg.max_age_years, "deal_year - reg_year", "value"),
+        ((dy < ry) | ((dy == ry) & (dm < rm)), "deal_date", "type"),
     ]
     field = code = None
     for cond, f, c in rules:
@@ -87,11 +87,14 @@ def book_by_key(book: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def city_factor_lookup(city_factors: DataFrame) -> DataFrame:
-    """One (k, b) per city: the latest update, then the lowest id."""
+    """One (k, b) per city: the latest update, then the lowest id.
+
+    A city whose factor lacks k or b has none.
+    """
     ranked = city_factors.select("city", F.struct(
         (-F.unix_micros("update_time")).alias("t"), F.col("id"), F.col("k"), F.col("b")).alias("_s"))
     best = ranked.groupBy("city").agg(F.min("_s").alias("_s"))
-    return best.select("city", F.col("_s.k").alias("k"), F.col("_s.b").alias("b"))
+    return best.select("city", F.col("_s.k").alias("k"), F.col("_s.b").alias("b")).filter("k IS NOT NULL AND b IS NOT NULL")
 
 
 def value_expr(cfg: PricingConfig = DEFAULT_CONFIG):
@@ -115,6 +118,8 @@ def price_requests(typed: DataFrame, book: DataFrame, city_factors: DataFrame,
     (null when it can).  ``typed`` needs the parsed fields and
     ``error_field``/``error_code``.
     """
+    # Years of rejected requests may be too large to calculate with.
+    typed = typed.withColumns({c: F.when(F.col("error_field").isNull(), F.col(c)) for c in ("reg_year", "deal_year")})
     bk = book_by_key(book, ["median_price", "online_year", "control"]).select(
         "detail_model_slug", F.col("detail_slug").alias("_book_trim"), "median_price", "online_year", "control")
     cf = F.broadcast(city_factor_lookup(city_factors).withColumnRenamed("city", "_city"))
