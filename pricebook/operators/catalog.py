@@ -126,17 +126,17 @@ def upsert_by_key(target: DataFrame, changes: DataFrame, key: str = "id",
 
     A change with a known id replaces that row; an unknown id is inserted;
     a null id gets a fresh id after the largest existing one, numbered in
-    ``order``.  Only the null-id rows pass through a single-task window, and
-    those are new rows of one batch, not the table.
+    ``order``.
     """
+    from pricebook.operators.reports import global_rank
     cols = target.columns
     keyed = changes.filter(F.col(key).isNotNull())
     kept = target.join(keyed.select(key), key, "left_anti")
     new = changes.filter(F.col(key).isNull())
     top = target.select(key).unionByName(keyed.select(key)).agg(F.max(key).alias("_top"))
-    w = Window.orderBy(F.col(order).asc_nulls_last())
-    numbered = (new.crossJoin(F.broadcast(top))
-                .withColumn(key, (F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(w)).cast("long"))
+    ranked = global_rank(new.withColumn("_unnamed", F.isnull(order)), ["_unnamed", order], "_place")
+    numbered = (ranked.crossJoin(F.broadcast(top))
+                .withColumn(key, (F.coalesce(F.col("_top"), F.lit(0)) + F.col("_place")).cast("long"))
                 .select(*cols))
     return kept.select(*cols).unionByName(keyed.select(*cols)).unionByName(numbered)
 
