@@ -27,6 +27,7 @@ def main(argv=None) -> None:
     parser.add_argument("out", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--store", help="lasting folder for the tables that the job itself writes")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(jobs())))
@@ -35,7 +36,7 @@ def main(argv=None) -> None:
         parser.error("JOB, DATA_DIR and OUT are required")
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"pricebook-{args.job}").getOrCreate()
-    result = jobs()[args.job](spark, args.data_dir)
+    result = jobs()[args.job](spark, args.data_dir, **({"out": args.store} if args.store else {}))
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", True).csv(args.out)

@@ -324,3 +324,22 @@ def combine_books(*books: DataFrame) -> DataFrame:
     for b in books[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
+
+
+def keep_prior_prices(book: DataFrame, prior: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``book`` with the prior price and date where it has none.
+
+    Prior rows of priced trims that are still in the catalog but not in
+    ``book`` are carried over, whatever their gearbox.
+    """
+    priced = prior.filter(F.col("median_price").isNotNull())
+    known = priced.groupBy("detail_slug").agg(F.min_by(
+        F.struct("median_price", "update_time"), F.struct(-F.datediff("update_time", F.lit("1970-01-01")),
+                                                          "median_price")).alias("_prior"))
+    lacks = F.col("median_price").isNull()
+    filled = book.join(known, "detail_slug", "left").withColumns({
+        "update_time": F.when(lacks, F.coalesce("_prior.update_time", "update_time")).otherwise(F.col("update_time")),
+        "median_price": F.coalesce("median_price", "_prior.median_price")}).select(book.columns)
+    missing = priced.join(book.select("detail_slug"), "detail_slug", "left_anti") \
+        .join(catalog.select("detail_slug"), "detail_slug", "left_semi")
+    return filled.unionByName(missing, allowMissingColumns=True)

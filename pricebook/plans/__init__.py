@@ -39,12 +39,8 @@ def publish_snapshot(book: DataFrame, path: str, as_of: _dt.date) -> DataFrame:
     spark = book.sparkSession
     out = book.drop(*[c for c in STAGING_COLUMNS if c in book.columns]) \
         .withColumn("snapshot_date", F.lit(as_of).cast("date"))
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{path}/history")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("snapshot_date").parquet(f"{path}/history")
     current = spark.read.parquet(f"{path}/history").filter(F.col("snapshot_date") == F.lit(as_of))
     current.select(*out.columns).write.mode("overwrite").parquet(f"{path}/current")
     return spark.read.parquet(f"{path}/history").filter(F.col("snapshot_date") == F.lit(as_of)) \
@@ -160,13 +156,14 @@ def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo
 
     Step 1 re-anchors families with new retail evidence, step 2 lets a trim
     with its own capped median keep it, step 3 lets accepted wholesale
-    evidence re-price whole families.  Both gearboxes run in one plan.
+    evidence re-price whole families.  Both gearboxes run in one plan.  A trim
+    of the catalog that ends up without a price keeps its prior one.
     """
     seg = ["control"]
     clean = materialize(CL.clean_listings(listings, geo, cfg), "clean_listings")
     boxes = F.col("control").isin(list(GEARBOXES))
     evidence = clean.filter(boxes)
-    prior = prior.filter(boxes)
+    whole_prior, prior = prior, prior.filter(boxes)
     catalog_g = catalog.filter(boxes)
     slopes = materialize(B.slopes_from(evidence.filter(F.col("type") == RETAIL), cfg, seg), "refresh_slopes")
     step1 = B.refresh_book(prior, evidence, catalog_g, cfg, GEARBOXES, slopes)
@@ -177,7 +174,7 @@ def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo
     step2 = B.retain_observed_prices(step1, evidence)
     screened = B.screen_wholesale(evidence, prior, cfg, seg)
     book = B.reconcile_wholesale(step2, screened, catalog_g, slopes, prior, cfg, seg)
-    book = materialize(book, "refresh_staged")
+    book = materialize(B.keep_prior_prices(book, whole_prior, catalog), "refresh_staged")
     return publish_snapshot(book, f"{out}/book", cfg.as_of)
 
 

@@ -4,7 +4,9 @@ Each function takes a ``SparkSession`` and the folder holding the Parquet
 input tables, and returns the job's result as a lazy DataFrame with the
 production parameters (as-of date 2019-07-01, popularity class A).  Jobs
 with side outputs (cleaned listings, worklists, snapshots, quarantines) write
-them under the session's shared checkpoint folder.
+them to the folder ``out``: name the same one again to resume, replace or
+append.  Without it they use a fresh folder under the session's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pricebook.operators import reports as R
 from pricebook.operators import valuation as V
 from pricebook import plans as P
 from pricebook import streaming as S
-from pricebook.sources import Tables, materialize, scratch_path
+from pricebook.sources import Tables, materialize, scratch_path, table_path
 from pricebook.sources.schemas import BOOK_COLUMNS
 
 CFG = DEFAULT_CONFIG
@@ -53,8 +55,8 @@ def drop_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.drop_price_outliers(Tables(spark, data_dir).listings, CFG.z_max)
 
 
-def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(Tables(spark, data_dir))
+def clean_listings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return _written(_clean(Tables(spark, data_dir)), f"{_out(spark, 'clean_listings', out)}/clean_listings")
 
 
 def rescale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +102,10 @@ def trim_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.trim_deltas(_clean(Tables(spark, data_dir)), CFG)
 
 
-def fit_trim_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.slopes_from(_clean(Tables(spark, data_dir)), CFG)
+def fit_trim_slopes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = _out(spark, "fit_trim_slopes", out)
+    deltas = _written(FT.trim_deltas(_clean(Tables(spark, data_dir)), CFG), f"{out}/trim_deltas")
+    return _written(FT.fit_trim_slopes(deltas), f"{out}/trim_slopes")
 
 
 def registration_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,16 +179,17 @@ def propagate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.propagate_prices(t.catalog, B.anchors_from_book(t.book), _slopes(t), CFG)
 
 
-def build_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_book(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     clean = _clean(t)
     medians = materialize(FT.same_year_medians(clean), "trim_medians")
-    return B.build_book(clean, t.catalog, B.slopes_from(clean, CFG, medians=medians), CFG, medians)
+    book = B.build_book(clean, t.catalog, B.slopes_from(clean, CFG, medians=medians), CFG, medians)
+    return _written(book, f"{_out(spark, 'build_book', out)}/observed_book")
 
 
-def appraisal_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def appraisal_worklist(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return B.appraisal_worklist(t.catalog, t.book, CFG)
+    return _written(B.appraisal_worklist(t.catalog, t.book, CFG), f"{_out(spark, 'appraisal_worklist', out)}/appraisal_worklist")
 
 
 def merge_appraisals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,9 +279,9 @@ def prepare_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.prepare_deals(Tables(spark, data_dir).deals).select("id", "title", "year", "month", "condition")
 
 
-def backtest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_deals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return P.backtest(t.deals, t.book, t.city_factors, _out(spark, "backtest"), CFG)
+    return P.backtest(t.deals, t.book, t.city_factors, _out(spark, "backtest", out), CFG)
 
 
 def normalize_condition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,39 +382,46 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs with side outputs
 
-def _out(spark: SparkSession, name: str) -> str:
-    return scratch_path(spark, name)
+def _out(spark: SparkSession, name: str, out: str | None = None) -> str:
+    """The folder a job writes to: the caller's, or a fresh one."""
+    return out or scratch_path(spark, name)
 
 
-def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table, replacing an earlier one, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def full_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return P.full_build(t.listings, t.catalog, t.geo, t.trims, t.book, _out(spark, "full_build"), CFG)
+    return P.full_build(t.listings, t.catalog, t.geo, t.trims, t.book, _out(spark, "full_build", out), CFG)
 
 
-def value_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return P.value_requests(t.requests, t.book, t.city_factors, _out(spark, "value_requests"), CFG)
+    return P.value_requests(t.requests, t.book, t.city_factors, _out(spark, "value_requests", out), CFG)
 
 
-def value_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_from_listings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return P.value_from_listings(t.listings, t.catalog, t.geo, t.trims, t.requests,
-                                 _out(spark, "value_from_listings"), CFG)
+                                 _out(spark, "value_from_listings", out), CFG)
 
 
-def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.publish_snapshot(Tables(spark, data_dir).book, _out(spark, "publish_snapshot"), CFG.as_of)
+def publish_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return P.publish_snapshot(Tables(spark, data_dir).book, _out(spark, "publish_snapshot", out), CFG.as_of)
 
 
-def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_listings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    out = _out(spark, "ingest_listings")
+    out = _out(spark, "ingest_listings", out)
     return P.ingest_listings(t.listings, t.geo, f"{out}/listings", f"{out}/quarantine", CFG)
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return P.daily_refresh(t.book, t.listings, t.catalog, t.geo, t.trims, _out(spark, "daily_refresh"), CFG)
+    return P.daily_refresh(t.book, t.listings, t.catalog, t.geo, t.trims, _out(spark, "daily_refresh", out), CFG)
 
 
 def reconcile_wholesale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,14 +437,14 @@ def reconcile_wholesale(spark: SparkSession, data_dir: str) -> DataFrame:
                                  slopes, prior, CFG, seg)
 
 
-def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.accuracy_report(Tables(spark, data_dir).predictions, _out(spark, "accuracy_report"), CFG.as_of, CFG)
+def accuracy_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return P.accuracy_report(Tables(spark, data_dir).predictions, _out(spark, "accuracy_report", out), CFG.as_of, CFG)
 
 
-def sync_public_trims(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_public_trims(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     trims = Tables(spark, data_dir).trims
     serving = C.earliest_export(trims)
-    return P.sync_public_trims(trims, serving, _out(spark, "sync_public_trims"), CFG)
+    return P.sync_public_trims(trims, serving, _out(spark, "sync_public_trims", out), CFG)
 
 
 # ---------------------------------------------------------------- price models
@@ -454,9 +466,9 @@ def _basic_model(spark: SparkSession, data_dir: str):
     return data, model, curve
 
 
-def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_price_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     _, model, curve = _basic_model(spark, data_dir)
-    model.write().overwrite().save(_out(spark, "price_model"))
+    model.write().overwrite().save(_out(spark, "price_model", out))
     return spark.createDataFrame(curve, "round int, train_mae double, validation_mae double")
 
 
@@ -526,21 +538,21 @@ def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def stream_value_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_value_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    out = _out(spark, "stream_value_requests")
-    return S.stream_value_requests(spark, data_dir, t.book, t.city_factors, f"{out}/data",
-                                   f"{out}/checkpoint", cfg=CFG, glob="requests.parquet")
+    out = _out(spark, "stream_value_requests", out)
+    return S.stream_value_requests(spark, table_path(data_dir, "requests"), t.book, t.city_factors, f"{out}/data",
+                                   f"{out}/checkpoint", files_per_batch=None, cfg=CFG)
 
 
-def stream_ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_listings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    out = _out(spark, "stream_ingest_listings")
-    return S.stream_ingest_listings(spark, data_dir, t.geo, f"{out}/data", f"{out}/checkpoint", cfg=CFG,
-                                    glob="listings.parquet")
+    out = _out(spark, "stream_ingest_listings", out)
+    return S.stream_ingest_listings(spark, table_path(data_dir, "listings"), t.geo, f"{out}/data",
+                                    f"{out}/checkpoint", files_per_batch=None, cfg=CFG)
 
 
-def stream_weekly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _out(spark, "stream_weekly_accuracy")
-    return S.stream_weekly_accuracy(spark, data_dir, f"{out}/data", f"{out}/checkpoint", before=CFG.as_of,
-                                    glob="predictions.parquet")
+def stream_weekly_accuracy(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = _out(spark, "stream_weekly_accuracy", out)
+    return S.stream_weekly_accuracy(spark, table_path(data_dir, "predictions"), f"{out}/data",
+                                    f"{out}/checkpoint", files_per_batch=None, before=CFG.as_of)

@@ -14,7 +14,7 @@ the key set outgrows memory):
 
 * requests carry no bound on lateness, so every request id is kept in state;
 * listings and predictions promise a bound (60 and 20 days), so their state
-  is evicted once the watermark passes.
+  is evicted a day after it.
 """
 
 from __future__ import annotations
@@ -29,41 +29,50 @@ from pricebook.sources.schemas import LISTINGS, PREDICTIONS, REQUESTS
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .partitionBy("batch_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
-
-
-def _source(spark: SparkSession, schema, source: str, files_per_batch: int, glob: str | None) -> DataFrame:
-    """A file stream over a landing folder; ``glob`` picks the file names to read."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def _source(spark: SparkSession, schema, source: str, files_per_batch: int | None) -> DataFrame:
+    """A file stream over a landing folder, a pattern, or one file.
+
+    Without ``files_per_batch``, all files that have arrived form one batch, so
+    their order does not make rows late.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    if found and len(found) == 1 and found[0].isFile():
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str):
-    """Process everything available now, then stop; a rerun resumes from the checkpoint."""
+    """Process everything available now, then stop; a rerun resumes from the checkpoint.
+
+    Rows later than the promised bound would vanish without a trace, so they
+    raise an error.
+    """
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late:
+        raise RuntimeError(f"{late} rows came later than the stream allows and were not counted; raise its bound")
     return query
 
 
 def stream_value_requests(spark: SparkSession, source: str, book: DataFrame, city_factors: DataFrame,
-                          out: str, checkpoint: str, files_per_batch: int = 1,
-                          cfg: PricingConfig = DEFAULT_CONFIG, glob: str | None = None) -> DataFrame:
+                          out: str, checkpoint: str, files_per_batch: int | None = 1,
+                          cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Quote requests as they arrive; each request id is quoted or rejected once.
 
     Returns the quotes written so far.  Rejected requests with their reason
     are in ``out/rejected``.
     """
-    stream = _source(spark, REQUESTS, source, files_per_batch, glob).dropDuplicates(["request_id"])
+    stream = _source(spark, REQUESTS, source, files_per_batch).dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         quotes, rejected = V.value_requests(batch, book, city_factors, cfg)
@@ -75,15 +84,15 @@ def stream_value_requests(spark: SparkSession, source: str, book: DataFrame, cit
 
 
 def stream_ingest_listings(spark: SparkSession, source: str, geo: DataFrame, out: str, checkpoint: str,
-                           files_per_batch: int = 1, late: str = "60 days",
-                           cfg: PricingConfig = DEFAULT_CONFIG, glob: str | None = None) -> DataFrame:
+                           files_per_batch: int | None = 1, late: str = "61 days",
+                           cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Validate crawled listings as they arrive; accepted rows to ``out/listings``, failures quarantined.
 
     Exact repeats (same id and crawl time) are dropped with watermarked state
     that keeps each key for ``late`` of crawl time.
     """
     from pricebook.plans import check_listings
-    stream = (_source(spark, LISTINGS, source, files_per_batch, glob)
+    stream = (_source(spark, LISTINGS, source, files_per_batch)
               .withColumn("price", F.when(~F.isnan("price"), F.col("price")))
               .withWatermark("create_time", late)
               .dropDuplicates(["id", "create_time"]))
@@ -121,14 +130,13 @@ def weekly_from_daily(daily: DataFrame) -> DataFrame:
 
 
 def stream_weekly_accuracy(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           files_per_batch: int = 1, late: str = "20 days", before="2019-07-01",
-                           glob: str | None = None) -> DataFrame:
+                           files_per_batch: int | None = 1, late: str = "21 days", before="2019-07-01") -> DataFrame:
     """Weekly hit rate maintained as predictions arrive; repeats counted once.
 
     Each micro-batch adds per-day partial counts; the weekly table is derived
     from those day totals, so late rows land in their own week.
     """
-    stream = (_source(spark, PREDICTIONS, source, files_per_batch, glob)
+    stream = (_source(spark, PREDICTIONS, source, files_per_batch)
               .filter(F.col("created_on") < F.lit(before).cast("timestamp"))
               .withWatermark("created_on", late)
               .dropDuplicates(["id", "created_on"]))
