@@ -27,12 +27,12 @@ CHANNELS = ("sell", "buy", "release", "private", "lowest", "cpo", "replace",
 # suggested asking price) for channels a fixed step from "buy", per
 # popularity class A, B, C.
 CHANNEL_FACTORS = {
-    "private": (0.923, 0.919, 0.93),
+    "private": (0.923, 0.95 - 0.031, 0.95 - 0.02),
     "cpo": (0.96, 0.96, 0.96),
-    "replace": (0.83, 0.81, 0.79),
-    "auction": (0.87, 0.85, 0.83),
-    "avg-buy": (0.944, 0.943, 0.947),
-    "avg-sell": (0.86, 0.85, 0.84),
+    "replace": (0.83, 0.95 - 0.14, 0.95 - 0.16),
+    "auction": (0.87, 0.95 - 0.1, 0.95 - 0.12),
+    "avg-buy": (0.944, 0.95 - 0.007, 0.95 - 0.003),
+    "avg-sell": (0.86, 0.95 - 0.1, 0.95 - 0.11),
 }
 # Offset subtracted from the margin-based dealer price for "lowest", per class.
 LOWEST_OFFSETS = (0.02, 0.025, 0.03)

@@ -14,6 +14,9 @@ stream.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,8 +123,9 @@ def price_requests(typed: DataFrame, book: DataFrame, city_factors: DataFrame,
     """
     # Years of rejected requests may be too large to calculate with.
     typed = typed.withColumns({c: F.when(F.col("error_field").isNull(), F.col(c)) for c in ("reg_year", "deal_year")})
-    bk = book_by_key(book, ["median_price", "online_year", "control"]).select(
-        "detail_model_slug", F.col("detail_slug").alias("_book_trim"), "median_price", "online_year", "control")
+    bk = book_by_key(book, ["median_price", "online_year", "control", "model_slug"]).select(
+        "detail_model_slug", F.col("detail_slug").alias("_book_trim"), "median_price", "online_year", "control",
+        "model_slug")
     cf = F.broadcast(city_factor_lookup(city_factors).withColumnRenamed("city", "_city"))
     j = (typed.join(bk, typed["model_detail_slug"] == bk["detail_model_slug"], "left")
          .drop(bk["detail_model_slug"])
@@ -205,6 +209,21 @@ def value_requests(requests: DataFrame, book: DataFrame, city_factors: DataFrame
     return quotes, rejected
 
 
+def quotes_by_popularity(priced: DataFrame, categories: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Quotes of priced requests with the channel factors of the model's popularity class.
+
+    The class is that of the model's category row with the lowest id; anything
+    but B or C counts as A.
+    """
+    classes = categories.filter("outside_model_id IS NOT NULL").groupBy(F.col("outside_model_id").alias("model_slug")) \
+        .agg(F.min(F.struct("id", "popular")).alias("_first"))
+    popular = F.when(F.col("_first.popular").isin("B", "C"), F.col("_first.popular")).otherwise("A")
+    good = priced.filter(F.col("reject").isNull()).join(classes, "model_slug", "left").withColumn("popularity", popular)
+    parts = [quote_matrix(channel_prices(good.filter(F.col("popularity") == p), replace(cfg, popularity=p)))
+             .withColumn("popularity", F.lit(p)) for p in "ABC"]
+    return reduce(DataFrame.unionByName, parts).select("request_id", "intent", "popularity", *GRADES, "condition")
+
+
 def prepare_deals(deals: DataFrame) -> DataFrame:
     """Title, registration year and month, and condition grade of each deal."""
     ym = r"^([0-9]+)\.([0-9]+)$"

@@ -97,6 +97,17 @@ def value_requests(requests: DataFrame, book: DataFrame, city_factors: DataFrame
     return requests.sparkSession.read.parquet(f"{out}/quotes")
 
 
+def quote_by_popularity(requests: DataFrame, book: DataFrame, city_factors: DataFrame, categories: DataFrame,
+                        out: str, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Quote every valid request by its model's popularity class; write quotes and rejected requests."""
+    priced = materialize(V.price_requests(V.validate_requests(requests, cfg), book, city_factors, cfg),
+                         "priced_requests")
+    _, rejected = V.value_requests(requests, book, city_factors, cfg, priced=priced)
+    V.quotes_by_popularity(priced, categories, cfg).write.mode("overwrite").parquet(f"{out}/quotes")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    return requests.sparkSession.read.parquet(f"{out}/quotes")
+
+
 def value_from_listings(listings: DataFrame, catalog: DataFrame, geo: DataFrame, trims: DataFrame,
                         requests: DataFrame, out: str, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """From raw listings to quotes: book and region factors from one cleaned table."""

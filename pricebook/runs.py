@@ -403,6 +403,12 @@ def value_requests(spark: SparkSession, data_dir: str, out: str | None = None) -
     return P.value_requests(t.requests, t.book, t.city_factors, _out(spark, "value_requests", out), CFG)
 
 
+def quote_by_popularity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return P.quote_by_popularity(t.requests, t.book, t.city_factors, t.categories,
+                                 _out(spark, "quote_by_popularity", out), CFG)
+
+
 def value_from_listings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return P.value_from_listings(t.listings, t.catalog, t.geo, t.trims, t.requests,
