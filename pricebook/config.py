@@ -82,6 +82,8 @@ class PricingConfig:
     # registration-lag premium per year, by gearbox
     lag_k_automatic: float = 0.055
     lag_k_manual: float = 0.08
+    # yearly lag premium in the prices of dealer deals
+    lag_k_deals: float = 0.028
     # mileage term of a valuation: k * mile_per_month + b
     mileage_k: float = -0.1931
     mileage_b: float = 0.0263

@@ -197,12 +197,3 @@ def lowest_row(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return (df.groupBy(*keys).agg(F.min(packed).alias("_row"))
             .select(*keys, *[F.col("_row")[c].alias(c) for c in order + rest])
             .select(*df.columns))
-
-
-def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Remove duplicate keys, keeping the first row in ``order`` (nulls first, as ``min``).
-
-    Unlike ``dropDuplicates``, which keeps an arbitrary row, the kept row is
-    fixed by the order columns; the remaining ties must be exact copies.
-    """
-    return lowest_row(df, keys, order)

@@ -67,8 +67,14 @@ def build_book(clean: DataFrame, catalog: DataFrame, slopes: DataFrame,
     ``medians`` may pass the ``same_year_medians`` table, so that the slopes
     and the anchors read one small written table instead of the listings twice.
     """
-    med = (medians if medians is not None else same_year_medians(clean)).select("detail_slug", "median_price")
-    cand = catalog.filter(F.col("price_bn").isNotNull()).join(med, "detail_slug") \
+    med = medians if medians is not None else same_year_medians(clean)
+    return price_from_medians(catalog, med, slopes, cfg)
+
+
+def price_from_medians(catalog: DataFrame, medians: DataFrame, slopes: DataFrame,
+                       cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Price the families that have a trim in ``medians``, from the cheapest such trim."""
+    cand = catalog.filter(F.col("price_bn").isNotNull()).join(medians.select("detail_slug", "median_price"), "detail_slug") \
         .select(*FAMILY, "price_bn", "detail_slug", "median_price")
     anchors = lowest_row(cand, FAMILY, ["price_bn", "detail_slug"]).select(
         *FAMILY, F.col("price_bn").alias("anchor_bn"), F.col("median_price").alias("anchor_price"),
@@ -76,6 +82,14 @@ def build_book(clean: DataFrame, catalog: DataFrame, slopes: DataFrame,
     return propagate_prices(catalog, anchors, slopes, cfg)
 
 
+def reprice_from_medians(book: DataFrame, catalog: DataFrame, medians: DataFrame, slopes: DataFrame,
+                         cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The book with new prices for the families that ``medians`` has evidence of; all else stays."""
+    new = price_from_medians(catalog, medians, slopes, cfg).select("detail_slug", F.col("median_price").alias("_new"))
+    return book.join(new, "detail_slug", "left") \
+        .withColumn("median_price", F.coalesce("_new", "median_price")).select(*book.columns)
+
+
 def appraisal_worklist(catalog: DataFrame, book: DataFrame,
                        cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cheapest unpriced trim of each family, with a blank price to fill in."""

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from pricebook.config import DEFAULT_CONFIG, PricingConfig
 from pricebook.functions import emission_standard, lowest_row
@@ -160,28 +159,63 @@ def resolve_best_match(base: DataFrame, matches: DataFrame) -> DataFrame:
                       F.col("model_id").isNotNull().alias("matched"))
 
 
-MODEL_PAYLOAD = ArrayType(StructType([
-    StructField("series_id", LongType()), StructField("series_name", StringType()),
-    StructField("is_green", StringType()), StructField("series_group_name", StringType())]))
+# Fields of landed catalog objects.  Numbers arrive as text or as numbers, so all are read as text.
+MODEL_FIELDS = {"series_name": "string", "series_group_name": "string"}
+TRIM_FIELDS = {"model_id": "bigint", "model_name": "string", "model_price": "double", "model_year": "int",
+               "min_reg_year": "int", "max_reg_year": "int", "liter": "string", "liter_type": "string",
+               "gear_type": "string", "discharge_standard": "string", "is_green": "int"}
+_PAYLOAD = ", ".join(f"{name}: string" for name in ["series_id", *MODEL_FIELDS, *TRIM_FIELDS])
 
-TRIM_PAYLOAD = ArrayType(StructType([
-    StructField("model_id", LongType()), StructField("model_name", StringType()),
-    StructField("model_price", DoubleType()), StructField("model_year", LongType()),
-    StructField("min_reg_year", LongType()), StructField("max_reg_year", LongType()),
-    StructField("liter", StringType()), StructField("liter_type", StringType()),
-    StructField("gear_type", StringType()), StructField("discharge_standard", StringType()),
-    StructField("is_green", StringType())]))
 
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Landed ``(url, body)`` rows with their ``kind``, parent id and parsed ``objects``.
 
-def flatten_catalog_payloads(payloads: DataFrame, level: str = "trim",
-                             parent_pattern: str = r"(\d+)(?:\D*)$") -> DataFrame:
-    """Flatten landed ``(url, body)`` JSON arrays into model or trim rows.
+    ``.../series_brand<B>.json`` lists the models of a brand and
+    ``.../model_series<S>.json`` the trims of a model.  ``objects`` is null
+    when the body is missing, cut off or no JSON array.
+    """
+    name = r"(series_brand|model_series)([0-9]+)\.json"
+    kind = F.regexp_extract("url", name, 1)
+    return payloads.select(
+        "url", F.when(kind == "series_brand", "model").when(kind == "model_series", "trim").alias("kind"),
+        F.regexp_extract("url", name, 2).try_cast("bigint").alias("parent_id"),
+        F.from_json("body", f"array<struct<{_PAYLOAD}>>").alias("objects"))
+
+
+def flatten_catalog_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per landed model or trim object, told apart by ``kind``; repeats are kept.
+
+    A model row has its own ``series_id`` and the brand of its URL, a trim
+    row the ``series_id`` of its URL.  Unreadable bodies give no rows.
+    """
+    rows = parse_payloads(payloads).filter("kind IS NOT NULL").select("url", "kind", "parent_id", F.inline("objects"))
+    is_model = F.col("kind") == "model"
+    fields = (MODEL_FIELDS | TRIM_FIELDS).items()
+    return rows.select(
+        "url", "kind", F.when(is_model, F.col("parent_id")).alias("brand_id"),
+        F.when(is_model, F.col("series_id").try_cast("bigint")).otherwise(F.col("parent_id")).alias("series_id"),
+        *[F.col(name).try_cast(kind).alias(name) for name, kind in fields])
+
+
+def unreadable_payloads(payloads: DataFrame) -> DataFrame:
+    """URLs to fetch again: no landed copy of theirs can be read."""
+    landed = parse_payloads(payloads).groupBy("url").agg(F.count("objects").alias("_readable"))
+    return landed.filter("_readable = 0").select("url")
+
+
+def build_outside_catalog(flat: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every landed trim with its model, model group and brand; nulls where those are unknown.
 
-    The parent id is the last number in the URL.  Empty or unparsable arrays
-    give no rows.  Parsing and flattening run as SQL expressions
-    (``from_json`` and ``inline``) per row, so payloads are never collected.
+    A model listed more than once counts under its lowest brand, then name,
+    then group.
     """
-    schema = MODEL_PAYLOAD if level == "model" else TRIM_PAYLOAD
-    parent = F.regexp_extract("url", parent_pattern, 1).try_cast("long")
-    parsed = payloads.select(parent.alias("parent_id"), "url", F.from_json("body", schema).alias("_a"))
-    return parsed.select("parent_id", "url", F.explode("_a").alias("_o")).select("parent_id", "url", "_o.*")
+    order = ["brand_id", "series_name", "series_group_name"]
+    ranked = F.struct(*[part for c in order for part in (F.isnull(c).alias(f"no_{c}"), F.col(c))])
+    models = (flat.filter((F.col("kind") == "model") & F.col("series_id").isNotNull())
+              .groupBy("series_id").agg(F.min(ranked).alias("_m")).select("series_id", *[f"_m.{c}" for c in order]))
+    brands = _first_by_id(categories.filter("outside_brand_id IS NOT NULL").select("outside_brand_id", "id", "name"),
+                          "outside_brand_id").select(F.col("outside_brand_id").alias("brand_id"),
+                                                     F.col("name").alias("brand_name"))
+    trims = flat.filter(F.col("kind") == "trim").select(*TRIM_FIELDS, "series_id")
+    return (trims.join(models.join(brands, "brand_id", "left"), "series_id", "left")
+            .select(*TRIM_FIELDS, "series_id", "series_name", "series_group_name", "brand_id", "brand_name"))

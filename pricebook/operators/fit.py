@@ -136,12 +136,9 @@ def fit_registration_slope(deltas: DataFrame) -> DataFrame:
     """Through-origin slope of rate on registration lag, overall and per gearbox."""
     k = F.try_divide(F.sum(F.col("warehouse_year") * F.col("rate")),
                      F.sum(F.col("warehouse_year") * F.col("warehouse_year")))
-    overall = deltas.agg(k.alias("k"), F.count(F.lit(1)).alias("n")) \
-        .select(F.lit("all").alias("segment"), "k", "n")
-    per = (deltas.filter(F.col("control").isNotNull()).groupBy("control")
-           .agg(k.alias("k"), F.count(F.lit(1)).alias("n"))
-           .select(F.col("control").alias("segment"), "k", "n"))
-    return overall.unionByName(per)
+    fits = deltas.rollup("control").agg(k.alias("k"), F.count(F.lit(1)).alias("n"), F.grouping("control").alias("_all"))
+    return fits.filter("_all = 1 OR control IS NOT NULL").select(
+        F.when(F.col("_all") == 1, "all").otherwise(F.col("control")).alias("segment"), "k", "n")
 
 
 def _line(x: str, y: str):
@@ -157,13 +154,9 @@ def region_points(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> Data
     The base trim is the family's cheapest observed trim; only rows priced
     under the cap are kept.
     """
-    sy = same_year(clean)
-    trims = (sy.filter(F.col("price_bn").isNotNull())
-             .groupBy("detail_slug").agg(*[F.max(c).alias(c) for c in FAMILY + ["price_bn"]]))
-    base = lowest_row(trims, FAMILY, ["price_bn", "detail_slug"]).select("detail_slug")
-    rows = sy.join(base, "detail_slug", "left_semi")
-    med = rows.groupBy("detail_slug").agg(F.median("price").alias("_m"))
-    return (rows.join(med, "detail_slug").filter(F.col("price") < cfg.region_price_cap)
+    base = lowest_row(same_year_medians(clean), FAMILY, ["price_bn", "detail_slug"])
+    return (same_year(clean).filter(F.col("price") < cfg.region_price_cap)
+            .join(base.select("detail_slug", F.col("median_price").alias("_m")), "detail_slug")
             .withColumn("_y", F.col("price") - F.col("_m")))
 
 

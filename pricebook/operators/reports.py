@@ -8,25 +8,28 @@ seeded hash, so they are reproducible and independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook.config import DEFAULT_CONFIG, PRICE_BANDS, PricingConfig
 from pricebook.functions import lowest_row, price_band, round3, tolerance, used_years
-from pricebook.operators.catalog import base_trims, book_lookup, current_export
+from pricebook.operators.catalog import FAMILY, base_trims, book_lookup, current_export
 from pricebook.operators.fit import same_year
 
 # ------------------------------------------------------------------ accuracy
 
 
+def is_hit(price: str = "price", predicted: str = "buy_price") -> Column:
+    """Whether a prediction lies within the price-tiered tolerance; false without one."""
+    t = tolerance(F.col(price))
+    return F.coalesce(F.col(predicted).between(F.col(price) - t, F.col(price) + t), F.lit(False))
+
+
 def score_accuracy(predictions: DataFrame) -> DataFrame:
     """Hit within the price-tiered tolerance, and price band, per prediction."""
-    p = predictions.dropDuplicates(["id"])
-    t = tolerance(F.col("price"))
-    hit = F.col("buy_price").isNotNull() & (F.col("buy_price") >= F.col("price") - t) \
-        & (F.col("buy_price") <= F.col("price") + t)
-    return p.select("id", "created_on", "price", "buy_price", t.alias("tolerance"),
-                    F.coalesce(hit, F.lit(False)).alias("hit"), price_band(F.col("price")).alias("band"))
+    return predictions.dropDuplicates(["id"]).select(
+        "id", "created_on", "price", "buy_price", tolerance(F.col("price")).alias("tolerance"),
+        is_hit().alias("hit"), price_band(F.col("price")).alias("band"))
 
 
 def _binned(scored: DataFrame, before) -> DataFrame:
@@ -110,49 +113,82 @@ def retention_curves(book: DataFrame) -> DataFrame:
                        F.try_divide(F.col("median_price"), F.col("price_bn")).alias("hedge"))
 
 
+def brand_areas(categories: DataFrame) -> DataFrame:
+    """The origin of each outside brand, from its category row with the lowest id."""
+    brands = categories.filter(F.col("outside_brand_id").isNotNull()) \
+        .select(F.col("outside_brand_id").alias("brand_slug"), "id", "brand_area")
+    return lowest_row(brands, ["brand_slug"], ["id"]).select("brand_slug", "brand_area")
+
+
+def retention_table(book: DataFrame, brands: DataFrame) -> DataFrame:
+    """Median retention ``_h`` per age and brand origin: one row for each pair."""
+    curves = retention_curves(book).filter(F.col("hedge").isNotNull()) \
+        .join(book_lookup(book).select("detail_slug", "brand_slug"), "detail_slug")
+    return (curves.join(brands, "brand_slug").filter(F.col("brand_area").isNotNull())
+            .groupBy("used_years", "brand_area").agg(F.median("hedge").alias("_h")))
+
+
 def price_from_retention(catalog: DataFrame, book: DataFrame, categories: DataFrame,
                          cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Price trims from a retention table looked up by age and brand origin."""
-    brands = lowest_row(categories.filter(F.col("outside_brand_id").isNotNull())
-                        .select(F.col("outside_brand_id").alias("brand_slug"), "id", "brand_area"),
-                        ["brand_slug"], ["id"]).select("brand_slug", "brand_area")
-    curves = retention_curves(book).filter(F.col("hedge").isNotNull()) \
-        .join(book_lookup(book).select("detail_slug", "brand_slug"), "detail_slug")
-    table = (curves.join(brands, "brand_slug").filter(F.col("brand_area").isNotNull())
-             .groupBy("used_years", "brand_area").agg(F.median("hedge").alias("_h")))
+    brands = brand_areas(categories)
     trims = (catalog.filter(F.col("price_bn").isNotNull()).join(brands, "brand_slug")
              .filter(F.col("brand_area").isNotNull())
              .withColumn("used_years", used_years("online_year", cfg)))
-    out = trims.join(F.broadcast(table), ["used_years", "brand_area"], "left")
+    out = trims.join(F.broadcast(retention_table(book, brands)), ["used_years", "brand_area"], "left")
     h3 = round3(F.col("_h"))
     return out.select("detail_slug", "used_years", "brand_area", h3.alias("hedge"),
                       round3(F.col("price_bn") * h3).alias("price"))
 
 
+def price_unbooked_trims(catalog: DataFrame, book: DataFrame, categories: DataFrame, appraisals: DataFrame,
+                         cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Price catalog trims that have no book price from a retention rate.
+
+    The rate is that of the family's latest appraisal where there is one,
+    else the median of the trim's age and brand origin; ``source`` says
+    which.  Trims with neither stay, without a price.
+    """
+    booked = book.filter(F.col("median_price").isNotNull()).select("detail_slug")
+    trims = (catalog.filter(F.col("price_bn").isNotNull()).join(booked, "detail_slug", "left_anti")
+             .withColumn("used_years", used_years("online_year", cfg)))
+    latest = F.max(F.struct("appraised_at", "median_price", -F.col("detail_slug"),
+                            (F.col("median_price") / F.col("price_bn")).alias("rate")))
+    by_hand = appraisals.filter("median_price IS NOT NULL AND price_bn > 0").groupBy(*FAMILY) \
+        .agg(latest.alias("_a")).select(*FAMILY, F.col("_a.rate").alias("_k"))
+    brands = brand_areas(categories)
+    rates = (trims.join(by_hand, FAMILY, "left").join(brands, "brand_slug", "left")
+             .join(F.broadcast(retention_table(book, brands)), ["used_years", "brand_area"], "left"))
+    source = F.when(F.col("_k").isNotNull(), "appraisal").when(F.col("_h").isNotNull(), "retention")
+    rate = round3(F.coalesce("_k", "_h"))
+    return rates.select("detail_slug", "used_years", source.alias("source"), rate.alias("rate"),
+                        round3(F.col("price_bn") * rate).alias("price"))
+
+
 def coverage_report(listings: DataFrame, book: DataFrame) -> DataFrame:
     """Listings, ids, brands, models and trims seen, against the book's totals.
 
-    Distinct ids need one shuffle of ids; brands, models and trims are
-    counted from the distinct (brand, model, trim) tuples, a catalog-sized
-    table, instead of expanding every listing once per distinct count.
+    Distinct ids need one shuffle of ids; everything else is counted from one
+    row per (brand, model, trim), a catalog-sized table, instead of expanding
+    every listing once per distinct count.
     """
-    rows = listings.agg(F.count(F.lit(1)).alias("n_rows"))
     ids = listings.filter(F.col("id").isNotNull()).select("id").distinct() \
         .agg(F.count(F.lit(1)).alias("n_ids"))
-    tuples = listings.select("brand_slug", "model_slug", "detail_slug").distinct()
-    seen = tuples.agg(F.count_distinct("brand_slug").alias("n_brands"),
-                      F.count_distinct("model_slug").alias("n_models"),
-                      F.count_distinct("detail_slug").alias("n_trims"))
+    booked = book.select("detail_slug", F.lit(True).alias("_booked")).distinct()
+    seen = (listings.groupBy("brand_slug", "model_slug", "detail_slug").agg(F.count(F.lit(1)).alias("_n"))
+            .join(booked, "detail_slug", "left")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"),
+                 F.count_distinct("brand_slug").alias("n_brands"),
+                 F.count_distinct("model_slug").alias("n_models"),
+                 F.count_distinct("detail_slug").alias("n_trims"),
+                 F.count_distinct(F.when(F.col("_booked"), F.col("detail_slug"))).alias("covered_trims")))
     bk = book.agg(F.count(F.lit(1)).alias("book_rows"),
                   F.count_distinct("brand_slug").alias("book_brands"),
                   F.count_distinct("model_slug").alias("book_models"),
                   F.count_distinct("detail_slug").alias("book_trims"))
-    covered = (tuples.filter(F.col("detail_slug").isNotNull()).select("detail_slug").distinct()
-               .join(book.select("detail_slug").distinct(), "detail_slug")
-               .agg(F.count(F.lit(1)).alias("covered_trims")))
-    out = rows.crossJoin(ids).crossJoin(seen).crossJoin(bk).crossJoin(covered)
-    return out.select("n_rows", "n_ids", "n_brands", "n_models", "n_trims", "book_rows", "book_brands",
-                      "book_models", "book_trims", "covered_trims")
+    return seen.crossJoin(ids).crossJoin(bk).select(
+        "n_rows", "n_ids", "n_brands", "n_models", "n_trims", "book_rows", "book_brands", "book_models",
+        "book_trims", "covered_trims")
 
 
 def trim_price_profile(listings: DataFrame, trims: DataFrame) -> DataFrame:
@@ -336,7 +372,7 @@ def fit_diagnostics(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAU
                           F.col("mile_per_month").alias("x"), F.col("rate").alias("observed"),
                           (F.col("k") * F.col("mile_per_month") + F.col("b")).alias("fitted"))
     rp = F.broadcast(FT.fit_region_params(clean, geo, cfg).select("province", "k", "b").dropDuplicates(["province"]))
-    rpts = FT.region_points(clean)
+    rpts = FT.region_points(clean, cfg)
     region = rpts.join(rp, "province").select(
         F.lit("region").alias("fit"), F.col("province").alias("segment"), F.col("price").alias("x"),
         F.col("_y").alias("observed"), (F.col("k") * F.col("price") + F.col("b")).alias("fitted"))

@@ -20,17 +20,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.config import AUTOMATIC, DEFAULT_CONFIG, GRADES, PricingConfig
+from pricebook.config import AUTOMATIC, DEFAULT_CONFIG, GRADES, RETAIL, PricingConfig
 from pricebook.functions import (
     channel_factors,
     condition_grade,
     default_grade,
     good_row_coefficient,
     grade_multiplier,
+    is_number,
     lowest_row,
     margin,
+    price_band,
     round2,
+    used_years,
+    with_wholesale_to_retail,
 )
+from pricebook.operators.catalog import book_lookup
+from pricebook.operators.clean import dedupe_listings
+from pricebook.operators.reports import is_hit
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -224,6 +231,32 @@ def quotes_by_popularity(priced: DataFrame, categories: DataFrame, cfg: PricingC
     return reduce(DataFrame.unionByName, parts).select("request_id", "intent", "popularity", *GRADES, "condition")
 
 
+def predict_listings(listings: DataFrame, book: DataFrame, city_factors: DataFrame,
+                     cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The value of every retail listing beside its asking price, in yuan.
+
+    Each listing is valued like a request for its trim at the as-of date.
+    ``buy_price`` is null where it can't be valued; no listing is left out.
+    """
+    cars = dedupe_listings(listings).filter(F.col("type") == RETAIL).select(
+        "id", "brand_slug", F.col("model_slug").alias("_model"), "detail_slug", "city",
+        F.when(is_number("price"), F.round(F.col("price") * 10000)).alias("price"),
+        F.col("create_time").alias("created_on"), F.when(is_number("mile"), F.col("mile")).alias("mile"),
+        F.col("detail_slug").cast("string").alias("model_detail_slug"),
+        F.col("year").cast("long").alias("reg_year"), F.col("month").cast("long").alias("reg_month"),
+        F.lit(cfg.year).cast("long").alias("deal_year"), F.lit(cfg.month).cast("long").alias("deal_month"))
+    field, code = request_error(cfg)
+    typed = cars.withColumns({"error_field": field, "error_code": code})
+    by_trim = book_lookup(book).withColumn("detail_model_slug", F.col("detail_slug").cast("string"))
+    priced = price_requests(typed, by_trim, city_factors, cfg)
+    # "buy" is the value itself, and the default grade has a multiplier of 1
+    buy = F.col("value") / F.lit(cfg.buy_share) * dict(channel_factors(F.lit(0.0), cfg.popularity))["buy"]
+    rows = priced.withColumn("buy_price", F.when(F.col("reject").isNull(), buy.cast("long").cast("double")))
+    known = F.col("price").isNotNull()
+    return rows.select("id", "brand_slug", F.col("_model").alias("model_slug"), "detail_slug", "price", "buy_price",
+                       "created_on", F.when(known, is_hit()).alias("hit"), F.when(known, price_band("price")).alias("band"))
+
+
 def prepare_deals(deals: DataFrame) -> DataFrame:
     """Title, registration year and month, and condition grade of each deal."""
     ym = r"^([0-9]+)\.([0-9]+)$"
@@ -274,17 +307,33 @@ def backtest_deals(deals: DataFrame, book: DataFrame, city_factors: DataFrame,
                          at_grade(buy).alias("new_buy_price"))
 
 
+def at_expected_grade(price):
+    """A price at grade ``condition`` restated at grade ``expected``; null without a condition."""
+    return F.when(F.col("condition") == F.col("expected"), round2(price)).when(
+        F.col("condition").isNotNull(),
+        round2(price / good_row_coefficient("condition") * good_row_coefficient("expected")))
+
+
 def normalize_condition(deals: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Restate each deal price at the grade expected for the car's age."""
-    p = prepare_deals(deals)
-    expected = default_grade(F.lit(cfg.year) - F.col("year"))
-    same = F.col("condition") == F.col("expected")
-    norm = F.when(F.col("condition").isNull() | F.col("year").isNull(), F.lit(None).cast("double")) \
-        .when(same, round2(F.col("price"))) \
-        .otherwise(round2(F.col("price") / good_row_coefficient(F.col("condition"))
-                          * good_row_coefficient(F.col("expected"))))
-    return p.withColumn("expected", expected).select("id", "condition", "expected", "price",
-                                                     norm.alias("normalized"))
+    graded = prepare_deals(deals).withColumn("expected", default_grade(F.lit(cfg.year) - F.col("year")))
+    return graded.select("id", "condition", "expected", "price",
+                         F.when(F.col("year").isNotNull(), at_expected_grade(F.col("price"))).alias("normalized"))
+
+
+def deal_medians(deals: DataFrame, book: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Exact median retail price per trim from dealer deals, at the grade expected for the trim's age."""
+    paid = prepare_deals(deals.dropDuplicates(["id"])).filter(is_number("price") & (F.col("price") > 0))
+    trims = book_by_key(book, ["online_year"])
+    lag = F.col("year") - F.col("online_year")
+    matched = paid.select("year", "condition", "price", "matched_detail_slug") \
+        .join(trims, F.col("matched_detail_slug") == F.col("detail_model_slug")) \
+        .withColumns({"s": F.col("price") / (F.lit(1.0) + F.lit(cfg.lag_k_deals) * lag),
+                      "expected": default_grade(used_years("online_year", cfg))})
+    # the median skips deals without a result; a filter before it would be pushed into the bisection
+    return (with_wholesale_to_retail(matched, "s", "retail", cfg)
+            .groupBy("detail_slug").agg(F.median(at_expected_grade(F.col("retail"))).alias("median_price"))
+            .filter(F.col("median_price").isNotNull()))
 
 
 def deals_to_evidence(backtest: DataFrame, book: DataFrame) -> DataFrame:

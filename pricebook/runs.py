@@ -118,11 +118,11 @@ def fit_registration_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_region_params(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return FT.fit_region_params(_clean(t), t.geo, CFG)
+    return FT.fit_region_params(_clean(t, reuse=True), t.geo, CFG)
 
 
 def fit_mileage_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.fit_mileage_params(_clean(Tables(spark, data_dir)), CFG)
+    return FT.fit_mileage_params(_clean(Tables(spark, data_dir), reuse=True), CFG)
 
 
 def approx_trim_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +168,18 @@ def build_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.build_category_table(Tables(spark, data_dir).categories)
 
 
+def flatten_catalog_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.flatten_catalog_payloads(Tables(spark, data_dir).payloads)
+
+
+def build_outside_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = _out(spark, "build_outside_catalog", out)
+    _written(C.unreadable_payloads(t.payloads), f"{out}/fetch_again")
+    return _written(C.build_outside_catalog(C.flatten_catalog_payloads(t.payloads), t.categories),
+                    f"{out}/outside_catalog")
+
+
 # ---------------------------------------------------------------- book
 
 def _slopes(t: Tables) -> DataFrame:
@@ -252,6 +264,12 @@ def combine_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.combine_books(t.book, t.appraisals).select(*BOOK_COLUMNS, "appraised_at")
 
 
+def reprice_from_deals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    book = B.reprice_from_medians(t.book, t.catalog, V.deal_medians(t.deals, t.book, CFG), _slopes(t), CFG)
+    return _written(book, f"{_out(spark, 'reprice_from_deals', out)}/book")
+
+
 # ---------------------------------------------------------------- valuation
 
 def value_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +293,12 @@ def quotes_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.quotes_nested(V.value_vehicles(t.requests, t.book, t.city_factors, CFG), CFG)
 
 
+def predict_listings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return _written(V.predict_listings(t.listings, t.book, t.city_factors, CFG),
+                    f"{_out(spark, 'predict_listings', out)}/predictions")
+
+
 def prepare_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.prepare_deals(Tables(spark, data_dir).deals).select("id", "title", "year", "month", "condition")
 
@@ -300,6 +324,11 @@ def price_from_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.price_from_retention(t.catalog, t.book, t.categories, CFG)
 
 
+def price_unbooked_trims(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return R.price_unbooked_trims(t.catalog, t.book, t.categories, t.appraisals, CFG)
+
+
 def fit_decay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = R.retention_curves(Tables(spark, data_dir).book).filter(F.col("hedge").isNotNull()) \
         .select("model_slug", F.col("used_years").alias("x"), F.col("hedge").alias("y"))
@@ -486,25 +515,40 @@ def tune_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "two_std double, best boolean")
 
 
-def score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    data = ML.with_split(ML.build_anchored_features(_clean(t), t.book, CFG), t.listings)
-    model, _ = ML.train_price_model(data, ML.ANCHORED_FEATURES)
-    base = C.base_trims(C.book_lookup(t.book)).select(
-        "detail_slug", (F.lit(CFG.year) - F.col("online_year")).cast("int").alias("used_years"),
-        F.lit(0).alias("warehouse_years"), "price_bn", F.col("median_price").alias("low_config_price"),
-        F.lit(0.0).alias("div_price_bn"), F.col("median_price").alias("book_price"))
-    scored = model.transform(ML.assemble(base, ML.ANCHORED_FEATURES))
-    return scored.select("detail_slug", "price_bn", "book_price", F.col("prediction").alias("predicted_ratio"),
-                         (F.col("prediction") * F.col("price_bn")).alias("predicted_price"))
+def _anchored_model(spark: SparkSession, data_dir: str, model: str | None):
+    """The saved model at ``model``, or one trained and saved now."""
+    if model is None:
+        t = Tables(spark, data_dir)
+        data = ML.with_split(ML.build_anchored_features(_clean(t), t.book, CFG), t.listings)
+        fitted, _ = ML.train_price_model(data, ML.ANCHORED_FEATURES)
+        model = _out(spark, "anchored_model")
+        fitted.save(model)
+    return ML.saved_price_model(model)
+
+
+def score_catalog(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Score family bases; ``model`` names the folder of a saved model to use instead of training one."""
+    features = ML.book_features(Tables(spark, data_dir).book, CFG)
+    return ML.score_features(_anchored_model(spark, data_dir, model), features.filter("is_base"))
+
+
+def score_book_with_saved_model(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Score every book trim; ``model`` as in ``score_catalog``."""
+    features = ML.book_features(Tables(spark, data_dir).book, CFG)
+    return ML.score_features(_anchored_model(spark, data_dir, model), features)
 
 
-def audit_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    data, model, _ = _basic_model(spark, data_dir)
+def audit_residuals(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """List gross misses; ``model`` names the folder that ``train_price_model`` saved to, else one is trained."""
     t = Tables(spark, data_dir)
+    if model is None:
+        data, fitted, _ = _basic_model(spark, data_dir)
+    else:
+        data = ML.with_split(ML.build_features(_clean(t), t.geo), t.listings)
+        fitted = ML.saved_price_model(model)
     keys = _clean(t).select("id", "create_time", "detail_slug").dropDuplicates(["id", "create_time"])
     valid = data.filter(F.col("is_validation") & (F.col("label") > 0))
-    pred = model.transform(ML.assemble(valid, ML.BASIC_FEATURES)).join(keys, ["id", "create_time"], "left")
+    pred = fitted.transform(ML.assemble(valid, ML.BASIC_FEATURES)).join(keys, ["id", "create_time"], "left")
     loss = (F.col("prediction") - F.col("label")) / F.col("label")
     scored = pred.select("id", "create_time", "detail_slug", F.col("label").alias("price"), "prediction",
                          loss.alias("loss"))

@@ -82,6 +82,8 @@ REQUESTS = _schema(
     "request_id long, city string, model_detail_slug string, reg_year string, reg_month string, "
     "deal_year string, deal_month string, mile string, domain string, request_time timestamp")
 
+PAYLOADS = _schema("url string, body string")
+
 SCHEMAS = {
     "listings": LISTINGS,
     "catalog": CATALOG,
@@ -95,6 +97,7 @@ SCHEMAS = {
     "deals": DEALS,
     "predictions": PREDICTIONS,
     "requests": REQUESTS,
+    "payloads": PAYLOADS,
 }
 
 # Columns a published book carries; staging columns are dropped on publish.
