@@ -159,7 +159,8 @@ def onboard_new_trims(book: DataFrame, catalog: DataFrame, appraisals: DataFrame
 
 
 def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
-                 cfg: PricingConfig = DEFAULT_CONFIG, gearboxes=None, slopes: DataFrame | None = None) -> DataFrame:
+                 cfg: PricingConfig = DEFAULT_CONFIG, gearboxes=None, slopes: DataFrame | None = None,
+                 capped: DataFrame | None = None) -> DataFrame:
     """Refresh step 1, per gearbox, with all gearboxes in one plan keyed by ``control``.
 
     A family with new retail evidence is anchored on its trim with the lowest
@@ -167,8 +168,9 @@ def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
     result.  The prior book's base trim of that family takes the new price
     and today's date when it is that same trim.  Every prior base trim still
     in the catalog then re-prices its family, carrying its date.  Families
-    absent from the prior book stay absent.  ``slopes`` may give the slope
-    table (with a ``control`` column) when it is already fitted.
+    absent from the prior book stay absent.  ``slopes`` and ``capped`` may
+    give the slopes and capped medians (with a ``control`` column) when they
+    are already computed.
     """
     from pricebook.config import GEARBOXES
     seg = ["control"]
@@ -180,7 +182,7 @@ def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
         slopes = slopes_from(evidence, cfg, seg)
     family = [*FAMILY, *seg]
     prior_base = base_trims(book_lookup(prior, seg), family=family)
-    capped = capped_medians(evidence, seg).select("detail_slug", *seg, "capped")
+    capped = (capped if capped is not None else capped_medians(evidence, seg)).select("detail_slug", *seg, "capped")
     cand = catalog.filter(F.col("price_bn").isNotNull()).join(capped, ["detail_slug", *seg]) \
         .select(*family, "capped", "detail_slug", "price_bn")
     anchors = lowest_row(cand, family, ["capped", "detail_slug"]).select(
@@ -202,10 +204,15 @@ def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
     return out.withColumn("step1_price", F.col("median_price"))
 
 
-def retain_observed_prices(book: DataFrame, clean: DataFrame) -> DataFrame:
-    """Refresh step 2: a trim with its own capped retail median takes it."""
-    capped = capped_medians(clean.filter(F.col("type") == RETAIL)).select("detail_slug", "capped")
-    out = book.join(capped, "detail_slug", "left").withColumn(
+def retain_observed_prices(book: DataFrame, clean: DataFrame, seg: list[str] | tuple = (),
+                           capped: DataFrame | None = None) -> DataFrame:
+    """Refresh step 2: a trim with its own capped retail median takes it (per segment).
+
+    ``capped`` may give the capped medians when they are already computed.
+    """
+    if capped is None:
+        capped = capped_medians(clean.filter(F.col("type") == RETAIL), seg)
+    out = book.join(capped.select("detail_slug", *seg, "capped"), ["detail_slug", *seg], "left").withColumn(
         "median_price", F.coalesce("capped", "median_price"))
     return out.select(*book.columns).withColumn("step2_price", F.col("median_price"))
 

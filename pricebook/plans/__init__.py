@@ -129,7 +129,8 @@ def ingest_listings(raw: DataFrame, geo: DataFrame, store: str, quarantine: str,
 
     Exact repeats (same id and crawl time) collapse to one row.  Rows already
     in the store or the quarantine are not written again, so rerunning the
-    same files adds nothing.  Returns all distinct accepted rows of the batch.
+    same files adds nothing.  Both are partitioned by ``crawl_date``, and only
+    the dates of the batch are compared.  Returns all distinct accepted rows of the batch.
     """
     batch = raw.withColumn("price", F.when(~F.isnan("price"), F.col("price"))) \
         .dropDuplicates(["id", "create_time"])
@@ -151,14 +152,17 @@ def check_listings(batch: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAUL
 
 def _append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     spark = rows.sparkSession
+    rows = rows.withColumn("crawl_date", F.to_date("create_time"))
+    first, last = rows.agg(F.min("crawl_date"), F.max("crawl_date")).first()
     try:
-        existing = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        existing = spark.read.schema(rows.schema).parquet(path) \
+            .filter(F.col("crawl_date").between(F.lit(first), F.lit(last))).select(*keys)
         fresh = rows.join(existing, keys, "left_anti")
     except Exception as e:
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
         fresh = rows
-    fresh.write.mode("append").parquet(path)
+    fresh.hint("rebalance", "crawl_date").write.mode("append").partitionBy("crawl_date").parquet(path)
 
 
 def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo: DataFrame,
@@ -176,13 +180,15 @@ def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo
     evidence = clean.filter(boxes)
     whole_prior, prior = prior, prior.filter(boxes)
     catalog_g = catalog.filter(boxes)
-    slopes = materialize(B.slopes_from(evidence.filter(F.col("type") == RETAIL), cfg, seg), "refresh_slopes")
-    step1 = B.refresh_book(prior, evidence, catalog_g, cfg, GEARBOXES, slopes)
+    retail = evidence.filter(F.col("type") == RETAIL)
+    slopes = materialize(B.slopes_from(retail, cfg, seg), "refresh_slopes")
+    capped = materialize(FT.capped_medians(retail, seg), "capped_medians")
+    step1 = B.refresh_book(prior, evidence, catalog_g, cfg, GEARBOXES, slopes, capped)
     attrs = [c for c in BOOK_COLUMNS if c in catalog.columns and c not in B.KEYED_BOOK_COLUMNS]
     step1 = step1.join(catalog.select("detail_slug", *attrs), "detail_slug", "left")
     step1 = C.attach_public_key(step1, trims, require_match=False)
     step1 = materialize(step1.select(*BOOK_COLUMNS, "step1_price"), "refresh_step1")
-    step2 = B.retain_observed_prices(step1, evidence)
+    step2 = B.retain_observed_prices(step1, evidence, seg, capped)
     screened = B.screen_wholesale(evidence, prior, cfg, seg)
     book = B.reconcile_wholesale(step2, screened, catalog_g, slopes, prior, cfg, seg)
     book = materialize(B.keep_prior_prices(book, whole_prior, catalog), "refresh_staged")

@@ -75,9 +75,11 @@ def stream_value_requests(spark: SparkSession, source: str, book: DataFrame, cit
     stream = _source(spark, REQUESTS, source, files_per_batch).dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quotes, rejected = V.value_requests(batch, book, city_factors, cfg)
+        priced = V.price_requests(V.validate_requests(batch, cfg), book, city_factors, cfg).persist()
+        quotes, rejected = V.value_requests(batch, book, city_factors, cfg, priced)
         _write_batch(quotes, f"{out}/quotes", batch_id)
         _write_batch(rejected, f"{out}/rejected", batch_id)
+        priced.unpersist()
 
     _run(stream, handle, checkpoint)
     return spark.read.parquet(f"{out}/quotes").drop("batch_id")
@@ -98,11 +100,12 @@ def stream_ingest_listings(spark: SparkSession, source: str, geo: DataFrame, out
               .dropDuplicates(["id", "create_time"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_listings(batch, geo, cfg)
+        checked = check_listings(batch, geo, cfg).persist()
         _write_batch(checked.filter(F.col("failed_rule").isNull()).drop("failed_rule"),
                      f"{out}/listings", batch_id)
         _write_batch(checked.filter(F.col("failed_rule").isNotNull()).drop("province"),
                      f"{out}/quarantine", batch_id)
+        checked.unpersist()
 
     _run(stream, handle, checkpoint)
     return spark.read.parquet(f"{out}/listings").drop("batch_id")

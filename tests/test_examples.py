@@ -149,16 +149,20 @@ def test_worked_valuation(spark):
 
 
 def test_screening_examples(spark):
+    def retail(s: float) -> float:
+        steps = (s + 0.03 * i for i in range(10000))
+        return next(p for p in steps if p * (1 - max(0.101, 0.34 * p ** -0.6)) >= s)
+
+    sold = {1: 1.8, 2: 10.0, 3: 10.0, 4: 5.0}
+    booked = {1: retail(1.8) - 0.4, 2: retail(10.0) / 1.14, 3: retail(10.0) / 1.2, 4: None}
     book = spark.createDataFrame(
         [(i, None, 1, None, 1, None, None, 2015, 2015, 20.0, "自动", None, None, 4, p, dt.date(2019, 1, 1), f"k{i}")
-         for i, p in ((1, 2.0), (2, 10.0), (3, 10.0), (4, None))], BOOK)
-    ev = spark.createDataFrame([(1, 2.5), (2, 11.4), (3, 12.0), (4, 5.0)], "detail_slug long, evidence_price double")
-    bk = B.book_lookup(book).select("detail_slug", F.col("median_price").alias("book_price"))
-    gap = F.abs(F.col("evidence_price") - F.col("book_price"))
-    ok = F.col("book_price").isNotNull() & ((gap <= 0.5) | (gap <= 0.15 * F.col("book_price")))
-    got = {r.detail_slug: r.a for r in ev.join(bk, "detail_slug", "left")
-           .select("detail_slug", F.coalesce(ok, F.lit(False)).alias("a")).collect()}
-    assert got == {1: True, 2: True, 3: False, 4: False}
+         for i, p in booked.items()], BOOK)
+    clean = spark.createDataFrame([(i, "sell", "自动", 2015, 2015, s) for i, s in sold.items()],
+                                  "detail_slug long, type string, control string, year int, online_year int, price double")
+    got = {r.detail_slug: r for r in B.screen_wholesale(clean, book).collect()}
+    assert {i: r.accepted for i, r in got.items()} == {1: True, 2: True, 3: False, 4: False}
+    assert all(got[i].evidence_price == pytest.approx(retail(s)) for i, s in sold.items())
 
 
 def test_margin_curve_recovers_planted_curve(spark):
