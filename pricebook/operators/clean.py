@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pricebook.config import DEFAULT_CONFIG, PricingConfig
 from pricebook.functions import is_number, used_years
 
+#: What the fits and the book read of a cleaned listing.
+EVIDENCE_COLUMNS = ["brand_slug", "model_slug", "detail_slug", "online_year", "price_bn", "control", "year", "month",
+                    "mile", "price", "type", "province"]
+
 
 def geo_lookup(geo: DataFrame) -> DataFrame:
     """City to province (and ids), one row per city; small and fixed in size."""

@@ -381,9 +381,9 @@ def fit_diagnostics(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAU
 
 def price_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricebook.operators.book import build_book, price_drift, slopes_from
-    from pricebook.operators.clean import clean_listings
+    from pricebook.operators.clean import EVIDENCE_COLUMNS, clean_listings
     from pricebook.sources import Tables, materialize
     t = Tables(spark, data_dir)
-    clean = materialize(clean_listings(t.listings, t.geo), "clean_listings")
+    clean = materialize(clean_listings(t.listings, t.geo).select(*EVIDENCE_COLUMNS), "price_evidence")
     new = build_book(clean, t.catalog, slopes_from(clean))
     return price_drift(new, t.book)

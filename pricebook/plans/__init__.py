@@ -111,7 +111,7 @@ def quote_by_popularity(requests: DataFrame, book: DataFrame, city_factors: Data
 def value_from_listings(listings: DataFrame, catalog: DataFrame, geo: DataFrame, trims: DataFrame,
                         requests: DataFrame, out: str, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """From raw listings to quotes: book and region factors from one cleaned table."""
-    clean = materialize(CL.clean_listings(listings, geo, cfg), "clean_listings")
+    clean = materialize(CL.clean_listings(listings, geo, cfg).select(*CL.EVIDENCE_COLUMNS), "price_evidence")
     medians = materialize(FT.same_year_medians(clean), "trim_medians")
     slopes = B.slopes_from(clean, cfg, medians=medians)
     book = C.attach_public_key(B.build_book(clean, catalog, slopes, cfg, medians), trims, require_match=True)
@@ -175,7 +175,7 @@ def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo
     of the catalog that ends up without a price keeps its prior one.
     """
     seg = ["control"]
-    clean = materialize(CL.clean_listings(listings, geo, cfg), "clean_listings")
+    clean = materialize(CL.clean_listings(listings, geo, cfg).select(*CL.EVIDENCE_COLUMNS), "price_evidence")
     boxes = F.col("control").isin(list(GEARBOXES))
     evidence = clean.filter(boxes)
     whole_prior, prior = prior, prior.filter(boxes)
@@ -189,7 +189,7 @@ def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo
     step1 = C.attach_public_key(step1, trims, require_match=False)
     step1 = materialize(step1.select(*BOOK_COLUMNS, "step1_price"), "refresh_step1")
     step2 = B.retain_observed_prices(step1, evidence, seg, capped)
-    screened = B.screen_wholesale(evidence, prior, cfg, seg)
+    screened = materialize(B.screen_wholesale(evidence, prior, cfg, seg), "screened_wholesale")
     book = B.reconcile_wholesale(step2, screened, catalog_g, slopes, prior, cfg, seg)
     book = materialize(B.keep_prior_prices(book, whole_prior, catalog), "refresh_staged")
     return publish_snapshot(book, f"{out}/book", cfg.as_of)

@@ -30,10 +30,13 @@ from pricebook.sources.schemas import BOOK_COLUMNS
 CFG = DEFAULT_CONFIG
 
 
-def _clean(t: Tables, reuse: bool = False) -> DataFrame:
-    """Cleaned listings; written once and read back when several stages reuse them."""
-    clean = CL.clean_listings(t.listings, t.geo, CFG)
-    return materialize(clean, "clean_listings") if reuse else clean
+def _clean(t: Tables) -> DataFrame:
+    return CL.clean_listings(t.listings, t.geo, CFG)
+
+
+def _evidence(t: Tables) -> DataFrame:
+    """What the fits read of the cleaned listings, written once for several stages."""
+    return materialize(_clean(t).select(*CL.EVIDENCE_COLUMNS), "price_evidence")
 
 
 # ---------------------------------------------------------------- cleaning
@@ -118,11 +121,11 @@ def fit_registration_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_region_params(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return FT.fit_region_params(_clean(t, reuse=True), t.geo, CFG)
+    return FT.fit_region_params(_evidence(t), t.geo, CFG)
 
 
 def fit_mileage_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.fit_mileage_params(_clean(Tables(spark, data_dir), reuse=True), CFG)
+    return FT.fit_mileage_params(_evidence(Tables(spark, data_dir)), CFG)
 
 
 def approx_trim_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +220,7 @@ def onboard_new_trims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_book(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return B.refresh_book(t.book, _clean(t, reuse=True), t.catalog, CFG)
+    return B.refresh_book(t.book, _evidence(t), t.catalog, CFG)
 
 
 def retain_observed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +373,7 @@ def retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return R.fit_diagnostics(_clean(t, reuse=True), t.geo, CFG)
+    return R.fit_diagnostics(_evidence(t), t.geo, CFG)
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,7 +467,7 @@ def reconcile_wholesale(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     seg = ["control"]
     boxes = F.col("control").isin(list(GEARBOXES))
-    clean = _clean(t, reuse=True).filter(boxes)
+    clean = _evidence(t).filter(boxes)
     prior = t.book.filter(boxes)
     slopes = B.slopes_from(clean.filter(F.col("type") == RETAIL), CFG, seg)
     step2 = B.retain_observed_prices(prior, clean)
@@ -561,7 +564,7 @@ def audit_residuals(spark: SparkSession, data_dir: str, model: str | None = None
 
 def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    clean = _clean(t, reuse=True)
+    clean = materialize(_clean(t), "clean_listings")
     experiments = [
         ("basic_price", ML.with_split(ML.build_features(clean, t.geo), t.listings), ML.BASIC_FEATURES),
         ("anchored_ratio", ML.with_split(ML.build_anchored_features(clean, t.book, CFG), t.listings),
