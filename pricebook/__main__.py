@@ -13,6 +13,7 @@ import argparse
 import inspect
 
 from pricebook import runs
+from pricebook.sources import remove_intermediates
 
 
 def jobs() -> dict:
@@ -42,6 +43,7 @@ def main(argv=None) -> None:
         writer.option("header", True).csv(args.out)
     else:
         writer.format(args.format).save(args.out)
+    remove_intermediates(spark)
 
 
 if __name__ == "__main__":

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from pricebook.sources.schemas import SCHEMAS
 
+#: Folders that ``materialize`` made in this process and that still exist.
+_intermediates: list[str] = []
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -67,14 +70,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Cuts the lineage, so several later stages reuse the stored rows instead of
-    recomputing them, and a lost executor only re-reads files.
+    recomputing them, and a lost executor only re-reads files.  The table
+    stays until ``remove_intermediates``.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    _intermediates.append(path.rsplit("/", 1)[0])
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete the tables that ``materialize`` wrote in this process, and nothing else.
+
+    Results of jobs may still read them, so call it once all results are written.
+    """
+    context = spark.sparkContext
+    while _intermediates:
+        folder = context._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read UTF-8 CSV with a header.  NaN in double columns becomes null.
 
