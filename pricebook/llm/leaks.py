@@ -2,12 +2,17 @@
 
 Texts become templates: numbers, names and units after a number turn into
 placeholders.  Windows of a few template words are matched between documents
-and items.  The values behind the placeholders must then correspond: each value
-of the item to one value of the document.
+and items.  Where a document may hold a copy, the values behind the placeholders
+must then correspond: each value of the item to one value of that place.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -98,16 +103,70 @@ def _windows(part: TextSlice, width: int, key: str, bitmap: np.ndarray | None =
         "slots": pa.array(values, pa.list_(pa.int64()))})
 
 
+def _compared(chosen: list[tuple], width: int, n_words: int) -> tuple[float, float, set]:
+    """Share of the item's words covered, share of agreeing value pairs, and these pairs.
+
+    ``chosen`` has the position of a window in the item, its values there and
+    its values in the document.
+    """
+    covered = {word for position, _, _ in chosen for word in range(position, position + width)}
+    pairs = {pair for _, ours, theirs in chosen for pair in zip(ours, theirs)}
+    return len(covered) / n_words, len({ours for ours, _ in pairs}) / len(pairs) if pairs else 1.0, pairs
+
+
+def _places(spots: list[dict], seen: list[dict], n_words: int) -> Iterator[list[tuple]]:
+    """Windows of a document that may form one copy of an item, for each place where a copy may start.
+
+    The places with most matching windows come first.  There, every window of
+    the item meets the one match nearest to where it should be, up to the
+    item's length away, so words may be added, left out or moved.  At last, all
+    windows of the document count together, for an item that is spread over it.
+    """
+    matches = defaultdict(list)
+    for window in sorted(seen, key=lambda w: w["position"]):
+        matches[window["name"]].append((window["position"], window["slots"]))
+    own = [(spot["position"], spot["slots"], matches[s["name"]]) for s in spots for spot in s["spots"]]
+    votes = Counter()
+    for position, slots, found in own:
+        for at, values in found:
+            votes[at - position] += 1 + (values == slots)
+    for start, _ in sorted(votes.items(), key=lambda v: (-v[1], v[0])):
+        chosen = []
+        for position, slots, found in own:
+            k = bisect_left(found, start + position, key=itemgetter(0))
+            at, values = min(found[max(k - 1, 0):k + 1], key=lambda f: abs(f[0] - start - position))
+            if abs(at - start - position) <= n_words:
+                chosen.append((position, slots, values))
+        yield chosen
+    yield [(position, slots, values) for position, slots, found in own for values in set(map(tuple, map(itemgetter(1), found)))]
+
+
+def _confirm(table: pa.RecordBatch, width: int, share: float) -> pa.RecordBatch:
+    """The rows whose item has a copy in the document, with the figures of the first such place."""
+    rows, figures = [], []
+    for k, row in enumerate(table.select(["n_words", "spots", "seen"]).to_pylist()):
+        for chosen in _places(row["spots"], row["seen"], row["n_words"]):
+            covered, agreeing, pairs = _compared(chosen, width, row["n_words"])
+            if covered >= share and agreeing >= share:
+                rows.append(k)
+                figures.append((covered, len(pairs), any(ours != theirs for ours, theirs in pairs)))
+                break
+    kept = table.select(["doc_id", "text_key", "item_id"]).take(pa.array(rows, pa.int64()))
+    for k, (name, kind) in enumerate((("covered", pa.float64()), ("n_slots", pa.int32()), ("reworded", pa.bool_()))):
+        kept = kept.append_column(name, pa.array([f[k] for f in figures], kind))
+    return kept
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8) -> DataFrame:
     """Documents that contain a benchmark item.
 
-    An item has leaked into a document if matching windows of ``width`` words
-    cover at least ``share`` of its words, and at least ``share`` of the value
-    pairs behind placeholders agree with each other.  Returns one row for each
-    document and item found: doc_id, text_key (hash of the text), item_id,
-    covered (share of the item's words), n_slots (values compared) and
-    reworded (some value differs).  Items with fewer than ``width`` words, null
-    texts and empty texts match nothing.
+    An item has leaked into a document if, in one place, matching windows of
+    ``width`` words cover at least ``share`` of its words, and at least
+    ``share`` of the value pairs behind placeholders agree with each other.
+    Returns one row for each document and item found: doc_id, text_key (hash of
+    the text), item_id, covered (share of the item's words), n_slots (values
+    compared) and reworded (some value differs).  Items with fewer than
+    ``width`` words, null texts and empty texts match nothing.
     """
     columns = "name long, position int, n_words int, slots array<long>"
     items = map_slices(benchmark.select("item_id", "text"), lambda part: _windows(part, width, "item_id"),
@@ -115,19 +174,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: flo
     bitmap = docs.sparkSession.sparkContext.broadcast(name_bitmap(items.select("name"), BITMAP_BITS))
     texts = docs.filter("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = map_slices(texts, lambda part: _windows(part, width, "doc_id text_key", bitmap.value),
-                       f"doc_id long, text_key long, {columns}")
-    found = found.select("doc_id", "text_key", "name", F.col("slots").alias("values")).distinct()
-    pairs = found.join(items, "name").withColumn(
-        "pairs", F.arrays_zip(F.col("slots").alias("item"), F.col("values").alias("doc")))
-    matched = pairs.groupBy("doc_id", "text_key", "item_id").agg(
-        F.first("n_words").alias("n_words"), F.collect_set("position").alias("positions"),
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    covered = F.size(F.array_distinct(F.flatten(F.transform("positions", lambda p: F.sequence(p, p + width - 1)))))
-    matched = matched.withColumn("covered", covered / F.col("n_words")).withColumn("n_slots", F.size("pairs"))
-    agreeing = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))) >= share * F.col("n_slots")
-    return matched.filter((F.col("covered") >= share) & agreeing).select(
-        "doc_id", "text_key", "item_id", "covered", "n_slots",
-        F.exists("pairs", lambda p: p["item"] != p["doc"]).alias("reworded"))
+                       f"doc_id long, text_key long, {columns}").drop("n_words")
+    spots = items.groupBy("item_id", "name").agg(
+        F.first("n_words").alias("n_words"), F.collect_list(F.struct("position", "slots")).alias("spots"))
+    matched = found.join(spots, "name").groupBy("doc_id", "text_key", "item_id").agg(
+        F.first("n_words").alias("n_words"), F.collect_set(F.struct("name", "spots")).alias("spots"),
+        F.collect_set(F.struct("name", "position", "slots")).alias("seen"))
+    positions = F.flatten(F.transform("spots", lambda s: s["spots"]["position"]))
+    covered = F.size(F.array_distinct(F.flatten(F.transform(positions, lambda p: F.sequence(p, p + width - 1)))))
+    return matched.filter(covered / F.col("n_words") >= share).mapInArrow(
+        lambda batches: (_confirm(b, width, share) for b in batches),
+        "doc_id long, text_key long, item_id long, covered double, n_slots int, reworded boolean")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8) -> DataFrame:

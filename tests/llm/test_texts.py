@@ -98,6 +98,19 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert {r.doc_id for r in leaks.drop_leaks(table, items).collect()} == set(range(7)) - found.keys()
 
 
+def test_leaks_are_judged_place_by_place(spark):
+    boxes = "There are 3 red balls in the first box. There are 5 red balls in the second box. How many red balls are there?"
+    other = boxes.replace("3", "8").replace("5", "2")
+    apart = boxes.replace("box. There", "box. And now look here, as one more of them stands right behind it. There")
+    mixed = "There are 4 red balls in the first box. There are 6 red balls in the first box."
+    plain = "which of these colours do people see first when they look at the sky"
+    texts = [boxes, f"{boxes} Now the same again. {other}", f"{other} {'More words. ' * 40} {other}", apart, mixed, plain]
+    table = spark.createDataFrame(list(enumerate(texts)), NOTHING)
+    items = spark.createDataFrame([(1, boxes), (2, plain)], "item_id long, text string")
+    found = {r.doc_id: r.reworded for r in leaks.find_leaks(table, items).collect()}
+    assert found.keys() == {0, 1, 2, 3, 5} and not found[0] and not found[1] and found[2] and not found[5]
+
+
 def test_languages_and_quality_of_held_out_texts(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
