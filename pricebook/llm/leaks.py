@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,64 +59,97 @@ def _inside(marks: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarra
     return total[stop] - total[start]
 
 
+def _join(codes: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Names of the windows that start at ``at``."""
+    out = codes[at]
+    for k in range(1, width):
+        out = name_pair(out, codes[at + k])
+    return out
+
+
 def template_windows(part: TextSlice, width: int):
-    """Row, position, name and placeholder values of every window of ``width`` template words.
+    """Words, and the place, name and placeholders of every window of ``width`` template words.
 
     A window with fewer than three plain words would match too much, so it
-    keeps its values.
+    keeps its values.  A capitalised word that opens a sentence may be a name or
+    not, so windows with one come twice: as a plain word and as a placeholder.
+    Returns the words and their names, the first word of each window, its name,
+    whether it is of the second kind, which words are placeholders, and which
+    may be names that open a sentence.
     """
     data, upper = lower_case(part.data)
     words = find_words(TextSlice(part.rows, data, part.bounds), _SEPARATOR)
     value = name_words(data, words)
     if len(value) < width:
-        return words, np.zeros(0, np.int64), value[:0], value, np.zeros(len(value), bool)
+        none = np.zeros(len(value), bool)
+        return words, value, np.zeros(0, np.int64), value[:0], none[:0], none, none
     length = words.stop - words.start
     number = _inside(_DIGIT[data], words.start, words.stop) == length
     previous = np.append(0, words.stop[:-1])
     opens = (_inside(_SENTENCE_END[data], np.minimum(previous, words.start), words.start) > 0)
     opens[words.first[:-1][words.first[:-1] < len(value)]] = True
-    name = upper[words.start] & (_inside(upper, words.start, words.stop) == 1) & (length > 1) & ~opens
+    capital = upper[words.start] & (_inside(upper, words.start, words.stop) == 1) & (length > 1)
+    name, opening = capital & ~opens, capital & opens
     unit = np.append(False, number[:-1]) & ~opens & np.isin(value, _UNIT_NAMES)
     slot = number | name | unit
     template = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, value)))
     at = np.flatnonzero(words.row[:len(value) - width + 1] == words.row[width - 1:])
-    slots = np.append(0, np.cumsum(slot))
-    plain = width - (slots[at + width] - slots[at]) >= min(3, width)
-    by_template, by_value = template[at], value[at]
-    for k in range(1, width):
-        by_template, by_value = name_pair(by_template, template[at + k]), name_pair(by_value, value[at + k])
-    return words, at, np.where(plain, by_template, by_value), value, slot
+    slots, openings = np.append(0, np.cumsum(slot)), np.append(0, np.cumsum(opening))
+    n_plain, n_opening = width - (slots[at + width] - slots[at]), openings[at + width] - openings[at]
+    least = min(3, width)
+    again = at[(n_opening > 0) & (n_plain - n_opening >= least)]
+    once = np.where(n_plain >= least, _join(template, at, width), _join(value, at, width))
+    second = _join(np.where(opening, _NAME, template), again, width)
+    return (words, value, np.append(at, again), np.append(once, second),
+            np.repeat([False, True], [len(at), len(again)]), slot, opening)
 
 
 def _windows(part: TextSlice, width: int, key: str, bitmap: np.ndarray | None = None) -> pa.RecordBatch | None:
-    words, at, name, value, slot = template_windows(part, width)
+    words, value, at, name, second, slot, opening = template_windows(part, width)
     if bitmap is not None:
         keep = in_bitmap(bitmap, name)
-        at, name = at[keep], name[keep]
+        at, name, second = at[keep], name[keep], second[keep]
     if not len(at):
         return None
     row = words.row[at]
-    values = [value[a:a + width][slot[a:a + width]].view(np.int64) for a in at.tolist()]
+    either = slot | opening
+    marks = [(either if twice else slot)[a:a + width] for a, twice in zip(at.tolist(), second.tolist())]
+    values = [value[a:a + width][m].view(np.int64) for a, m in zip(at.tolist(), marks)]
+    openers = [(opening[a:a + width] & twice)[m] for a, m, twice in zip(at.tolist(), marks, second.tolist())]
     columns = {c: part.rows.column(c).take(pa.array(row)) for c in key.split()}
     return pa.RecordBatch.from_pydict(columns | {
         "name": pa.array(name.view(np.int64)), "position": pa.array((at - words.first[row]).astype(np.int32)),
         "n_words": pa.array(np.diff(words.first)[row].astype(np.int32)),
-        "slots": pa.array(values, pa.list_(pa.int64()))})
+        "slots": pa.array(values, pa.list_(pa.int64())), "openers": pa.array(openers, pa.list_(pa.bool_()))})
+
+
+class Window(NamedTuple):
+    """Position of a window in its text, the values behind its placeholders, and which of them open a sentence."""
+
+    position: int
+    slots: list[int]
+    openers: list[bool]
 
 
-def _compared(chosen: list[tuple], width: int, n_words: int) -> tuple[float, float, set]:
+def _compared(chosen: list[tuple[Window, Window]], width: int, n_words: int) -> tuple[float, float, set]:
     """Share of the item's words covered, share of agreeing value pairs, and these pairs.
 
-    ``chosen`` has the position of a window in the item, its values there and
-    its values in the document.
+    ``chosen`` has windows of the item, each with one of the document.  An equal
+    word that opens a sentence in both says nothing, unless it is paired with
+    another word too.
     """
-    covered = {word for position, _, _ in chosen for word in range(position, position + width)}
-    pairs = {pair for _, ours, theirs in chosen for pair in zip(ours, theirs)}
-    return len(covered) / n_words, len({ours for ours, _ in pairs}) / len(pairs) if pairs else 1.0, pairs
+    covered = {word for ours, _ in chosen for word in range(ours.position, ours.position + width)}
+    pairs, same = set(), set()
+    for ours, theirs in chosen:
+        for a, b, *opener in zip(ours.slots, theirs.slots, ours.openers, theirs.openers):
+            (same if a == b and all(opener) else pairs).add((a, b))
+    values = {a for a, _ in pairs}
+    pairs |= {pair for pair in same if pair[0] in values}
+    return len(covered) / n_words, len(values) / len(pairs) if pairs else 1.0, pairs
 
 
-def _places(spots: list[dict], seen: list[dict], n_words: int) -> Iterator[list[tuple]]:
-    """Windows of a document that may form one copy of an item, for each place where a copy may start.
+def _places(spots: list[dict], seen: list[dict], n_words: int) -> Iterator[list[tuple[Window, Window]]]:
+    """Windows of an item and a document that may form a copy, for each place where one may start.
 
     The places with most matching windows come first.  There, every window of
     the item meets the one match nearest to where it should be, up to the
@@ -123,22 +157,26 @@ def _places(spots: list[dict], seen: list[dict], n_words: int) -> Iterator[list[
     windows of the document count together, for an item that is spread over it.
     """
     matches = defaultdict(list)
-    for window in sorted(seen, key=lambda w: w["position"]):
-        matches[window["name"]].append((window["position"], window["slots"]))
-    own = [(spot["position"], spot["slots"], matches[s["name"]]) for s in spots for spot in s["spots"]]
+    for w in sorted(seen, key=itemgetter("position")):
+        matches[w["name"]].append(Window(w["position"], w["slots"], w["openers"]))
+    own = [(Window(**spot), matches[s["name"]]) for s in spots for spot in s["spots"]]
+    own.sort(key=lambda o: any(o[0].openers))
     votes = Counter()
-    for position, slots, found in own:
-        for at, values in found:
-            votes[at - position] += 1 + (values == slots)
+    for ours, found in own:
+        for theirs in found:
+            votes[theirs.position - ours.position] += 1 + (theirs.slots == ours.slots)
     for start, _ in sorted(votes.items(), key=lambda v: (-v[1], v[0])):
-        chosen = []
-        for position, slots, found in own:
-            k = bisect_left(found, start + position, key=itemgetter(0))
-            at, values = min(found[max(k - 1, 0):k + 1], key=lambda f: abs(f[0] - start - position))
-            if abs(at - start - position) <= n_words:
-                chosen.append((position, slots, values))
-        yield chosen
-    yield [(position, slots, values) for position, slots, found in own for values in set(map(tuple, map(itemgetter(1), found)))]
+        nearest = {}
+        for ours, found in own:
+            due = start + ours.position
+            k = bisect_left(found, due, key=itemgetter(0))
+            theirs = min(found[max(k - 1, 0):k + 1], key=lambda f: abs(f.position - due))
+            away = abs(theirs.position - due)
+            if away <= n_words and (ours.position not in nearest or away < nearest[ours.position][0]):
+                nearest[ours.position] = away, ours, theirs
+        yield [(ours, theirs) for _, ours, theirs in nearest.values()]
+    yield [(ours, theirs) for ours, found in own if not any(ours.openers)
+           for theirs in {tuple(f.slots): f for f in found if not any(f.openers)}.values()]
 
 
 def _confirm(table: pa.RecordBatch, width: int, share: float) -> pa.RecordBatch:
@@ -168,7 +206,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: flo
     compared) and reworded (some value differs).  Items with fewer than
     ``width`` words, null texts and empty texts match nothing.
     """
-    columns = "name long, position int, n_words int, slots array<long>"
+    columns = "name long, position int, n_words int, slots array<long>, openers array<boolean>"
     items = map_slices(benchmark.select("item_id", "text"), lambda part: _windows(part, width, "item_id"),
                        f"item_id long, {columns}").dropDuplicates(["item_id", "name", "position"])
     bitmap = docs.sparkSession.sparkContext.broadcast(name_bitmap(items.select("name"), BITMAP_BITS))
@@ -176,10 +214,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: flo
     found = map_slices(texts, lambda part: _windows(part, width, "doc_id text_key", bitmap.value),
                        f"doc_id long, text_key long, {columns}").drop("n_words")
     spots = items.groupBy("item_id", "name").agg(
-        F.first("n_words").alias("n_words"), F.collect_list(F.struct("position", "slots")).alias("spots"))
+        F.first("n_words").alias("n_words"), F.collect_list(F.struct("position", "slots", "openers")).alias("spots"))
     matched = found.join(spots, "name").groupBy("doc_id", "text_key", "item_id").agg(
         F.first("n_words").alias("n_words"), F.collect_set(F.struct("name", "spots")).alias("spots"),
-        F.collect_set(F.struct("name", "position", "slots")).alias("seen"))
+        F.collect_set(F.struct("name", "position", "slots", "openers")).alias("seen"))
     positions = F.flatten(F.transform("spots", lambda s: s["spots"]["position"]))
     covered = F.size(F.array_distinct(F.flatten(F.transform(positions, lambda p: F.sequence(p, p + width - 1)))))
     return matched.filter(covered / F.col("n_words") >= share).mapInArrow(

@@ -111,6 +111,16 @@ def test_leaks_are_judged_place_by_place(spark):
     assert found.keys() == {0, 1, 2, 3, 5} and not found[0] and not found[1] and found[2] and not found[5]
 
 
+def test_leaks_with_names_that_open_sentences(spark):
+    item = "Tom has 5 apples. Tom buys 3 pears. How many fruits does Tom have?"
+    other = item.replace("Tom", "Ann").replace("5", "6")
+    torn = "Tom has 6 apples. Ann buys 6 pears. How many fruits does Eve have?"
+    table = spark.createDataFrame(list(enumerate([item, other, f"Now {other}", torn])), NOTHING)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.reworded for r in leaks.find_leaks(table, items).collect()}
+    assert found == {0: False, 1: True, 2: True}
+
+
 def test_languages_and_quality_of_held_out_texts(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
