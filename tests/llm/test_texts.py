@@ -86,6 +86,15 @@ def test_checksums_and_context_add_spans(spark):
     assert [r.text for r in masked] == ["to [IBAN] x", texts[1], "call [LOCAL_PHONE] now", texts[3]]
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Example numbers from the standard, in sentences made up for the test.
+    texts = ["ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "ES9121000418450200051332 The rest", "AT61 1904 3002 3457 3201 Please pay",
+             "BE68 5390 0754 7034 2027 NO93 8601 1117 947 FR14 2004 1010 0505 0001 3M02 606 A", "PL61109010140000071219812874 DE89370400440532013000 1"]
+    table = spark.createDataFrame(list(enumerate(texts)), NOTHING)
+    masked = [r.text for r in personal_data.mask_personal_data(table).orderBy("doc_id").collect()]
+    assert masked == ["[IBAN] BIC CAIXESBB", "[IBAN] The rest", "[IBAN] Please pay", "[IBAN] 2027 [IBAN] [IBAN] A", "[IBAN] [IBAN] 1"]
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "Each day Tom buys 3 apples and 7 pears for 12 km of road, then Tom gives 3 apples to the poor man."
     other = item.replace("Tom", "Ann").replace("3", "5").replace("7", "9")
