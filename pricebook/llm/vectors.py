@@ -81,7 +81,7 @@ def _compare(table: pa.Table, cosine: float) -> pa.RecordBatch:
             first = np.argmax(shared, axis=1)
             rest = shared.copy()
             rest[np.arange(len(a)), first] = False
-            home = pivots[a, first] * PIVOTS + pivots[a, np.argmax(rest, axis=1)] == bucket[a]
+            home = (pivots.shape[1] < 2) | (pivots[a, first] * PIVOTS + pivots[a, np.argmax(rest, axis=1)] == bucket[a])
             a, b = a[home], b[home]
             np.add.at(linked, a, weight[b])
             np.add.at(linked, b, weight[a])
@@ -118,6 +118,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     ordered = F.sort_array("pivots")
     lists = F.flatten(F.transform(ordered, lambda x, i: F.transform(
         F.slice(ordered, i + 2, F.lit(NEAREST)), lambda y: (x * PIVOTS + y).cast("long"))))
+    # Vectors so close to each other that they have a single pivot all meet in one list.
+    lists = F.when(F.size("pivots") < 2, F.array(F.lit(0).cast("long"))).otherwise(lists)
     listed = described.withColumn("bucket", F.explode(lists))
     cells = into_cells(listed, listed.select("bucket"), "node", LIST_ROWS).drop("bucket")
     found = materialize(map_cells(cells, lambda table: _compare(table, cosine), "node long, linked long, root long"),

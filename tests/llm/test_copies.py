@@ -92,6 +92,12 @@ def test_vectors_match_all_pairs(spark, monkeypatch, limit):
     assert all(r.kept == (r.vec_id == r.component_id) and r.component_id <= r.vec_id for r in rows.values())
 
 
+def test_two_close_vectors_are_linked(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.2])], "vec_id long, embedding array<float>")
+    rows = {tuple(r) for r in vectors.near_duplicate_vectors(table).collect()}
+    assert rows == {(1, 1, 1, True), (2, 1, 1, False)}
+
+
 def test_labels_join_linked_rows():
     label = np.arange(6)
     groups.join_labels(label, np.array([5, 3, 1]), np.array([3, 1, 4]))
