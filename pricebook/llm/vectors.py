@@ -1,13 +1,17 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
 A vector is described by its nearest reference points (pivots), nearest first.
-Similar vectors share most of them.  Every pair of a vector's pivots names an
-inverted list; two vectors meet in a list if they share two pivots at least,
-and the cosine of those that meet is checked in double precision.
+Similar vectors share most of them.  Every pair of a vector's pivots, or every
+single one, names an inverted list, and the cosine of vectors that meet in a
+list is checked in double precision.  How many pivots are needed depends on the
+vectors, so the links of some are searched among all, and the cheapest index
+that finds nearly all of these is used.
 """
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +24,13 @@ from pricebook.sources import materialize
 #: Vectors from which the pivots are chosen, and the most pivots chosen.
 PIVOT_SAMPLE = 4096
 PIVOTS = 128
-#: Pivots that describe a vector.
-NEAREST = 5
+#: Nearest pivots that describe a vector, and how many of them two vectors share when they meet; cheapest first.
+INDEXES = ((5, 2), (3, 1), (5, 1), (8, 1))
+#: The index in which all vectors meet.
+ALL_MEET = (0, 0)
+#: Vectors whose links are searched among all, and the share of links that an index must find.
+PROBES = 512
+LEAST_RECALL = 0.97
 #: Vectors of a list that are compared in one piece.
 LIST_ROWS = 1 << 13
 _ROWS = 1 << 9
@@ -54,19 +63,74 @@ def _unit(column: pa.Array | pa.ChunkedArray, size: int | None = None) -> np.nda
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-300)
 
 
-def _nearest_pivots(table: pa.RecordBatch, pivots: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(-(_unit(table.column("vector"), pivots.shape[1]) @ pivots.T), axis=1, kind="stable")
-    nearest = order[:, :NEAREST].astype(np.int32)
+def _nearest(units: np.ndarray, pivots: np.ndarray, most: int) -> np.ndarray:
+    return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :most].astype(np.int32)
+
+
+def _nearest_pivots(table: pa.RecordBatch, pivots: np.ndarray, most: int) -> pa.RecordBatch:
+    nearest = _nearest(_unit(table.column("vector"), pivots.shape[1]), pivots, most)
     return table.append_column("pivots", pa.array(list(nearest), pa.list_(pa.int32())))
 
 
+def _members(nearest: np.ndarray, most: int) -> np.ndarray:
+    """One row per vector, with 1 for each of its ``most`` nearest pivots."""
+    out = np.zeros((len(nearest), PIVOTS), np.float32)
+    np.put_along_axis(out, nearest[:, :most], 1, axis=1)
+    return out
+
+
+def _probe(table: pa.RecordBatch, probes: pa.Table, pivots: np.ndarray, indexes: list[tuple[int, int]],
+           cosine: float) -> pa.RecordBatch:
+    """Links of every probe with the vectors of ``table``, and how many of them each index finds."""
+    most = max(k for k, _ in indexes)
+    ours, theirs = (_unit(t["vector"], pivots.shape[1]) for t in (probes, table))
+    near_ours, near_theirs = _nearest(ours, pivots, most), _nearest(theirs, pivots, most)
+    members = [_members(near_ours, k).T for k, _ in indexes]
+    size, node = (np.array(probes[c].to_pylist()) for c in ("size", "node"))
+    links, found = np.zeros(len(ours), np.int64), np.zeros((len(indexes), len(ours)), np.int64)
+    for at in range(0, len(theirs), _ROWS):
+        rows = slice(at, at + _ROWS)
+        linked = (theirs[rows] @ ours.T >= cosine) & (table["size"].to_numpy()[rows, None] == size) \
+            & (table["node"].to_numpy()[rows, None] != node)
+        links += linked.sum(axis=0)
+        for i, (k, shared) in enumerate(indexes):
+            found[i] += (linked & (_members(near_theirs[rows], k) @ members[i] >= shared)).sum(axis=0)
+    some = np.flatnonzero(links)
+    return pa.RecordBatch.from_pydict({
+        "probe": pa.array(np.tile(some, len(indexes))), "index": pa.array(np.repeat(np.arange(len(indexes)), len(some))),
+        "links": pa.array(np.tile(links[some], len(indexes))), "found": pa.array(found[:, some].ravel())})
+
+
+def choose_index(nodes: DataFrame, probes: pa.Table, pivots: np.ndarray, cosine: float) -> tuple[int, int]:
+    """The cheapest index that finds the links of ``probes``, both of all together and of each on average.
+
+    With few pivots, an index would compare more than all pairs of vectors.
+    """
+    indexes = [(k, shared) for k, shared in INDEXES if comb(k, shared) ** 2 < comb(len(pivots), shared)]
+    if not indexes:
+        return ALL_MEET
+    shared = nodes.sparkSession.sparkContext.broadcast((probes, pivots))
+    counts = nodes.select("node", "vector", "size").mapInArrow(
+        lambda batches: (_probe(b, *shared.value, indexes, cosine) for b in batches if b.num_rows),
+        "probe long, index long, links long, found long")
+    per_probe = counts.groupBy("index", "probe").agg(F.sum("links").alias("links"), F.sum("found").alias("found"))
+    recall = {r["index"]: r["recall"] for r in per_probe.groupBy("index").agg(F.least(
+        F.sum("found") / F.sum("links"), F.avg(F.col("found") / F.col("links"))).alias("recall")).collect()}
+    return next((index for i, index in enumerate(indexes) if recall.get(i, 1.0) >= LEAST_RECALL), ALL_MEET)
+
+
 def _compare(table: pa.Table, cosine: float) -> pa.RecordBatch:
     """Links of every vector found in a cell: how many vectors, and the first row of its local group."""
     cell, part, node = (table[c].to_numpy() for c in ("cell", "part", "node"))
     weight, size = table["n"].to_numpy(), table["size"].to_numpy()
-    pivots = np.sort(np.stack(table["pivots"].to_pylist()), axis=1)
+    pivots = np.array(table["pivots"].to_pylist(), np.int64)
     bucket, halves = cell >> (2 * PART_BITS), cell & ((1 << 2 * PART_BITS) - 1)
     inside = (halves >> PART_BITS) == (halves & ((1 << PART_BITS) - 1))
+    # A pair may meet in several lists; that of its lowest shared pivots counts it.
+    low, high = np.divmod(bucket[:, None], PIVOTS)
+    earlier = (pivots < high) & (pivots != low)
+    marks = [np.bitwise_or.reduce(np.where(earlier & (pivots >> 6 == k), np.left_shift(np.int64(1), pivots & 63), 0), axis=1)
+             for k in range(PIVOTS >> 6)]
     units = _unit(table["vector"])
     linked, label = np.zeros(len(cell), np.int64), np.arange(len(cell))
     edges = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(cell))
@@ -76,13 +140,9 @@ def _compare(table: pa.Table, cosine: float) -> pa.RecordBatch:
             a, b = a + at, b + at
             keep = (a < b) & (size[a] == size[b]) & (inside[a] == (part[a] == part[b]))
             a, b = a[keep], b[keep]
-            # A pair may meet in several lists; that of its two lowest shared pivots counts it.
-            shared = (pivots[a][:, :, None] == pivots[b][:, None, :]).any(axis=2)
-            first = np.argmax(shared, axis=1)
-            rest = shared.copy()
-            rest[np.arange(len(a)), first] = False
-            home = (pivots.shape[1] < 2) | (pivots[a, first] * PIVOTS + pivots[a, np.argmax(rest, axis=1)] == bucket[a])
-            a, b = a[home], b[home]
+            for mark in marks:
+                home = (mark[a] & mark[b]) == 0
+                a, b = a[home], b[home]
             np.add.at(linked, a, weight[b])
             np.add.at(linked, b, weight[a])
             join_labels(label, a, b)
@@ -109,17 +169,22 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     nodes = keyed.filter("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("n"), F.min("vec_id").alias("least"), F.first("embedding").alias("vector"))
     nodes = materialize(nodes.withColumn("size", F.size("vector")), "vector_classes")
-    sample = nodes.select("node", "vector").orderBy(F.xxhash64("node")).limit(PIVOT_SAMPLE).toArrow()
-    pivots = spark.sparkContext.broadcast(choose_pivots(_unit(sample["vector"])) if sample.num_rows else np.zeros((0, 1)))
+    sample = nodes.select("node", "vector", "size").orderBy(F.xxhash64("node")).limit(PIVOT_SAMPLE).toArrow()
+    chosen = choose_pivots(_unit(sample["vector"])) if sample.num_rows else np.zeros((0, 1))
+    nearest, shared = choose_index(nodes, sample.slice(0, PROBES), chosen, cosine)
+    pivots = spark.sparkContext.broadcast(chosen)
 
-    described = nodes.mapInArrow(lambda batches: (_nearest_pivots(b, pivots.value) for b in batches if b.num_rows),
+    described = nodes.mapInArrow(lambda batches: (_nearest_pivots(b, pivots.value, nearest) for b in batches if b.num_rows),
                                  "node long, n long, least long, vector array<float>, size int, pivots array<int>")
     described = materialize(described.drop("least"), "described_vectors")
     ordered = F.sort_array("pivots")
-    lists = F.flatten(F.transform(ordered, lambda x, i: F.transform(
-        F.slice(ordered, i + 2, F.lit(NEAREST)), lambda y: (x * PIVOTS + y).cast("long"))))
-    # Vectors so close to each other that they have a single pivot all meet in one list.
-    lists = F.when(F.size("pivots") < 2, F.array(F.lit(0).cast("long"))).otherwise(lists)
+    if shared == 2:
+        lists = F.flatten(F.transform(ordered, lambda x, i: F.transform(
+            F.slice(ordered, i + 2, F.lit(nearest)), lambda y: (x * PIVOTS + y).cast("long"))))
+    elif shared == 1:
+        lists = F.transform(ordered, lambda x: (x * PIVOTS + x).cast("long"))
+    else:
+        lists = F.array(F.lit(0).cast("long"))
     listed = described.withColumn("bucket", F.explode(lists))
     cells = into_cells(listed, listed.select("bucket"), "node", LIST_ROWS).drop("bucket")
     found = materialize(map_cells(cells, lambda table: _compare(table, cosine), "node long, linked long, root long"),

@@ -98,6 +98,17 @@ def test_two_close_vectors_are_linked(spark):
     assert rows == {(1, 1, 1, True), (2, 1, 1, False)}
 
 
+@pytest.mark.parametrize("spread", [0.05, 0.035])
+def test_vectors_with_a_common_direction_are_linked(spark, spread):
+    draw = np.random.default_rng(3)
+    made = (np.full(64, 0.125) + draw.normal(0, spread, (800, 64))).astype(np.float32)
+    units = made / np.linalg.norm(made.astype(float), axis=1, keepdims=True)
+    links = int((units @ units.T >= 0.9).sum()) - len(made)
+    table = spark.createDataFrame(list(enumerate(made.tolist())), "vec_id long, embedding array<float>")
+    found = sum(r.n_links for r in vectors.near_duplicate_vectors(table).collect())
+    assert 0.95 * links <= found <= links and links > 0
+
+
 def test_labels_join_linked_rows():
     label = np.arange(6)
     groups.join_labels(label, np.array([5, 3, 1]), np.array([3, 1, 4]))
