@@ -25,14 +25,15 @@ CHANNELS = ("sell", "buy", "release", "private", "lowest", "cpo", "replace",
 
 # Price factors relative to the dealer retail price ("buy" is 0.95 of the
 # suggested asking price) for channels a fixed step from "buy", per
-# popularity class A, B, C.
+# popularity class A, B, C.  Written as sums, as a rounded constant may move a
+# price on a whole yuan.
 CHANNEL_FACTORS = {
-    "private": (0.923, 0.95 - 0.031, 0.95 - 0.02),
-    "cpo": (0.96, 0.96, 0.96),
-    "replace": (0.83, 0.95 - 0.14, 0.95 - 0.16),
-    "auction": (0.87, 0.95 - 0.1, 0.95 - 0.12),
-    "avg-buy": (0.944, 0.95 - 0.007, 0.95 - 0.003),
-    "avg-sell": (0.86, 0.95 - 0.1, 0.95 - 0.11),
+    "private": (0.95 - 0.027, 0.95 - 0.031, 0.95 - 0.02),
+    "cpo": (0.95 + 0.01, 0.95 + 0.01, 0.95 + 0.01),
+    "replace": (0.95 - 0.12, 0.95 - 0.14, 0.95 - 0.16),
+    "auction": (0.95 - 0.08, 0.95 - 0.1, 0.95 - 0.12),
+    "avg-buy": (0.95 - 0.006, 0.95 - 0.007, 0.95 - 0.003),
+    "avg-sell": (0.95 - 0.09, 0.95 - 0.1, 0.95 - 0.11),
 }
 # Offset subtracted from the margin-based dealer price for "lowest", per class.
 LOWEST_OFFSETS = (0.02, 0.025, 0.03)

@@ -152,15 +152,21 @@ def condition_grade(word) -> Column:
     return expr
 
 
-def channel_factors(margin_col, popularity: str = "A") -> list[tuple[str, Column]]:
-    """(intent, factor) pairs: each channel price is ``value / 0.95 * factor``."""
-    idx = "ABC".index(popularity)
+def channel_factors(margin_col, popularity: str | Column = "A") -> list[tuple[str, Column]]:
+    """(intent, factor) pairs: each channel price is ``value / 0.95 * factor``.
+
+    ``popularity`` is the class A, B or C of all rows, or a column with it.
+    """
+    def of_class(values: tuple) -> Column:
+        if isinstance(popularity, str):
+            return F.lit(values["ABC".index(popularity)])
+        return F.when(popularity == "B", values[1]).when(popularity == "C", values[2]).otherwise(values[0])
+
     sell = F.lit(0.95) * (F.lit(1.0) - margin_col)
     out = [("sell", sell), ("buy", F.lit(0.95)), ("release", F.lit(1.0)),
-           ("private", F.lit(CHANNEL_FACTORS["private"][idx])),
-           ("lowest", sell - F.lit(LOWEST_OFFSETS[idx]))]
+           ("private", of_class(CHANNEL_FACTORS["private"])), ("lowest", sell - of_class(LOWEST_OFFSETS))]
     for name in ("cpo", "replace", "auction", "avg-buy", "avg-sell"):
-        out.append((name, F.lit(CHANNEL_FACTORS[name][idx])))
+        out.append((name, of_class(CHANNEL_FACTORS[name])))
     return out
 
 
@@ -188,9 +194,9 @@ def emission_standard(raw) -> Column:
 def lowest_row(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The whole row with the smallest ``order`` tuple per group of ``keys``.
 
-    Written as a ``min`` over a struct so that it runs as a hash aggregate
-    with a map-side partial step: each group costs one row of state, however
-    large it is, and ties are broken by the trailing order columns.
+    Written as a ``min`` over a struct: Spark sorts its input within each task
+    and reduces it before the shuffle, so a group costs one row per task,
+    however large it is.  Ties are broken by the trailing order columns.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])

@@ -164,7 +164,7 @@ def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
     """Refresh step 1, per gearbox, with all gearboxes in one plan keyed by ``control``.
 
     A family with new retail evidence is anchored on its trim with the lowest
-    capped median and propagated; the family's catalog base trim gets the
+    capped median (ties: the lower list price, then the lower id) and propagated; the family's catalog base trim gets the
     result.  The prior book's base trim of that family takes the new price
     and today's date when it is that same trim.  Every prior base trim still
     in the catalog then re-prices its family, carrying its date.  Families
@@ -185,7 +185,7 @@ def refresh_book(prior: DataFrame, clean: DataFrame, catalog: DataFrame,
     capped = (capped if capped is not None else capped_medians(evidence, seg)).select("detail_slug", *seg, "capped")
     cand = catalog.filter(F.col("price_bn").isNotNull()).join(capped, ["detail_slug", *seg]) \
         .select(*family, "capped", "detail_slug", "price_bn")
-    anchors = lowest_row(cand, family, ["capped", "detail_slug"]).select(
+    anchors = lowest_row(cand, family, ["capped", "price_bn", "detail_slug"]).select(
         *family, F.col("price_bn").alias("anchor_bn"), F.col("capped").alias("anchor_price"),
         F.lit(cfg.as_of).alias("update_time"))
     cat_base = base_trims(catalog, family=family).select("detail_slug", *seg)

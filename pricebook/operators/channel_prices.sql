@@ -48,7 +48,7 @@ WITH r AS (
   SELECT request_id, used_years, margin, x.intent,
     value / 0.95::DOUBLE * CASE x.intent
       WHEN 'sell' THEN 0.95::DOUBLE * (1.0::DOUBLE - margin) WHEN 'buy' THEN 0.95::DOUBLE WHEN 'release' THEN 1.0::DOUBLE
-      WHEN 'private' THEN 0.923::DOUBLE WHEN 'lowest' THEN 0.95::DOUBLE * (1.0::DOUBLE - margin) - 0.02::DOUBLE
+      WHEN 'private' THEN 0.95::DOUBLE - 0.027::DOUBLE WHEN 'lowest' THEN 0.95::DOUBLE * (1.0::DOUBLE - margin) - 0.02::DOUBLE
       WHEN 'cpo' THEN 0.96::DOUBLE WHEN 'replace' THEN 0.83::DOUBLE WHEN 'auction' THEN 0.87::DOUBLE
       WHEN 'avg-buy' THEN 0.944::DOUBLE WHEN 'avg-sell' THEN 0.86::DOUBLE END AS price
   FROM mg CROSS JOIN (VALUES ('sell'), ('buy'), ('release'), ('private'), ('lowest'), ('cpo'), ('replace'),

@@ -35,7 +35,7 @@ cat AS (SELECT * FROM gcat WHERE price_bn IS NOT NULL),
 anch AS (
   SELECT control, brand_slug, model_slug, online_year, price_bn AS abn, capped AS ap FROM (
     SELECT cat.*, cap.capped,
-      row_number() OVER (PARTITION BY cat.control, brand_slug, model_slug, online_year ORDER BY cap.capped, cat.detail_slug) AS rn
+      row_number() OVER (PARTITION BY cat.control, brand_slug, model_slug, online_year ORDER BY cap.capped, cat.price_bn, cat.detail_slug) AS rn
     FROM cat JOIN cap USING (control, detail_slug)) WHERE rn = 1
 ), catbase AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY control, brand_slug, model_slug, online_year ORDER BY price_bn, detail_slug) AS rn

@@ -14,10 +14,7 @@ stream.
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.config import AUTOMATIC, DEFAULT_CONFIG, GRADES, RETAIL, PricingConfig
@@ -160,9 +157,10 @@ def value_vehicles(requests: DataFrame, book: DataFrame, city_factors: DataFrame
 
 
 def channel_prices(valued: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG,
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, popularity: Column | None = None) -> DataFrame:
     """Ten channel prices per valued request (value > 0), in channel order.
 
+    ``popularity`` may give a class per request instead of the configured one.
     Generated with ``inline`` over a literal array of structs: a projection,
     no join and no shuffle.
     """
@@ -170,7 +168,7 @@ def channel_prices(valued: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG,
     v = valued.filter(F.col("value") > 0).withColumn("margin", margin(F.col("value") / 10000, cfg))
     rows = F.array(*[F.struct(F.lit(name).alias("intent"),
                               (F.col("value") / F.lit(cfg.buy_share) * f).alias("price"))
-                     for name, f in channel_factors(F.col("margin"), cfg.popularity)])
+                     for name, f in channel_factors(F.col("margin"), cfg.popularity if popularity is None else popularity)])
     return v.select("request_id", *keep, "margin", "used_years", F.inline(rows))
 
 
@@ -178,11 +176,11 @@ def _grade_columns(price, grade_col):
     return [(price * grade_multiplier(grade_col, g)).cast("long").alias(g) for g in GRADES]
 
 
-def quote_matrix(channels: DataFrame) -> DataFrame:
+def quote_matrix(channels: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Four whole-yuan grade prices per channel; default grade from age."""
     grade = default_grade(F.col("used_years"))
     q = channels.withColumn("condition", grade)
-    return q.select("request_id", "intent", *_grade_columns(F.col("price"), F.col("condition")), "condition")
+    return q.select("request_id", "intent", *keep, *_grade_columns(F.col("price"), F.col("condition")), "condition")
 
 
 def quotes_nested(valued: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -226,9 +224,7 @@ def quotes_by_popularity(priced: DataFrame, categories: DataFrame, cfg: PricingC
         .agg(F.min(F.struct("id", "popular")).alias("_first"))
     popular = F.when(F.col("_first.popular").isin("B", "C"), F.col("_first.popular")).otherwise("A")
     good = priced.filter(F.col("reject").isNull()).join(classes, "model_slug", "left").withColumn("popularity", popular)
-    parts = [quote_matrix(channel_prices(good.filter(F.col("popularity") == p), replace(cfg, popularity=p)))
-             .withColumn("popularity", F.lit(p)) for p in "ABC"]
-    return reduce(DataFrame.unionByName, parts).select("request_id", "intent", "popularity", *GRADES, "condition")
+    return quote_matrix(channel_prices(good, cfg, ["popularity"], F.col("popularity")), ["popularity"])
 
 
 def predict_listings(listings: DataFrame, book: DataFrame, city_factors: DataFrame,

@@ -35,7 +35,12 @@ def _clean(t: Tables) -> DataFrame:
 
 
 def _evidence(t: Tables) -> DataFrame:
-    """What the fits read of the cleaned listings, written once for several stages."""
+    """What the fits read of the cleaned listings, written once for several stages.
+
+    Cleaning ends in a join by trim.  Grouping by trim right after it would
+    reuse that partitioning and put all listings of a trim into one task;
+    grouping the written rows combines them before they are shuffled.
+    """
     return materialize(_clean(t).select(*CL.EVIDENCE_COLUMNS), "price_evidence")
 
 
@@ -94,29 +99,29 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fits
 
 def trim_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.trim_medians(_clean(Tables(spark, data_dir)))
+    return FT.trim_medians(_evidence(Tables(spark, data_dir)))
 
 
 def capped_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.capped_medians(_clean(Tables(spark, data_dir)))
+    return FT.capped_medians(_evidence(Tables(spark, data_dir)))
 
 
 def trim_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.trim_deltas(_clean(Tables(spark, data_dir)), CFG)
+    return FT.trim_deltas(_evidence(Tables(spark, data_dir)), CFG)
 
 
 def fit_trim_slopes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     out = _out(spark, "fit_trim_slopes", out)
-    deltas = _written(FT.trim_deltas(_clean(Tables(spark, data_dir)), CFG), f"{out}/trim_deltas")
+    deltas = _written(FT.trim_deltas(_evidence(Tables(spark, data_dir)), CFG), f"{out}/trim_deltas")
     return _written(FT.fit_trim_slopes(deltas), f"{out}/trim_slopes")
 
 
 def registration_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.registration_deltas(_clean(Tables(spark, data_dir))).drop("control")
+    return FT.registration_deltas(_evidence(Tables(spark, data_dir))).drop("control")
 
 
 def fit_registration_slope(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.fit_registration_slope(FT.registration_deltas(_clean(Tables(spark, data_dir))))
+    return FT.fit_registration_slope(FT.registration_deltas(_evidence(Tables(spark, data_dir))))
 
 
 def fit_region_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +191,7 @@ def build_outside_catalog(spark: SparkSession, data_dir: str, out: str | None =
 # ---------------------------------------------------------------- book
 
 def _slopes(t: Tables) -> DataFrame:
-    return B.slopes_from(_clean(t), CFG)
+    return B.slopes_from(_evidence(t), CFG)
 
 
 def propagate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +201,7 @@ def propagate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_book(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    clean = _clean(t)
+    clean = _evidence(t)
     medians = materialize(FT.same_year_medians(clean), "trim_medians")
     book = B.build_book(clean, t.catalog, B.slopes_from(clean, CFG, medians=medians), CFG, medians)
     return _written(book, f"{_out(spark, 'build_book', out)}/observed_book")
@@ -214,7 +219,7 @@ def merge_appraisals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onboard_new_trims(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    slopes = B.slopes_from(_clean(t).filter(F.col("control") == AUTOMATIC), CFG)
+    slopes = B.slopes_from(_evidence(t).filter(F.col("control") == AUTOMATIC), CFG)
     return B.onboard_new_trims(t.book, t.catalog, t.appraisals, slopes, t.trims, CFG)
 
 
@@ -225,12 +230,12 @@ def refresh_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retain_observed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return B.retain_observed_prices(t.book, _clean(t))
+    return B.retain_observed_prices(t.book, _evidence(t))
 
 
 def screen_wholesale(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return B.screen_wholesale(_clean(t), t.book, CFG)
+    return B.screen_wholesale(_evidence(t), t.book, CFG)
 
 
 def wholesale_to_retail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +350,7 @@ def select_best_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_margin_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.fit_margin_curve(FT.margin_pairs(_clean(Tables(spark, data_dir))))
+    return FT.fit_margin_curve(FT.margin_pairs(_evidence(Tables(spark, data_dir))))
 
 
 # ---------------------------------------------------------------- reports

@@ -190,3 +190,22 @@ def test_split_is_exact_and_disjoint(spark):
     out = R.split_train_test(df, n=20).collect()
     assert len(out) == 50 and sum(r.train for r in out) == 20
     assert sorted(r.rank for r in out) == list(range(1, 51))
+
+
+def test_private_factor_is_a_difference_in_doubles(spark):
+    valued = spark.createDataFrame([(1, 123456.0, 3)], "request_id long, value double, used_years int")
+    price = {r.intent: r.price for r in V.channel_prices(valued).collect()}["private"]
+    assert price == 123456.0 / 0.95 * 0.9229999999999999 != 123456.0 / 0.95 * 0.923
+
+
+def test_refresh_breaks_ties_of_capped_medians_by_list_price(spark):
+    trims = "SELECT * FROM VALUES (1L, 12.0D), (2L, 10.0D) AS t(detail_slug, price_bn)"
+    family = "10L AS model_slug, 1L AS brand_slug, 2015 AS online_year, '自动' AS control"
+    catalog = spark.sql(f"SELECT *, {family} FROM ({trims})")
+    book = spark.sql(f"SELECT *, {family}, 5.0D AS median_price, DATE'2019-06-01' AS update_time, 'k' AS detail_model_slug "
+                     f"FROM ({trims})")
+    listings = spark.createDataFrame([], LISTINGS)
+    capped = spark.sql(f"SELECT detail_slug, '自动' AS control, 8.0D AS capped FROM ({trims})")
+    slopes = spark.sql("SELECT '自动' AS control, 4 AS used_years, 0.5D AS k")
+    out = B.refresh_book(book, listings, catalog, slopes=slopes, capped=capped)
+    assert {r.detail_slug: r.median_price for r in out.collect()} == {1: 9.0, 2: 8.0}
