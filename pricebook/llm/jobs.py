@@ -12,8 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.llm import (language, leaks, personal_data, pieces, quality, repeats, shards, simhash, tokens,
-                           vectors)
+from pricebook.llm import (copies, filters, language, leaks, personal_data, pieces, quality, repeats, shards, simhash,
+                           tokens, vectors, whitening)
 from pricebook.sources import table_path
 
 
@@ -73,3 +73,18 @@ def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in one of 16 shards."""
     return shards.assign_shards(_table(spark, data_dir, "documents"), shards=16)
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along its four strongest components, scaled to variance 1."""
+    return whitening.whiten_vectors(_table(spark, data_dir, "embeddings"), components=4)
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in any order, for each language."""
+    return filters.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def find_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and a digest of every text."""
+    return copies.exact_copies(_table(spark, data_dir, "documents"), digests=True)
