@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricebook.llm.text_slices import cut
+from pricebook.sources import materialize
 
 #: One text is sampled for about so many bytes, to place the ranges.
 SAMPLE_STEP = 1 << 16
-#: Bytes of text in a range, and in the trie of a task that reads documents.
+#: Most bytes of text in a range, and in the trie of a task that reads documents.
 RANGE_BYTES = 1 << 25
 HELD_BYTES = 1 << 25
 #: Characters by which samples are dealt to tasks; a longer common beginning is told apart within the task.
@@ -96,15 +97,15 @@ def _first_difference(before: bytes, text: bytes) -> bytes:
     return text[:_shared(text, before, 0) + 1]
 
 
-def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where ranges begin among the sorted samples of a task: at the first one and after each RANGE_BYTES."""
+def _starts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Where ranges begin among the sorted samples of a task: at the first one and after ``most`` samples."""
     before, seen = None, 0
     for batch in batches:
         found = []
         for text in (t.encode() for t in batch.column("text").to_pylist()):
             if before is None:
                 found.append(text.decode()[:HEAD].encode())
-            elif seen >= RANGE_BYTES // SAMPLE_STEP and text != before:
+            elif seen >= most and text != before:
                 found.append(_first_difference(before, text))
                 seen = 0
             before, seen = text, seen + 1
@@ -112,11 +113,12 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_ranges(docs: DataFrame) -> list[bytes]:
-    """Sorted prefixes; each begins a range of texts."""
+    """Sorted prefixes; each begins a range of RANGE_BYTES of text, or less so that every task has a few ranges."""
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = docs.select("text").filter(F.rand(7) * SAMPLE_STEP < F.octet_length("text"))
+    sample = materialize(docs.select("text").filter(F.rand(7) * SAMPLE_STEP < F.octet_length("text")), "sampled_texts")
+    most = min(RANGE_BYTES // SAMPLE_STEP, sample.count() // (4 * tasks) + 1)
     ordered = sample.repartitionByRange(tasks, F.substring("text", 1, HEAD)).sortWithinPartitions("text")
-    return sorted(set(ordered.mapInArrow(_starts, "start binary").toArrow()["start"].to_pylist()))
+    return sorted(set(ordered.mapInArrow(lambda batches: _starts(batches, most), "start binary").toArrow()["start"].to_pylist()))
 
 
 def _sent(batches: Iterator[pa.RecordBatch], starts: list[bytes], describe: Callable[[bytes], int]) -> Iterator[pa.RecordBatch]:
