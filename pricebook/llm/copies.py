@@ -77,6 +77,8 @@ def exact_copies(docs: DataFrame, digests: bool = False) -> DataFrame:
     last = F.max(F.struct("doc_id", "row")).alias("last")
     groups = rows.filter("text_sha256 IS NOT NULL").groupBy(F.col("text_sha256").alias("digest")) \
         .agg(F.count(F.lit(1)).alias("n"), last).filter("n > 1")
+    # Spark splits a large group over tasks only if the join reads both sides as they are stored.
+    groups = materialize(groups, "text_groups")
     # Rows without a digest get a key of their own, so that they don't meet in one task.
     key = F.coalesce("text_sha256", F.col("row").cast("string"))
     alone = F.col("n").isNull()
