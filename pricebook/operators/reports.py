@@ -85,15 +85,15 @@ def accuracy_report(scored: DataFrame, before="2019-07-01") -> DataFrame:
     return overall.unionByName(weekly_accuracy_by_band(scored, before))
 
 
-def error_summary(backtest: DataFrame) -> DataFrame:
-    """Share of deals within 5% and over 30%, and log errors of both estimates."""
+def error_summary(backtest: DataFrame, *keys: str) -> DataFrame:
+    """Share of deals within 5% and over 30%, and log errors of both estimates, for each value of ``keys``."""
     both = F.col("new_sell_price").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0)
     rate = F.try_divide(F.abs(F.col("new_sell_price") - F.col("price")), F.col("price"))
     pos_new = (F.col("new_sell_price") > 0) & (F.col("price") > 0)
     pos_old = (F.col("eval_price") > 0) & (F.col("price") > 0)
     sq_new = F.pow(F.log(F.col("new_sell_price")) - F.log(F.col("price")), 2)
     sq_old = F.pow(F.log(F.col("eval_price")) - F.log(F.col("price")), 2)
-    return backtest.agg(
+    return backtest.groupBy(*keys).agg(
         F.count_if(both).alias("n"),
         F.count_if(both & (rate <= 0.05)).alias("n_within_5"),
         F.count_if(both & (rate > 0.30)).alias("n_over_30"),

@@ -9,6 +9,8 @@ are written once and read back, which cuts the lineage.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,13 +110,18 @@ def quote_by_popularity(requests: DataFrame, book: DataFrame, city_factors: Data
     return requests.sparkSession.read.parquet(f"{out}/quotes")
 
 
+def observed_book(clean: DataFrame, catalog: DataFrame, trims: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The book of cleaned evidence that is stored, one row per trim and public key."""
+    medians = materialize(FT.same_year_medians(clean), "trim_medians")
+    slopes = B.slopes_from(clean, cfg, medians=medians)
+    return C.attach_public_key(B.build_book(clean, catalog, slopes, cfg, medians), trims, require_match=True)
+
+
 def value_from_listings(listings: DataFrame, catalog: DataFrame, geo: DataFrame, trims: DataFrame,
                         requests: DataFrame, out: str, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """From raw listings to quotes: book and region factors from one cleaned table."""
     clean = materialize(CL.clean_listings(listings, geo, cfg).select(*CL.EVIDENCE_COLUMNS), "price_evidence")
-    medians = materialize(FT.same_year_medians(clean), "trim_medians")
-    slopes = B.slopes_from(clean, cfg, medians=medians)
-    book = C.attach_public_key(B.build_book(clean, catalog, slopes, cfg, medians), trims, require_match=True)
+    book = observed_book(clean, catalog, trims, cfg)
     book.write.mode("overwrite").parquet(f"{out}/book")
     factors = region_factors(clean, geo, cfg)
     factors.write.mode("overwrite").parquet(f"{out}/city_factors")
@@ -223,6 +230,37 @@ def backtest(deals: DataFrame, book: DataFrame, city_factors: DataFrame, out: st
     return deals.sparkSession.read.parquet(f"{out}/backtest")
 
 
+def walk_forward_backtest(deals: DataFrame, listings: DataFrame, catalog: DataFrame, geo: DataFrame, trims: DataFrame,
+                          out: str, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Value the deals of each month with what was known when it began, and summarise the errors by month.
+
+    Book and region factors of a month come only from listings crawled before
+    its first day, which is also the as-of date and the date of its deals.
+    Every deal is written to ``out/estimates`` with its month and estimate.
+    """
+    spark, store = deals.sparkSession, f"{out}/estimates"
+    deals = deals.dropDuplicates(["id"]).withColumn("month", F.trunc("deal_date", "month"))
+    months = sorted(r["month"] for r in deals.select("month").distinct().collect())
+
+    def estimate(month: _dt.date) -> None:
+        then = replace(cfg, as_of=month)
+        known = CL.clean_listings(listings.filter(F.col("create_time") < F.lit(month)), geo, then)
+        clean = materialize(known.select(*CL.EVIDENCE_COLUMNS), "price_evidence")
+        estimates = V.backtest_deals(deals.filter(F.col("month") == F.lit(month)).drop("month"),
+                                     observed_book(clean, catalog, trims, then), region_factors(clean, geo, then), then)
+        estimates.write.mode("overwrite").parquet(f"{store}/month={month}")
+    # A month's stages are small beside those of a full build, so a few months share the cluster.
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(estimate, months))
+    if not months:
+        return spark.createDataFrame([], "month date, n_deals long, n long, n_within_5 long, n_over_30 long, log_error_new double, "
+                                         "log_error_old double, n_log_new long, n_log_old long")
+    found = spark.read.option("basePath", store).parquet(*(f"{store}/month={m}" for m in months)) \
+        .withColumn("month", F.col("month").cast("date"))
+    summary = R.error_summary(found, "month")
+    return found.groupBy("month").agg(F.count(F.lit(1)).alias("n_deals")).join(summary, "month")
+
+
 def replace_where(target: DataFrame, fresh: DataFrame, predicate, out: str) -> DataFrame:
     """Delete the rows matching ``predicate`` and append ``fresh``, as a new version.
 

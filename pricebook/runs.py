@@ -19,6 +19,7 @@ from pricebook.operators import book as B
 from pricebook.operators import catalog as C
 from pricebook.operators import clean as CL
 from pricebook.operators import fit as FT
+from pricebook.operators import matching as M
 from pricebook.operators import ml as ML
 from pricebook.operators import reports as R
 from pricebook.operators import valuation as V
@@ -316,6 +317,16 @@ def backtest_deals(spark: SparkSession, data_dir: str, out: str | None = None) -
     return P.backtest(t.deals, t.book, t.city_factors, _out(spark, "backtest", out), CFG)
 
 
+def match_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return M.match_deals(t.deals, t.catalog, t.trims)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return P.walk_forward_backtest(t.deals, t.listings, t.catalog, t.geo, t.trims, _out(spark, "walk_forward_backtest", out), CFG)
+
+
 def normalize_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.normalize_condition(Tables(spark, data_dir).deals, CFG)
 

@@ -12,9 +12,12 @@ whose keys live in the partitioned, checkpointed state store (set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider when
 the key set outgrows memory):
 
-* requests carry no bound on lateness, so every request id is kept in state;
-* listings and predictions promise a bound (60 and 20 days), so their state
-  is evicted a day after it.
+* every request id is kept in state, as a request may be retried at any time;
+* listings and predictions are forgotten some time after they arrived (61 and
+  21 days by default).
+
+Time is counted from the arrival of a row, not from the time it carries.  So no
+row is ever too late to be processed, however old it is.
 """
 
 from __future__ import annotations
@@ -50,20 +53,19 @@ def _source(spark: SparkSession, schema, source: str, files_per_batch: int | Non
 
 
 def _run(stream: DataFrame, handler, checkpoint: str):
-    """Process everything available now, then stop; a rerun resumes from the checkpoint.
-
-    Rows later than the promised bound would vanish without a trace, so they
-    raise an error.
-    """
+    """Process everything available now, then stop; a rerun resumes from the checkpoint."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
-    if late:
-        raise RuntimeError(f"{late} rows came later than the stream allows and were not counted; raise its bound")
     return query
 
 
+def _drop_repeats(stream: DataFrame, keys: list[str], remembered: str) -> DataFrame:
+    """One row for all that arrive with the same ``keys`` within the time ``remembered`` after the first."""
+    return stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remembered) \
+        .dropDuplicatesWithinWatermark(keys).drop("_arrived")
+
+
 def stream_value_requests(spark: SparkSession, source: str, book: DataFrame, city_factors: DataFrame,
                           out: str, checkpoint: str, files_per_batch: int | None = 1,
                           cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -86,18 +88,17 @@ def stream_value_requests(spark: SparkSession, source: str, book: DataFrame, cit
 
 
 def stream_ingest_listings(spark: SparkSession, source: str, geo: DataFrame, out: str, checkpoint: str,
-                           files_per_batch: int | None = 1, late: str = "61 days",
+                           files_per_batch: int | None = 1, remembered: str = "61 days",
                            cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Validate crawled listings as they arrive; accepted rows to ``out/listings``, failures quarantined.
 
-    Exact repeats (same id and crawl time) are dropped with watermarked state
-    that keeps each key for ``late`` of crawl time.
+    Exact repeats (same id and crawl time) are dropped if they arrive within the
+    time ``remembered``.
     """
     from pricebook.plans import check_listings
-    stream = (_source(spark, LISTINGS, source, files_per_batch)
-              .withColumn("price", F.when(~F.isnan("price"), F.col("price")))
-              .withWatermark("create_time", late)
-              .dropDuplicates(["id", "create_time"]))
+    stream = _drop_repeats(_source(spark, LISTINGS, source, files_per_batch)
+                           .withColumn("price", F.when(~F.isnan("price"), F.col("price"))),
+                           ["id", "create_time"], remembered)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = check_listings(batch, geo, cfg).persist()
@@ -133,16 +134,15 @@ def weekly_from_daily(daily: DataFrame) -> DataFrame:
 
 
 def stream_weekly_accuracy(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           files_per_batch: int | None = 1, late: str = "21 days", before="2019-07-01") -> DataFrame:
+                           files_per_batch: int | None = 1, remembered: str = "21 days", before="2019-07-01") -> DataFrame:
     """Weekly hit rate maintained as predictions arrive; repeats counted once.
 
     Each micro-batch adds per-day partial counts; the weekly table is derived
     from those day totals, so late rows land in their own week.
     """
-    stream = (_source(spark, PREDICTIONS, source, files_per_batch)
-              .filter(F.col("created_on") < F.lit(before).cast("timestamp"))
-              .withWatermark("created_on", late)
-              .dropDuplicates(["id", "created_on"]))
+    stream = _drop_repeats(_source(spark, PREDICTIONS, source, files_per_batch)
+                           .filter(F.col("created_on") < F.lit(before).cast("timestamp")),
+                           ["id", "created_on"], remembered)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = R.score_accuracy(batch).select("created_on", "hit")

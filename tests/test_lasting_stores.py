@@ -57,9 +57,9 @@ def test_a_huge_year_is_rejected(spark, tiny):
     assert quotes.count() == 0 and rejected.count() == 1
 
 
-def test_predictions_twenty_days_late_are_counted(spark, store):
+def test_rows_that_arrive_late_are_counted(spark, store):
     day = datetime.datetime(2019, 5, 1)
-    for i, late in enumerate((0, 1, 19, 20)):
+    for i, late in enumerate((0, 1, 20, 300)):
         row = {f.name: None for f in PREDICTIONS} | {
             "id": i, "price": 100.0, "buy_price": 100.0, "created_on": day - datetime.timedelta(days=late)}
         spark.createDataFrame([row], PREDICTIONS).coalesce(1).write.mode("append").parquet(f"{store}/in")

@@ -15,7 +15,7 @@ EAGER = {"full_build", "value_requests", "value_from_listings", "publish_snapsho
          "daily_refresh", "accuracy_report", "sync_public_trims", "backtest_deals", "split_train_test",
          "stream_value_requests", "stream_ingest_listings", "stream_weekly_accuracy", "train_price_model",
          "tune_price_model", "score_catalog", "audit_residuals", "compare_experiments", "deals_to_evidence",
-         "error_summary"}
+         "error_summary", "walk_forward_backtest"}
 PURE = sorted(n for n in dir(runs) if not n.startswith("_") and callable(getattr(runs, n))
               and getattr(getattr(runs, n), "__module__", "") == "pricebook.runs" and n not in EAGER)
 

@@ -60,7 +60,7 @@ def test_grid_search_reports_every_setting_and_one_best(spark, tiny):
     t = Tables(spark, tiny)
     data = ML.with_split(ML.build_features(runs._clean(t), t.geo), t.listings)
     rows = ML.tune_price_model(data, ML.BASIC_FEATURES, folds=3, trees=3, depths=(2, 3), steps=(0.3, 1.0),
-                               subsamples=(1.0,), parallelism=4)
+                               subsamples=(1.0,))
     assert len(rows) == 4 and sum(r[5] for r in rows) == 1
     best = min(rows, key=lambda r: r[3])
     assert best[5] and all(r[4] >= 0 for r in rows)
