@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a cell number for each of the two parts whose rows meet in it.
-PART_BITS = 15
+#: A cell is a bucket and the numbers of the two parts of it that meet there.
+CELL = ("bucket", "low", "high")
 
 
 def into_cells(rows: DataFrame, sizes_from: DataFrame, id_column: str, limit: int) -> DataFrame:
@@ -18,8 +18,9 @@ def into_cells(rows: DataFrame, sizes_from: DataFrame, id_column: str, limit: in
 
     A bucket of up to ``limit`` rows is one cell.  A larger one is split into
     parts by a hash of ``id_column``, and every two parts share a cell, so a
-    task holds two parts at most.  Adds ``part`` and ``cell``; rows of one part
-    meet in several cells, of which the one with equal halves counts.
+    task holds two parts at most.  Adds ``part`` and the cell's ``low`` and
+    ``high`` part; rows of one part meet in several cells, of which the one
+    where both are equal counts.
     ``sizes_from`` has the bucket column of the same rows.
     """
     large = sizes_from.groupBy("bucket").count().filter(F.col("count") > limit).select(
@@ -27,21 +28,29 @@ def into_cells(rows: DataFrame, sizes_from: DataFrame, id_column: str, limit: in
     dealt = rows.join(large, "bucket", "left").withColumn("parts", F.coalesce("parts", F.lit(1))) \
         .withColumn("part", F.pmod(F.xxhash64(id_column), F.col("parts")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cell = F.shiftleft(F.shiftleft("bucket", PART_BITS) + F.least("part", "other"), PART_BITS) + F.greatest("part", "other")
-    return dealt.withColumn("cell", cell).drop("parts", "other")
+    return dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
+
+
+def _cell_numbers(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Sorted rows numbered by cell, from 0 on."""
+    steps = np.zeros(rows.num_rows, bool)
+    for column in CELL:
+        value = rows[column].to_numpy()
+        steps[1:] |= value[1:] != value[:-1]
+    return np.cumsum(steps)
 
 
 def map_cells(rows: DataFrame, work: Callable[[pa.Table], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply ``work`` to tables that hold whole cells, sorted by ``cell``."""
+    """Apply ``work`` to tables that hold whole cells, with a sorted number ``cell`` for each."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            cells = batch.column("cell").to_numpy()
+            cells = _cell_numbers(batch)
             cut = int(np.searchsorted(cells, cells[-1]))
-            if held and (cut or held[-1].column("cell")[-1].as_py() != cells[0]):
+            if held and (cut or any(held[-1].column(c)[-1] != batch.column(c)[0] for c in CELL)):
                 yield pa.Table.from_batches([*held, batch.slice(0, cut)])
                 held = []
             elif cut:
@@ -52,11 +61,11 @@ def map_cells(rows: DataFrame, work: Callable[[pa.Table], pa.RecordBatch | None]
 
     def run(batches):
         for table in whole(batches):
-            out = work(table)
+            out = work(table.append_column("cell", pa.array(_cell_numbers(table))))
             if out is not None:
                 yield out
 
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, schema)
+    return rows.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(run, schema)
 
 
 def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pricebook.llm.bitmap import in_bitmap, name_bitmap
 from pricebook.llm.text_slices import TextSlice, Words, find_words, map_slices, name_pair, name_words
+from pricebook.sources import materialize
 
 #: Words that name a unit when they follow a number.
 UNITS = ("mm cm m km in inch inches ft foot feet yd mi mile miles mg g kg t lb lbs oz ml cl l s sec second seconds min "
@@ -104,18 +105,45 @@ def template_windows(part: TextSlice, width: int):
             np.repeat([False, True], [len(at), len(again)]), slot, opening)
 
 
-def _windows(part: TextSlice, width: int, key: str, bitmap: np.ndarray | None = None) -> pa.RecordBatch | None:
+def _short_windows(part: TextSlice, words: Words, value: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and names of all windows of ``size`` words, as they are.
+
+    One or two words count only where they are a sentence or line of their own.
+    """
+    at = np.flatnonzero(words.row[:max(len(value) - size + 1, 0)] == words.row[size - 1:])
+    if size < 3 and len(at):
+        ends = np.append(0, np.cumsum(_SENTENCE_END[part.data]))
+        last, row = at + size - 1, words.row[at]
+        before = np.where(at > words.first[row], words.stop[at - 1], words.start[at])
+        after = np.where(last + 1 < words.first[row + 1], words.start[np.minimum(last + 1, len(value) - 1)], words.stop[last])
+        opens = (at == words.first[row]) | (ends[words.start[at]] > ends[before])
+        closes = (last + 1 == words.first[row + 1]) | (ends[after] > ends[words.stop[last]])
+        at = at[opens & closes]
+    return at, _join(value, at, size)
+
+
+def _windows(part: TextSlice, width: int, key: str, short: list[int] | range, bitmap: np.ndarray | None = None) -> pa.RecordBatch | None:
+    """Windows of ``width`` words, and of the sizes ``short``; without a bitmap, the latter are of texts of that size."""
     words, value, at, name, second, slot, opening = template_windows(part, width)
+    stop = at + width
+    for size in short:
+        more, more_name = _short_windows(part, words, value, size)
+        if bitmap is None:
+            whole = np.diff(words.first)[words.row[more]] == size
+            more, more_name = more[whole], more_name[whole]
+        at, name, second = np.append(at, more), np.append(name, more_name), np.append(second, np.zeros(len(more), bool))
+        stop = np.append(stop, more)  # word for word, so without values to compare
     if bitmap is not None:
         keep = in_bitmap(bitmap, name)
-        at, name, second = at[keep], name[keep], second[keep]
+        at, name, second, stop = at[keep], name[keep], second[keep], stop[keep]
     if not len(at):
         return None
     row = words.row[at]
     either = slot | opening
-    marks = [(either if twice else slot)[a:a + width] for a, twice in zip(at.tolist(), second.tolist())]
-    values = [value[a:a + width][m].view(np.int64) for a, m in zip(at.tolist(), marks)]
-    openers = [(opening[a:a + width] & twice)[m] for a, m, twice in zip(at.tolist(), marks, second.tolist())]
+    spans = list(zip(at.tolist(), stop.tolist(), second.tolist()))
+    marks = [(either if twice else slot)[a:b] for a, b, twice in spans]
+    values = [value[a:b][m].view(np.int64) for (a, b, _), m in zip(spans, marks)]
+    openers = [(opening[a:b] & twice)[m] for (a, b, twice), m in zip(spans, marks)]
     columns = {c: part.rows.column(c).take(pa.array(row)) for c in key.split()}
     return pa.RecordBatch.from_pydict(columns | {
         "name": pa.array(name.view(np.int64)), "position": pa.array((at - words.first[row]).astype(np.int32)),
@@ -138,7 +166,7 @@ def _compared(chosen: list[tuple[Window, Window]], width: int, n_words: int) ->
     word that opens a sentence in both says nothing, unless it is paired with
     another word too.
     """
-    covered = {word for ours, _ in chosen for word in range(ours.position, ours.position + width)}
+    covered = {word for ours, _ in chosen for word in range(ours.position, min(ours.position + width, n_words))}
     pairs, same = set(), set()
     for ours, theirs in chosen:
         for a, b, *opener in zip(ours.slots, theirs.slots, ours.openers, theirs.openers):
@@ -204,14 +232,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: flo
     Returns one row for each document and item found: doc_id, text_key (hash of
     the text), item_id, covered (share of the item's words), n_slots (values
     compared) and reworded (some value differs).  Items with fewer than
-    ``width`` words, null texts and empty texts match nothing.
+    ``width`` words are found only word for word, and those of one or two words
+    only as a sentence or line of their own.  Texts without words match nothing.
     """
     columns = "name long, position int, n_words int, slots array<long>, openers array<boolean>"
-    items = map_slices(benchmark.select("item_id", "text"), lambda part: _windows(part, width, "item_id"),
+    items = map_slices(benchmark.select("item_id", "text"), lambda part: _windows(part, width, "item_id", range(1, width)),
                        f"item_id long, {columns}").dropDuplicates(["item_id", "name", "position"])
+    short = [r["n_words"] for r in items.filter(F.col("n_words") < width).select("n_words").distinct().collect()]
     bitmap = docs.sparkSession.sparkContext.broadcast(name_bitmap(items.select("name"), BITMAP_BITS))
     texts = docs.filter("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    found = map_slices(texts, lambda part: _windows(part, width, "doc_id text_key", bitmap.value),
+    found = map_slices(texts, lambda part: _windows(part, width, "doc_id text_key", short, bitmap.value),
                        f"doc_id long, text_key long, {columns}").drop("n_words")
     spots = items.groupBy("item_id", "name").agg(
         F.first("n_words").alias("n_words"), F.collect_list(F.struct("position", "slots", "openers")).alias("spots"))
@@ -228,4 +258,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: flo
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
     leaked = find_leaks(docs, benchmark, width, share).select(F.col("text_key").alias("_leaked")).distinct()
+    # A stored table has a known size, so Spark broadcasts it where it is small and leaves the texts in place.
+    leaked = materialize(leaked, "leaked_texts")
     return docs.join(leaked, F.xxhash64(docs["text"]) == F.col("_leaked"), "left_anti")

@@ -184,6 +184,42 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
                         joined(*BASE_KINDS, *MORE_KINDS).alias("spans"))
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with its sorted ``spans`` replaced.
+
+    Spark counts characters from the start of a string, so the text is cut into
+    stretches of about the square root of the number of spans first.
+    """
+    def with_block(block: Column) -> Column:
+        last = F.ceil(F.size(spans) / block).cast("int") - 1
+
+        def own(k: Column) -> Column:
+            return F.slice(spans, k * block + 1, block)
+
+        # Where each stretch begins: behind all spans before it.
+        starts = F.aggregate(F.sequence(F.lit(0), last), F.array(F.lit(0)), lambda a, k: F.concat(a, F.array(
+            F.greatest(F.element_at(a, -1), F.array_max(F.transform(own(k), lambda s: s["stop"]))))))
+
+        def stretch(k: Column, at: Column, to: Column) -> Column:
+            return _let(F.substr(text, at + 1, to - at), lambda piece: F.aggregate(
+                own(k), F.struct(at.alias("at"), F.array().cast("array<string>").alias("out")),
+                lambda done, s: _mask_next(piece, at, done, s), lambda done: F.array_join(done["out"], "")))
+
+        return _let(starts, lambda s: F.concat(F.array_join(F.transform(
+            F.sequence(F.lit(0), last), lambda k: stretch(k, F.get(s, k), F.get(s, k + 1))), ""),
+            F.substr(text, F.element_at(s, -1) + 1)))
+
+    return _let(F.ceil(F.sqrt(F.size(spans))).cast("int"), with_block)
+
+
+def _mask_next(piece: Column, first: Column, done: Column, s: Column) -> Column:
+    """Add the text before span ``s`` and its mask, unless an earlier span covers its start."""
+    plain = F.substr(piece, done["at"] - first + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+    mask = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+    out = F.when(s["start"] >= done["at"], F.concat(done["out"], F.array(plain, mask))).otherwise(done["out"])
+    return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), out.alias("out"))
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with all spans in ``text`` replaced by their kind, as in [EMAIL].
 
@@ -194,15 +230,6 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     every = F.array_sort(F.concat(*(F.transform(F.col(k), lambda s: F.struct(
         s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))) for k in (*BASE_KINDS, *MORE_KINDS))))
 
-    def step(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        plain = F.substr("text", done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        out = F.when(fresh, F.concat(done["out"], F.array(plain, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))) \
-            .otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), out.alias("out"))
-
-    masked = _let(every, lambda spans: F.when(F.size(spans) == 0, F.col("text")).otherwise(F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), step,
-        lambda done: F.concat(F.array_join(done["out"], ""), F.substr("text", done["at"] + 1)))))
+    masked = _let(every, lambda spans: F.when(F.size(spans) == 0, F.col("text")).otherwise(_masked(F.col("text"), spans)))
     return found.select("row", masked.alias("masked")).select(
         *(F.col("masked").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

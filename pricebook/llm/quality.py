@@ -17,8 +17,6 @@ from pyspark.sql.types import StructType
 from pricebook.llm.sampling import remainder, spread_sample
 from pricebook.llm.text_slices import TextSlice, find_words, map_slices, name_words
 
-#: Texts of either kind that a model is fitted on.
-LEARN_FROM = 20_000
 HIDDEN, STEPS, BATCH, RATE = 16, 1500, 512, 0.01
 
 _BYTES = np.arange(256)
@@ -109,11 +107,12 @@ def _feature_rows(docs: DataFrame) -> np.ndarray:
     return np.array(rows["x"].to_pylist(), float)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+def learn_quality(docs: DataFrame, labels: DataFrame, learn_from: int = 20_000) -> QualityModel | None:
     """A model of the texts that ``labels`` (doc_id, quality) marks with 1.
 
-    The positives are about LEARN_FROM labelled good texts, the unlabelled about
-    as many of all ``docs``, both chosen by a hash of doc_id.  The share of good
+    The positives are about ``learn_from`` labelled good texts, the unlabelled
+    about as many of all ``docs``, both chosen by a hash of doc_id.  A model with
+    so few weights gains nothing from more.  The share of good
     texts is estimated from the labels.  A document with several labels counts
     by their mean.  Without a good text there is no model.
     """
@@ -122,11 +121,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     shares = marks.groupBy("good").count().collect()
     total = sum(r["count"] for r in shares)
     texts = docs.select("doc_id", "text")
-    chosen = spread_sample(marks.filter("good"), LEARN_FROM, "good", "doc_id").select("doc_id")
+    chosen = spread_sample(marks.filter("good"), learn_from, "good", "doc_id").select("doc_id")
     good = _feature_rows(texts.join(F.broadcast(chosen), "doc_id", "left_semi"))
     if not len(good):
         return None
-    every = spread_sample(texts.withColumn("all", F.lit(1)), LEARN_FROM, "all", "doc_id")
+    every = spread_sample(texts.withColumn("all", F.lit(1)), learn_from, "all", "doc_id")
     unlabelled = _feature_rows(every)
     prior = sum(r["count"] for r in shares if r["good"]) / total
     return QualityModel(good, unlabelled, min(prior, 0.99))
@@ -143,6 +142,13 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
                       StructType(docs.schema.fields[:]).add("score", "double").add("predicted", "integer"))
 
 
+def keep_good(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The documents with a score of at least 0.5, with all their columns.  Without a model all stay."""
+    if model is None:
+        return docs
+    return map_slices(docs, lambda part: part.rows.filter(pa.array(model.score(features(part)) >= 0.5)), docs.schema)
+
+
 def _scored(part: TextSlice, model: QualityModel | None, rows: pa.RecordBatch) -> pa.RecordBatch:
     score = model.score(features(part)) if model else np.full(rows.num_rows, 0.5)
     return pa.RecordBatch.from_arrays([*rows.columns, pa.array(score), pa.array((score >= 0.5).astype(np.int32))],

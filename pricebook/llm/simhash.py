@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.llm.components import connected_components
-from pricebook.llm.groups import into_cells, join_labels, map_cells
+from pricebook.llm.groups import CELL, into_cells, join_labels, map_cells
 from pricebook.llm.text_slices import TextSlice, map_slices
 from pricebook.sources import materialize
 
@@ -147,7 +147,7 @@ def _groups(prints: DataFrame, distance: int) -> DataFrame:
     row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
     nodes = prints.groupBy("print").agg(F.min(row).alias("first"))
     sharded = nodes.select("print", F.explode(block_keys(F.col("print"), distance)).alias("bucket"))
-    cells = into_cells(sharded, sharded, "print", SHARD_ROWS).select("cell", "print")
+    cells = into_cells(sharded, sharded, "print", SHARD_ROWS).select(*CELL, "print")
     links = map_cells(cells, lambda table: _local_links(table, distance), "a long, b long")
     roots = connected_components(links).toDF("print", "root")
     placed = nodes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
@@ -172,10 +172,20 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
     """One document of each group of near duplicates, with all its columns.
 
     The row with the smallest doc_id stays, and only one of rows that are
-    repeated with doc_id and text.
+    repeated with doc_id and text.  Texts are shuffled only if the keys of the
+    rows to drop are too many to broadcast.
     """
     prints = materialize(simhash(docs, shingle), "fingerprints")
-    kept = _groups(prints, distance).select(F.col("first.row_key").alias("_kept")).distinct()
-    same = Window.partitionBy("_kept").orderBy("_kept")
-    return docs.join(kept, F.xxhash64("doc_id", "text") == F.col("_kept")) \
-        .withColumn("_copy", F.row_number().over(same)).filter("_copy = 1").select(docs.columns)
+    rows = prints.groupBy("print", "row_key").count()
+    judged = materialize(rows.join(_groups(prints, distance), "print").select(
+        F.col("row_key").alias("_key"), (F.col("first.row_key") == F.col("row_key")).alias("_first"), "count"), "judged_rows")
+    own_key = F.xxhash64(docs["doc_id"], docs["text"])
+    # Stored tables have a known size, by which Spark chooses the join.
+    gone = materialize(judged.filter("NOT _first OR count > 1").select("_key"), "dropped_rows")
+    kept = docs.join(gone, own_key == F.col("_key"), "left_anti")
+    repeated = materialize(judged.filter("_first AND count > 1").select("_key"), "repeated_rows")
+    if repeated.isEmpty():
+        return kept
+    same = Window.partitionBy("_key").orderBy("_key")
+    once = docs.join(repeated, own_key == F.col("_key")).withColumn("_copy", F.row_number().over(same)).filter("_copy = 1")
+    return kept.unionByName(once.select(*(docs[c] for c in docs.columns)))

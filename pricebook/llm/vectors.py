@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.components import connected_components
-from pricebook.llm.groups import PART_BITS, into_cells, join_labels, map_cells
+from pricebook.llm.groups import into_cells, join_labels, map_cells
 from pricebook.sources import materialize
 
 #: Vectors from which the pivots are chosen, and the most pivots chosen.
@@ -124,8 +124,7 @@ def _compare(table: pa.Table, cosine: float) -> pa.RecordBatch:
     cell, part, node = (table[c].to_numpy() for c in ("cell", "part", "node"))
     weight, size = table["n"].to_numpy(), table["size"].to_numpy()
     pivots = np.array(table["pivots"].to_pylist(), np.int64)
-    bucket, halves = cell >> (2 * PART_BITS), cell & ((1 << 2 * PART_BITS) - 1)
-    inside = (halves >> PART_BITS) == (halves & ((1 << PART_BITS) - 1))
+    bucket, inside = table["bucket"].to_numpy(), table["low"].to_numpy() == table["high"].to_numpy()
     # A pair may meet in several lists; that of its lowest shared pivots counts it.
     low, high = np.divmod(bucket[:, None], PIVOTS)
     earlier = (pivots < high) & (pivots != low)
@@ -186,7 +185,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     else:
         lists = F.array(F.lit(0).cast("long"))
     listed = described.withColumn("bucket", F.explode(lists))
-    cells = into_cells(listed, listed.select("bucket"), "node", LIST_ROWS).drop("bucket")
+    cells = into_cells(listed, listed.select("bucket"), "node", LIST_ROWS)
     found = materialize(map_cells(cells, lambda table: _compare(table, cosine), "node long, linked long, root long"),
                         "vector_links")
 

@@ -6,8 +6,10 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pricebook.llm import groups, simhash, vectors
 from pricebook.llm.repeats import remove_repeats
@@ -109,6 +111,20 @@ def test_vectors_with_a_common_direction_are_linked(spark, spread):
     assert 0.95 * links <= found <= links and links > 0
 
 
+def test_cells_of_many_parts_stay_apart(spark):
+    cells = [(b, low, high) for b in (0, 1, 1 << 60) for low, high in ((0, 0), (0, 40000), (1, 7232), (1, 1 << 30))]
+    rows = spark.createDataFrame([(*cell, k) for cell in cells for k in range(3)], "bucket long, low int, high int, node int")
+
+    def sizes(table):
+        cell = np.unique(table["cell"].to_numpy(), return_counts=True)[1]
+        return pa.RecordBatch.from_pydict({"n": pa.array(cell)})
+
+    assert [r.n for r in groups.map_cells(rows, sizes, "n long").collect()] == [3] * len(cells)
+    dealt = groups.into_cells(rows.select("node").distinct().withColumn("bucket", F.lit(7)), rows.select(F.lit(7).alias("bucket")), "node", 4)
+    met = {(r.low, r.high) for r in dealt.collect()}
+    assert all(low <= high < 9 for low, high in met)
+
+
 def test_labels_join_linked_rows():
     label = np.arange(6)
     groups.join_labels(label, np.array([5, 3, 1]), np.array([3, 1, 4]))

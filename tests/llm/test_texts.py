@@ -101,7 +101,7 @@ def test_leaks_with_other_numbers_and_names(spark):
     torn = item.replace("Tom", "Ann", 1).replace("3", "5", 1).replace("12", "5")
     texts = [f"Before. {item} After.", other.upper(), f"Before. {other} After.", "Each day she buys apples for the road.", None, "", torn]
     table = spark.createDataFrame(list(enumerate(texts)), NOTHING)
-    items = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "not there"), (3, None)], "item_id long, text string")
     found = {r.doc_id: r for r in leaks.find_leaks(table, items).collect()}
     assert {0, 2} <= found.keys() <= {0, 1, 2} and not found[0].reworded and found[2].reworded
     assert {r.doc_id for r in leaks.drop_leaks(table, items).collect()} == set(range(7)) - found.keys()
@@ -130,6 +130,40 @@ def test_leaks_with_names_that_open_sentences(spark):
     assert found == {0: False, 1: True, 2: True}
 
 
+def test_short_leaks_are_found_word_for_word(spark):
+    texts = ["We ask. What is photosynthesis? Light makes sugar.", "so what is photosynthesis about", "What was photosynthesis?",
+             "It ends.\nWhy so?\nNobody knows.", "She asked why so many came.", "One 5 two", "One 6 two", "why so", "Why"]
+    table = spark.createDataFrame(list(enumerate(texts)), NOTHING)
+    items = spark.createDataFrame([(1, "What is photosynthesis?"), (2, "Why so?"), (3, "one 5 two"), (4, "...")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.covered, r.reworded) for r in leaks.find_leaks(table, items).collect()}
+    assert found == {(0, 1, 1.0, False), (1, 1, 1.0, False), (3, 2, 1.0, False), (7, 2, 1.0, False), (5, 3, 1.0, False)}
+
+
+def test_masks_stand_where_the_spans_are(spark):
+    texts = [*PERSONAL, "é " + " ".join(f"m{i}@x.yz, +49 30 {1000000 + i}" for i in range(1500)) + " end"]
+    rows = [(i, t, "kept") for i, t in enumerate(texts)] + [(3, texts[3], None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, email string")
+    spans = {r.doc_id: r.spans for r in personal_data.personal_data_report(table).collect()}
+    masked = personal_data.mask_personal_data(table)
+    assert masked.columns == table.columns and masked.filter("email = 'kept'").count() == len(texts)
+    for row in masked.collect():
+        text, at, out = texts[row.doc_id], 0, []
+        found = [(int(a), int(b), kind) for kind, a, b in (s.split(":") for s in spans[row.doc_id].split(",") if s)]
+        for start, stop, kind in sorted(found):
+            if start >= at:
+                out += [text[at:start], f"[{kind.upper()}]"]
+            at = max(at, stop)
+        assert row.text == (text if text is None else "".join(out) + text[at:])
+
+
+def test_good_texts_keep_all_their_columns(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("*", "'a' AS score", "1 AS predicted")
+    model = quality.learn_quality(table, spark.read.parquet(f"{sf001}/labels.parquet"), learn_from=500)
+    kept = quality.keep_good(table, model)
+    assert kept.columns == table.columns and 0 < kept.count() < table.count() and kept.filter("score <> 'a'").isEmpty()
+    assert kept.count() == quality.score_quality(table, model).filter("predicted = 1").count()
+
+
 def test_languages_and_quality_of_held_out_texts(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
