@@ -19,7 +19,7 @@ from pricebook.sources import materialize, table_path
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
     model = quality.learn_quality(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return quality.score_quality(docs, model).filter("predicted = 1").select(docs.columns)
+    return quality.keep_good(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
