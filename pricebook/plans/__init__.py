@@ -9,7 +9,6 @@ are written once and read back, which cuts the lineage.
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -241,17 +240,14 @@ def walk_forward_backtest(deals: DataFrame, listings: DataFrame, catalog: DataFr
     spark, store = deals.sparkSession, f"{out}/estimates"
     deals = deals.dropDuplicates(["id"]).withColumn("month", F.trunc("deal_date", "month"))
     months = sorted(r["month"] for r in deals.select("month").distinct().collect())
-
-    def estimate(month: _dt.date) -> None:
+    for month in months:
         then = replace(cfg, as_of=month)
         known = CL.clean_listings(listings.filter(F.col("create_time") < F.lit(month)), geo, then)
         clean = materialize(known.select(*CL.EVIDENCE_COLUMNS), "price_evidence")
-        estimates = V.backtest_deals(deals.filter(F.col("month") == F.lit(month)).drop("month"),
-                                     observed_book(clean, catalog, trims, then), region_factors(clean, geo, then), then)
+        book = materialize(observed_book(clean, catalog, trims, then), "observed_book")
+        factors = materialize(region_factors(clean, geo, then), "city_factors")
+        estimates = V.backtest_deals(deals.filter(F.col("month") == F.lit(month)).drop("month"), book, factors, then)
         estimates.write.mode("overwrite").parquet(f"{store}/month={month}")
-    # A month's stages are small beside those of a full build, so a few months share the cluster.
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(estimate, months))
     if not months:
         return spark.createDataFrame([], "month date, n_deals long, n long, n_within_5 long, n_over_30 long, log_error_new double, "
                                          "log_error_old double, n_log_new long, n_log_old long")
