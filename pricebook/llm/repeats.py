@@ -6,10 +6,14 @@ removed.
 
 The search names symbols by recompression.  Each round names runs of an equal
 symbol and pairs of neighbours, chosen by the symbols alone, so equal passages
-get equal symbols but for a few at either edge.  A first pass counts the long
-symbols over the corpus.  A window can only repeat if all long symbols inside
-it do, so a second pass looks at such windows alone and compares them by names
-that pairing has built up over their full width.
+get equal symbols but for a few at either edge.  Names are hashes of the
+content, so they are the same in every task without a shared table.
+
+A first pass counts the long symbols over the corpus.  A window can only repeat
+if all long symbols inside it do.  A second pass takes such windows and
+describes each by the symbols that its words alone decide: the few highest ones
+that fill its middle, and what every round left over at its edges.  Two windows
+have the same words if and only if they have the same symbols.
 
 The names of repeated symbols travel as a bitmap of fixed size.  With more
 names than it can tell apart, more windows reach the comparison, and the result
@@ -19,6 +23,8 @@ stays the same.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -37,27 +43,32 @@ RUN_ROUNDS = (0, 3)
 LONG_SYMBOL = 4
 #: The bitmap of repeated names has 2 ** BITMAP_BITS bits (8 MB).
 BITMAP_BITS = 26
+#: A task remembers up to 2 ** REPORTED_BITS windows that it has reported (20 MB).
+REPORTED_BITS = 20
 
 
-def _compress(names: np.ndarray, words: Words, width: int):
-    """Symbols after all rounds, and for every window the range of symbols that its words alone decide.
+@dataclass
+class Round:
+    """Symbols before a round, and for each the number of the symbol that takes it in.
 
-    Returns symbol names, their first words (one more at the end), the first
-    word of every window, and the first and last symbol inside each.
+    A round of pairs has ``closes``: whether a symbol can only be the second of
+    a pair.  A round of runs has none.
     """
-    n = len(names)
-    symbol, start, row = names, np.arange(n), words.row
-    count = np.diff(words.first)
-    last_start = np.repeat(words.first[1:] - width, count)
-    at = np.flatnonzero(np.arange(n) <= last_start)
-    left, right = at.copy(), at + width - 1
+
+    symbol: np.ndarray
+    place: np.ndarray
+    closes: np.ndarray | None
+
+
+def _compress(names: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, list[Round]]:
+    """Symbols after all rounds, their first words (one more at the end), and the rounds."""
+    symbol, start, row = names, np.arange(len(names)), words.row
+    rounds = []
     for level in range(ROUNDS):
         if level in RUN_ROUNDS:
             head = np.ones(len(symbol), bool)
             head[1:] = (symbol[1:] != symbol[:-1]) | (row[1:] != row[:-1])
-            place = np.cumsum(head) - 1
-            edge = len(place) - 1
-            left, right = place[np.minimum(left, edge)] + 1, place[np.clip(right, 0, edge)] - 1
+            rounds.append(Round(symbol, np.cumsum(head) - 1, None))
             heads = np.flatnonzero(head)
             length = np.diff(np.append(heads, len(symbol)))
             one = symbol[heads]
@@ -66,106 +77,191 @@ def _compress(names: np.ndarray, words: Words, width: int):
         closes = (scramble(symbol + np.uint64(level + 1)) >> np.uint64(63)).astype(bool)
         head = np.ones(len(symbol), bool)
         head[1:] = ~(~closes[:-1] & closes[1:] & (row[1:] == row[:-1]))
-        place = np.cumsum(head) - 1
-        top = len(symbol) - 1
-        left = left + closes[np.minimum(left, top)]
-        right = right - ~closes[np.clip(right, 0, top)]
-        empty = left > right
-        left = np.where(empty, 1, place[np.minimum(left, top)])
-        right = np.where(empty, 0, place[np.clip(right, 0, top)])
+        rounds.append(Round(symbol, np.cumsum(head) - 1, closes))
         heads = np.flatnonzero(head)
         paired = np.diff(np.append(heads, len(symbol))) == 2
-        follower = symbol[np.minimum(heads + 1, top)]
+        follower = symbol[np.minimum(heads + 1, len(symbol) - 1)]
         symbol = np.where(paired, name_pair(symbol[heads], follower), symbol[heads])
         start, row = start[heads], row[heads]
-    return symbol, np.append(start, n), at, left, right
+    return symbol, np.append(start, len(names)), rounds
+
+
+class WindowNames:
+    """Two independent names for each of ``n`` windows, built up from its symbols."""
+
+    def __init__(self, n: int):
+        self.value = np.repeat(np.array([[1], [0x5851F42D4C957F2D]], np.uint64), n, axis=1)
+
+    def add(self, some: np.ndarray, symbol: np.ndarray, kind: int) -> None:
+        """Add one symbol to ``some`` windows; ``kind`` tells where in a window it stands."""
+        self.value[:, some] = name_pair(self.value[:, some], symbol[some] + np.uint64(kind))
+
+
+def _inside(rounds: list[Round], left: np.ndarray, right: np.ndarray,
+            names: WindowNames | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First and last symbol, after all rounds, that the words ``left`` to ``right`` alone decide.
+
+    A symbol at the edge of a window may be taken in together with one outside,
+    so it is left over in that round, and added to ``names``.  Where nothing
+    is decided, the first symbol comes after the last.
+    """
+    for level, r in enumerate(rounds):
+        top = len(r.symbol) - 1
+        some = left <= right
+        a, b = np.minimum(left, top), np.clip(right, 0, top)
+        if r.closes is None:
+            left, right = r.place[a] + 1, r.place[b] - 1
+            if names:
+                heads = np.flatnonzero(np.diff(r.place, prepend=-1, append=top + 1))
+                first = np.minimum(heads[left], b + 1) - a
+                names.add(some, name_pair(r.symbol[a], first.astype(np.uint64)), 4 * level)
+                names.add(some & (r.place[a] < r.place[b]),
+                          name_pair(r.symbol[b], (b + 1 - heads[r.place[b]]).astype(np.uint64)), 4 * level + 1)
+        else:
+            before, after = some & r.closes[a], some & ~r.closes[b]
+            if names:
+                names.add(before, r.symbol[a], 4 * level + 2)
+                names.add(after, r.symbol[b], 4 * level + 3)
+            a, b = a + before, b - after
+            some &= a <= b
+            left = np.where(some, r.place[np.minimum(a, top)], 1)
+            right = np.where(some, r.place[np.maximum(b, 0)], 0)
+    return left, right
+
+
+def _name_windows(symbol: np.ndarray, rounds: list[Round], at: np.ndarray, width: int) -> np.ndarray:
+    """Two names of every window starting at ``at``, equal for equal words."""
+    names = WindowNames(len(at))
+    left, right = _inside(rounds, at, at + width - 1, names)
+    while (some := left <= right).any():
+        names.add(some, symbol[np.minimum(left, len(symbol) - 1)], 4 * len(rounds))
+        left = left + 1
+    return names.value
 
 
 def _long_symbols(symbol: np.ndarray, start: np.ndarray) -> np.ndarray:
     return np.diff(start) >= LONG_SYMBOL
 
 
-def _symbol_counts(part: TextSlice, width: int) -> pa.RecordBatch | None:
+def _symbol_counts(part: TextSlice) -> pa.RecordBatch | None:
     words = find_words(part)
     if not len(words.start):
         return None
-    symbol, start, *_ = _compress(name_words(part.data, words), words, width)
+    symbol, start, _ = _compress(name_words(part.data, words), words)
     name, copies = np.unique(symbol[_long_symbols(symbol, start)], return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(np.minimum(copies, 2).astype(np.int32))],
                                       ["name", "copies"])
 
 
-def _repeated_bitmap(texts: DataFrame, width: int) -> np.ndarray:
+def _repeated_bitmap(texts: DataFrame) -> np.ndarray:
     """The long symbols that occur at least twice in the corpus."""
-    counted = map_slices(texts, lambda part: _symbol_counts(part, width), "name long, copies int")
+    counted = map_slices(texts, _symbol_counts, "name long, copies int")
     repeated = counted.groupBy("name").agg(F.sum("copies").alias("copies")).filter("copies > 1")
     return name_bitmap(repeated, BITMAP_BITS)
 
 
-def _window_names(names: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-    """Names of the windows starting at ``at``: pairs of pairs, and one overlap for the odd rest."""
-    size = 1
-    while size * 2 <= width:
-        names = name_pair(names[:len(names) - size], names[size:])
-        size *= 2
-    return name_pair(names[at], names[at + width - size])
+class Reported:
+    """Windows that a task has reported lately, and how often: once, or at least twice.
+
+    New windows take the place of others, which are then reported again.
+    """
+
+    def __init__(self):
+        self.names = np.zeros((2, 1 << REPORTED_BITS), np.uint64)
+        self.copies = np.zeros(1 << REPORTED_BITS, np.int32)
+
+    def add(self, names: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """Add distinct windows; returns how often each had been reported before."""
+        cell = (names[0] >> np.uint64(64 - REPORTED_BITS)).astype(np.int64)
+        before = np.where((self.names[:, cell] == names).all(axis=0), self.copies[cell], 0)
+        # Of several windows for one cell, the last one takes it, with its own count.
+        last = np.zeros(len(self.copies), np.int64)
+        last[cell] = np.arange(len(cell))
+        own = last[cell] == np.arange(len(cell))
+        self.names[:, cell[own]], self.copies[cell[own]] = names[:, own], np.minimum(before + copies, 2)[own]
+        return before
 
 
-def _candidate_windows(part: TextSlice, width: int, repeated: np.ndarray) -> pa.RecordBatch | None:
+def _candidate_windows(part: TextSlice, width: int, repeated: np.ndarray, reported: Reported) -> pa.RecordBatch | None:
     """Windows whose long symbols all repeat, with their names and places.
 
-    A name found several times in a slice needs no more proof.  Its first
-    window carries the count for the other slices; the others go under names of
-    their own, so no name has more rows than there are slices.
+    A window found several times by one task needs no more proof.  The task
+    reports it to the others once or twice; its further places go under names
+    of their own, neighbours in one row.  So a passage that is found everywhere
+    has few rows of one name for each task.  A place is the first word and the
+    number of windows from there on, in one number.
     """
     words = find_words(part)
     if len(words.start) < width:
         return None
-    names = name_words(part.data, words)
-    symbol, start, at, left, right = _compress(names, words, width)
-    single = _long_symbols(symbol, start) & ~in_bitmap(repeated, symbol)
-    before = np.append(0, np.cumsum(single))
+    symbol, start, rounds = _compress(name_words(part.data, words), words)
+    last_start = np.repeat(words.first[1:] - width, np.diff(words.first))
+    at = np.flatnonzero(np.arange(len(words.start)) <= last_start)
+    left, right = _inside(rounds, at, at + width - 1)
+    before = np.append(0, np.cumsum(_long_symbols(symbol, start) & ~in_bitmap(repeated, symbol)))
     at = at[(left > right) | (before[np.minimum(right + 1, len(symbol))] == before[np.minimum(left, len(symbol))])]
     if not len(at):
         return None
-    name = _window_names(names, at, width)
-    proof = _window_names(scramble(names ^ np.uint64(0x5851F42D4C957F2D)), at, width) >> np.uint64(33)
-    _, first, group, copies = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
+    names = _name_windows(symbol, rounds, at, width)
+    _, first, copies = np.unique(names[0], return_index=True, return_counts=True)
+    copies = np.minimum(copies, 2).astype(np.int32)
+    new = reported.add(names[:, first], copies) < 2
+    shared, copies = first[new], copies[new]
+    proven = np.ones(len(at), bool)
+    proven[shared] = False
+    proven = np.flatnonzero(proven)
     row = words.row[at]
+    heads = np.flatnonzero(np.append(True, (np.diff(at[proven]) != 1) | (np.diff(row[proven]) != 0))[:len(proven)])
+    spans = np.diff(np.append(heads, len(proven)))
+
+    chosen = np.append(shared, proven[heads])
+    row = row[chosen]
     keys = part.rows.column("text_key").to_numpy(zero_copy_only=False)[row]
-    position = at - words.first[row]
-    later = np.ones(len(at), bool)
-    later[first] = False
-    own = name_pair(keys.view(np.uint64), scramble(position.astype(np.uint64)))
+    place = (at[chosen] - words.first[row] << 32) + np.append(np.ones(len(shared), np.int64), spans)
+    names = names[:, chosen]
+    names[:, len(shared):] = name_pair(keys.view(np.uint64), scramble(place.view(np.uint64)))[len(shared):]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.where(later, own, name).view(np.int64)), pa.array(proof.astype(np.int32)),
-         pa.array(np.minimum(copies[group], 2).astype(np.int32)), pa.array(keys),
-         part.rows.column("n_bytes").take(pa.array(row)), pa.array(position.astype(np.int32))],
-        ["name", "proof", "copies", "text_key", "n_bytes", "position"])
+        [pa.array(names[0].view(np.int64)), pa.array(names[1].view(np.int64)),
+         pa.array(np.append(copies, np.full(len(heads), 2, np.int32))), pa.array(keys),
+         part.rows.column("n_bytes").take(pa.array(row)), pa.array(place)],
+        ["name", "proof", "copies", "text_key", "n_bytes", "place"])
 
 
 def repeated_windows(docs: DataFrame, width: int = 35) -> DataFrame:
-    """Per distinct text (text_key, n_bytes), the sorted first words of its repeated windows."""
+    """Per distinct text (text_key, n_bytes), the places of its repeated windows.
+
+    A place is the number of the first word times 2 ** 32, plus the number of
+    windows that start there and at the words after it.
+    """
     texts = docs.filter(F.col("text").isNotNull()).select(
         "text", F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("n_bytes"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_bitmap(texts.select("text"), width))
-    found = map_slices(texts, lambda part: _candidate_windows(part, width, bitmap.value),
-                       "name long, proof int, copies int, text_key long, n_bytes int, position int")
+    bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_bitmap(texts.select("text")))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reported = Reported()
+        for batch in batches:
+            for part in cut(batch):
+                found = _candidate_windows(part, width, bitmap.value, reported)
+                if found is not None:
+                    yield found
+
+    found = texts.mapInArrow(search, "name long, proof long, copies int, text_key long, n_bytes int, place long")
     same = Window.partitionBy("name", "proof")
     return (found.withColumn("copies", F.sum("copies").over(same)).filter("copies > 1")
-            .groupBy("text_key", "n_bytes").agg(F.sort_array(F.collect_set("position")).alias("windows")))
+            .groupBy("text_key", "n_bytes").agg(F.collect_set("place").alias("windows")))
 
 
 def _strip_rows(part: TextSlice, width: int, keep_text: bool) -> pa.RecordBatch:
     kept, n_words, n_removed = [], [], []
     windows = part.rows.column("windows").to_pylist() if "windows" in part.rows.schema.names else repeat(None)
-    for text, starts in zip(part.texts(), windows):
+    for text, places in zip(part.texts(), windows):
         words = text.split()
         n_words.append(len(words))
-        if starts:
+        if places:
+            first, span = np.divmod(np.array(places), 1 << 32)
             edge = np.zeros(len(words) + 1, np.int64)
-            edge[starts] += 1
-            edge[np.asarray(starts) + width] -= 1
+            np.add.at(edge, first, 1)
+            np.add.at(edge, first + span + width - 1, -1)
             covered = np.cumsum(edge[:-1]) > 0
             words = [w for w, gone in zip(words, covered.tolist()) if not gone]
         n_removed.append(n_words[-1] - len(words))

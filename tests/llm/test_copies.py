@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import numpy as np
@@ -11,8 +12,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pricebook.llm import groups, simhash, vectors
+from pricebook.llm import groups, repeats, simhash, vectors
 from pricebook.llm.repeats import remove_repeats
+from pricebook.llm.text_slices import cut, find_words, name_words
 from tests.llm.made_texts import SCHEMA, made_rows
 
 
@@ -30,8 +32,10 @@ def docs(spark):
     return spark.createDataFrame(made_rows(), SCHEMA).repartition(5)
 
 
-def test_repeated_windows_are_removed(docs):
+@pytest.mark.parametrize("batch", [10000, 2])
+def test_repeated_windows_are_removed(spark, docs, batch):
     width, rows = 35, made_rows()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     texts = [(r[1] or "").encode().split() for r in rows]
     starts = Counter(tuple(t[i:i + width]) for t in texts for i in range(len(t) - width + 1))
     expected = []
@@ -39,7 +43,34 @@ def test_repeated_windows_are_removed(docs):
         gone = {k for i in range(len(words) - width + 1) if starts[tuple(words[i:i + width])] > 1 for k in range(i, i + width)}
         kept = b" ".join(w for k, w in enumerate(words) if k not in gone)
         expected.append((row[0], len(words), len(gone), hashlib.sha256(kept).hexdigest(), kept.decode()))
-    assert Counter(map(tuple, remove_repeats(docs, width).collect())) == Counter(expected)
+    try:
+        assert Counter(map(tuple, remove_repeats(docs, width).collect())) == Counter(expected)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("words, width", [(1, 5), (2, 5), (2, 35), (3, 35), (30, 5)])
+def test_windows_have_equal_names_for_equal_words_only(words, width):
+    draw = random.Random(words * width)
+    texts = [" ".join(draw.choices("abcdefghijklmnopqrstuvwxyzäöüß"[:words], k=draw.randint(0, 200))) for _ in range(12)]
+    texts += [f"{t} x {texts[0]}" for t in texts[:5]]
+    part = next(cut(pa.RecordBatch.from_pydict({"text": texts})))
+    found = find_words(part)
+    symbol, _, rounds = repeats._compress(name_words(part.data, found), found)
+    at = [i for a, b in zip(found.first, found.first[1:]) for i in range(a, b - width + 1)]
+    names = repeats._name_windows(symbol, rounds, np.array(at), width)
+    every = " ".join(texts).split()
+    windows = [tuple(every[i:i + width]) for i in at]
+    assert len(set(windows)) == len(set(names[0].tolist())) == len(set(names[1].tolist())) == len(
+        set(zip(windows, *names.tolist())))
+
+
+def test_a_task_reports_a_common_window_twice_at_most():
+    reported = repeats.Reported()
+    names = np.array([[5 << 50, 9 << 50], [1, 2]], np.uint64)
+    before = [reported.add(names, np.array(copies)).tolist() for copies in ([1, 2], [1, 1], [2, 1])]
+    assert before == [[0, 0], [1, 2], [2, 2]]
+    assert reported.add(names + np.uint64(1), np.array([1, 1])).tolist() == [0, 0]
 
 
 def fingerprint(text: str | None) -> int:
