@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -173,6 +174,31 @@ def test_languages_and_quality_of_held_out_texts(spark, sf001):
     assert sum(r.quality == r.predicted for r in scored) > 0.95 * len(scored) > 0
 
 
+def test_fluent_spam_scores_below_good_texts(spark):
+    # Texts made up for the test: both kinds have the same shape and differ in their words alone.
+    draw = random.Random(4)
+    common = ["".join(draw.choices("aeioubdnrst", k=draw.randint(2, 9))) for _ in range(400)]
+    kinds = {1: common[:300], 0: common[100:]}
+    marks = [int(draw.random() < 0.7) for _ in range(1500)]
+    rows = [(i, " ".join(draw.choices(kinds[m], k=draw.randint(30, 120))) + ".") for i, m in enumerate(marks)]
+    table = spark.createDataFrame(rows, NOTHING).repartition(3)
+    labels = spark.createDataFrame([(i, 1) for i, m in enumerate(marks) if m and i % 2], "doc_id long, quality int")
+    model = quality.learn_quality(table, labels)
+    assert abs(model.prior - 0.7) < 0.1
+    scored = quality.score_quality(table, model).collect()
+    assert sum(r.predicted == marks[r.doc_id] for r in scored) > 0.95 * len(scored)
+
+
+def test_quality_of_odd_texts(docs):
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    scored = quality.score_quality(docs, quality.learn_quality(docs, labels)).collect()
+    assert Counter(r.doc_id for r in scored) == Counter(r[0] for r in made_rows())
+    assert all(0 <= r.score <= 1 for r in scored)
+    by_text = {}
+    for r in scored:
+        assert by_text.setdefault(r.text or "", r.score) == r.score
+
+
 def test_texts_without_letters_have_no_language(spark):
     table = spark.createDataFrame([(1, None), (2, "12 — 34 …"), (3, "")], NOTHING)
     assert {(r.lang_pred, r.score) for r in identify_language(table, {}).collect()} == {("und", 0.0)}
