@@ -202,11 +202,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, learn_from: int = 20_000)
         (F.avg("quality") >= 0.5).alias("good"))
     texts = docs.select("doc_id", "text")
     chosen = spread_sample(marks.filter("good"), learn_from, "good", "doc_id").select("doc_id")
-    good = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", F.lit(1).alias("good"))
-    every = spread_sample(texts.withColumn("all", F.lit(1)), learn_from, "all", "doc_id").select("text", F.lit(0).alias("good"))
+    good = texts.join(F.broadcast(chosen), "doc_id", "left_semi").withColumn("good", F.lit(1))
+    every = spread_sample(texts.withColumn("all", F.lit(1)), learn_from, "all", "doc_id").select("doc_id", "text", F.lit(0).alias("good"))
     # Equal texts are in the same half.
     sample = good.unionByName(every).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
-    sample = materialize(sample.repartition(F.xxhash64("text")), "quality_sample")
+    sample = materialize(sample.repartition("doc_id", "text").drop("doc_id"), "quality_sample")
     wording = learn_wording(sample)
     x, good, half = _learning_rows(sample, wording)
     if not good.any():
