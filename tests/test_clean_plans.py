@@ -7,7 +7,7 @@ import pytest
 from pricebook import runs
 
 
-@pytest.mark.parametrize("job", ["clean_listings", "drop_price_outliers"])
+@pytest.mark.parametrize("job", ["clean_listings", "drop_price_outliers", "drop_sparse_trims"])
 def test_statistics_are_hashed_and_listings_pass_by(spark, tiny, monkeypatch, job):
     monkeypatch.setattr(runs, "_written", lambda df, path: df)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
