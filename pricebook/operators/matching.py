@@ -1,9 +1,9 @@
 """Matching of typed vehicle names to catalog trims.
 
 Names are compared as sets of words by their cosine.  Two sets above a given
-cosine must share one of the rarest words of each (the prefix of the set in
-order of rarity), so only names that do are compared, and each distinct name
-is matched once, however many deals carry it.
+cosine must share several of the rarest words of each (the prefix of the set
+in order of rarity), so only names that do are compared, and each distinct
+name is matched once, however many deals carry it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pricebook.sources import materialize
 
 #: Scores are compared after rounding to so many places.
 PLACES = 6
+#: Names are compared if they have so many of their rarest words in common (all of them, if they share fewer).
+KEY_WORDS = 3
 _PRINTED = "".join(map(chr, range(0x21, 0x7F)))
 _WIDE = "".join(chr(ord(c) + 0xFEE0) for c in _PRINTED)
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -28,15 +30,29 @@ def name_words(*columns: str) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.split(plain, "[ \\t\\r\\n　]+"), lambda w: w != "")))
 
 
-def _prefixes(names: DataFrame, rarity: DataFrame, least: float) -> DataFrame:
-    """``names`` (name, brand, words) with one row for each ``word`` by which a partner can be found."""
+def _groups(words: Column, size: int) -> Column:
+    """Every choice of ``size`` words of an array, each in the array's order."""
+    if size == 1:
+        return F.transform(words, lambda w: F.array(w))
+    return F.flatten(F.transform(words, lambda w, i: F.transform(
+        _groups(F.slice(words, i + 2, F.size(words)), size - 1), lambda others: F.concat(F.array(w), others))))
+
+
+def _keyed(names: DataFrame, rarity: DataFrame, least: float) -> DataFrame:
+    """``names`` (name, brand, words) with one row for each ``key`` by which a partner can be found."""
     ranked = names.select("name", "brand", F.size("words").alias("n"), F.explode("words").alias("word")) \
         .join(rarity, "word", "left").groupBy("name", "brand", "n") \
-        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "word"))).alias("order"))
-    # n words have at least least^2 * n in common with a partner, so one of the others plus one is shared.
-    reach = F.col("n") - F.ceil(F.col("n") * least ** 2).cast("int") + 1
-    return ranked.select("name", "brand", F.explode(F.slice("order", F.lit(1), reach)).alias("own")) \
-        .select("name", "brand", F.col("own.word").alias("word"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "word"))).alias("order")) \
+        .select("name", "brand", "n", F.col("order.word").alias("words"))
+    # n words have at least least^2 * n in common with a partner.
+    common = F.ceil(F.col("n") * least ** 2).cast("int")
+    keys = []
+    for size in range(1, KEY_WORDS + 1):
+        # Of the words in common, all but as many as this leaves out are among the rarest ones.
+        rarest = F.col("n") - F.greatest(common, F.lit(size)) + size
+        wanted = (F.col("n") >= size) & (F.least(common, F.lit(KEY_WORDS)) <= size)
+        keys.append(_groups(F.slice("words", F.lit(1), F.when(wanted, rarest).otherwise(0)), size))
+    return ranked.select("name", "brand", "words", F.explode(F.concat(*keys)).alias("key"))
 
 
 def match_names(typed: DataFrame, trims: DataFrame, least: float = 0.82) -> DataFrame:
@@ -45,16 +61,17 @@ def match_names(typed: DataFrame, trims: DataFrame, least: float = 0.82) -> Data
     Both tables have ``brand`` and ``words``, ``typed`` also ``name`` and
     ``trims`` also ``detail_slug``.  Equal scores go to the lower detail_slug.
     """
-    catalog = trims.select(F.col("detail_slug").alias("name"), "brand", "words")
+    # Trims of the same words score alike, so only the lowest detail_slug can win.
+    catalog = trims.groupBy("brand", "words").agg(F.min("detail_slug").alias("name"))
     rarity = catalog.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
     # A score just below the limit may be rounded up to it.
     exact = least - 10.0 ** -PLACES
-    ours, theirs = (_prefixes(t, rarity, exact) for t in (typed, catalog))
-    pairs = ours.join(theirs.withColumnRenamed("name", "detail_slug"), ["brand", "word"]).select("name", "detail_slug").distinct()
-    both = pairs.join(typed.select("name", F.col("words").alias("_typed")), "name") \
-        .join(trims.select("detail_slug", F.col("words").alias("_own")), "detail_slug")
-    score = F.size(F.array_intersect("_typed", "_own")) / F.sqrt(F.size("_typed") * F.size("_own"))
-    scored = both.select("name", "detail_slug", F.round(score, PLACES).alias("cos_similar")).filter(F.col("cos_similar") >= least)
+    ours, theirs = (_keyed(t, rarity, exact) for t in (typed, catalog))
+    theirs = theirs.select("brand", "key", F.col("name").alias("detail_slug"), F.col("words").alias("_own"))
+    score = F.size(F.array_intersect("words", "_own")) / F.sqrt(F.size("words") * F.size("_own"))
+    # A pair may meet by several keys.  It is scored each time, which takes less memory than listing the pairs.
+    scored = ours.join(theirs.hint("merge"), ["brand", "key"]) \
+        .select("name", "detail_slug", F.round(score, PLACES).alias("cos_similar")).filter(F.col("cos_similar") >= least)
     return lowest_row(scored.withColumn("_worse", -F.col("cos_similar")), ["name"], ["_worse", "detail_slug"]).drop("_worse")
 
 
