walk_forward_backtest: fit each month once, from same-year listings only

Symptom: Every month stored all its cleaned listings, computed the same-year medians twice and removed repeated deals from the whole deals table again.
Evidence: Over 2.4 million listings and six months, it read 57.9 million rows and shuffled 528 MB. The book and the region lines use same-year listings only, which are under half of what was stored.
Fix: Filter to same-year listings and the nine columns in use before they are shuffled and stored, pass the stored medians to the region fit, and store the distinct deals once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1234 -> 998 s, shuffle 4.48 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 5.76 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 5164 -> 3064 s, shuffle 28.00 -> 10.35 GB, spill 0.28 -> 0.05 GB, read 44.18 -> 34.41 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 256 -> 256 MB; with hot keys, at 1 GB of input CPU 1266 -> 911 s, shuffle 4.60 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 5.69 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -19,6 +19,10 @@ from pricebook.operators.clean import derive_age_features, geo_lookup, is_number
 
 FAMILY = ["brand_slug", "model_slug", "online_year"]
 
+#: What the same-year medians and the region lines read of a cleaned listing.
+SAME_YEAR_COLUMNS = ["brand_slug", "model_slug", "detail_slug", "online_year", "price_bn", "control", "year", "price",
+                     "province"]
+
 
 def same_year(listings: DataFrame) -> DataFrame:
     """Listings registered in their model year."""
@@ -148,26 +152,30 @@ def _line(x: str, y: str):
     return k, b
 
 
-def region_points(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+def region_points(clean: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG, medians: DataFrame | None = None) -> DataFrame:
     """Same-year listings of each family's base trim, with ``_y`` = price minus that trim's median.
 
     The base trim is the family's cheapest observed trim; only rows priced
-    under the cap are kept.
+    under the cap are kept.  ``medians`` may pass the ``same_year_medians``
+    table when it is already computed.
     """
-    base = lowest_row(same_year_medians(clean), FAMILY, ["price_bn", "detail_slug"])
+    med = medians if medians is not None else same_year_medians(clean)
+    base = lowest_row(med, FAMILY, ["price_bn", "detail_slug"])
     return (same_year(clean).filter(F.col("price") < cfg.region_price_cap)
             .join(base.select("detail_slug", F.col("median_price").alias("_m")), "detail_slug")
             .withColumn("_y", F.col("price") - F.col("_m")))
 
 
-def fit_region_params(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+def fit_region_params(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG,
+                      medians: DataFrame | None = None) -> DataFrame:
     """Per-province price adjustment lines, published one row per geo city.
 
     Evidence is the same-year listings of each family's base trim (cheapest
     observed trim).  Each listing's gap to that trim's median is regressed on
     its price, per province.  Provinces without usable rows get (0, 0).
+    ``medians`` may pass the ``same_year_medians`` table.
     """
-    pts = region_points(clean, cfg)
+    pts = region_points(clean, cfg, medians)
     k, b = _line("price", "_y")
     fits = pts.groupBy("province").agg(k.alias("k"), b.alias("b"), F.count(F.lit(1)).alias("_n"))
     ok = (F.col("_n") >= 2) & F.col("k").isNotNull() & F.col("b").isNotNull()

@@ -76,9 +76,10 @@ def full_build(listings: DataFrame, catalog: DataFrame, geo: DataFrame, trims: D
     return staged
 
 
-def region_factors(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
+def region_factors(clean: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG,
+                   medians: DataFrame | None = None) -> DataFrame:
     """Fitted region lines in the shape of the published city factor table."""
-    fitted = FT.fit_region_params(clean, geo, cfg)
+    fitted = FT.fit_region_params(clean, geo, cfg, medians)
     return fitted.select(F.lit(0).cast("long").alias("id"), "city", "province", "k", "b",
                          F.lit(cfg.as_of).cast("timestamp").alias("update_time"))
 
@@ -109,9 +110,14 @@ def quote_by_popularity(requests: DataFrame, book: DataFrame, city_factors: Data
     return requests.sparkSession.read.parquet(f"{out}/quotes")
 
 
-def observed_book(clean: DataFrame, catalog: DataFrame, trims: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The book of cleaned evidence that is stored, one row per trim and public key."""
-    medians = materialize(FT.same_year_medians(clean), "trim_medians")
+def observed_book(clean: DataFrame, catalog: DataFrame, trims: DataFrame, cfg: PricingConfig = DEFAULT_CONFIG,
+                  medians: DataFrame | None = None) -> DataFrame:
+    """The book of cleaned evidence that is stored, one row per trim and public key.
+
+    ``medians`` may pass the stored ``same_year_medians`` table.
+    """
+    if medians is None:
+        medians = materialize(FT.same_year_medians(clean), "trim_medians")
     slopes = B.slopes_from(clean, cfg, medians=medians)
     return C.attach_public_key(B.build_book(clean, catalog, slopes, cfg, medians), trims, require_match=True)
 
@@ -236,16 +242,18 @@ def walk_forward_backtest(deals: DataFrame, listings: DataFrame, catalog: DataFr
     Book and region factors of a month come only from listings crawled before
     its first day, which is also the as-of date and the date of its deals.
     Every deal is written to ``out/estimates`` with its month and estimate.
+    Both fits use same-year listings only, so no others are stored.
     """
     spark, store = deals.sparkSession, f"{out}/estimates"
-    deals = deals.dropDuplicates(["id"]).withColumn("month", F.trunc("deal_date", "month"))
+    deals = materialize(deals.dropDuplicates(["id"]).withColumn("month", F.trunc("deal_date", "month")), "distinct_deals")
     months = sorted(r["month"] for r in deals.select("month").distinct().collect())
     for month in months:
         then = replace(cfg, as_of=month)
         known = CL.clean_listings(listings.filter(F.col("create_time") < F.lit(month)), geo, then)
-        clean = materialize(known.select(*CL.EVIDENCE_COLUMNS), "price_evidence")
-        book = materialize(observed_book(clean, catalog, trims, then), "observed_book")
-        factors = materialize(region_factors(clean, geo, then), "city_factors")
+        clean = materialize(FT.same_year(known).select(*FT.SAME_YEAR_COLUMNS), "price_evidence")
+        medians = materialize(FT.same_year_medians(clean), "trim_medians")
+        book = materialize(observed_book(clean, catalog, trims, then, medians), "observed_book")
+        factors = materialize(region_factors(clean, geo, then, medians), "city_factors")
         estimates = V.backtest_deals(deals.filter(F.col("month") == F.lit(month)).drop("month"), book, factors, then)
         estimates.write.mode("overwrite").parquet(f"{store}/month={month}")
     if not months:
