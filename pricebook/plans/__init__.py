@@ -22,7 +22,7 @@ from pricebook.operators import clean as CL
 from pricebook.operators import fit as FT
 from pricebook.operators import reports as R
 from pricebook.operators import valuation as V
-from pricebook.sources import materialize
+from pricebook.sources import materialize, path_exists
 from pricebook.sources.schemas import BOOK_COLUMNS, STAGING_COLUMNS
 
 KEYED_COLUMNS = B.KEYED_BOOK_COLUMNS
@@ -148,10 +148,13 @@ def ingest_listings(raw: DataFrame, geo: DataFrame, store: str, quarantine: str,
         .dropDuplicates(["id", "create_time"])
     checked = check_listings(batch, geo, cfg)
     checked = materialize(checked, "ingest_batch")
-    accepted = checked.filter(F.col("failed_rule").isNull()).drop("failed_rule")
-    failed = checked.filter(F.col("failed_rule").isNotNull()).drop("province")
-    _append_new(accepted, store, ["id", "create_time"])
-    _append_new(failed, quarantine, ["id", "create_time"])
+    passed = F.col("failed_rule").isNull()
+    accepted = checked.filter(passed).drop("failed_rule")
+    failed = checked.filter(~passed).drop("province")
+    filled = [path for path in (store, quarantine) if path_exists(raw.sparkSession, path)]
+    dates = _crawl_dates(checked, passed) if filled else {}
+    for rows, path, kind in ((accepted, store, True), (failed, quarantine, False)):
+        _append_new(rows, path, ["id", "create_time"], dates.get(kind) if path in filled else None)
     return accepted
 
 
@@ -162,19 +165,22 @@ def check_listings(batch: DataFrame, geo: DataFrame, cfg: PricingConfig = DEFAUL
     return j.withColumn("failed_rule", CL.quality_failure(j, cfg)).drop("_gc", "_known_city")
 
 
-def _append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
-    spark = rows.sparkSession
+def _crawl_dates(rows: DataFrame, kind: F.Column) -> dict[bool, tuple[_dt.date, _dt.date]]:
+    """First and last crawl date of each kind of rows."""
+    day = F.to_date("create_time")
+    found = rows.groupBy(kind.alias("kind")).agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    return {r["kind"]: (r["first"], r["last"]) for r in found.collect()}
+
+
+def _append_new(rows: DataFrame, path: str, keys: list[str], dates: tuple[_dt.date, _dt.date] | None) -> None:
+    """Append the rows whose keys ``path`` lacks on ``dates``, from first to last; without dates, all rows."""
     rows = rows.withColumn("crawl_date", F.to_date("create_time"))
-    first, last = rows.agg(F.min("crawl_date"), F.max("crawl_date")).first()
-    try:
-        existing = spark.read.schema(rows.schema).parquet(path) \
+    if dates:
+        first, last = dates
+        existing = rows.sparkSession.read.schema(rows.schema).parquet(path) \
             .filter(F.col("crawl_date").between(F.lit(first), F.lit(last))).select(*keys)
-        fresh = rows.join(existing, keys, "left_anti")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        fresh = rows
-    fresh.hint("rebalance", "crawl_date").write.mode("append").partitionBy("crawl_date").parquet(path)
+        rows = rows.join(existing, keys, "left_anti")
+    rows.hint("rebalance", "crawl_date").write.mode("append").partitionBy("crawl_date").parquet(path)
 
 
 def daily_refresh(prior: DataFrame, listings: DataFrame, catalog: DataFrame, geo: DataFrame,
